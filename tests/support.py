@@ -1,16 +1,19 @@
-"""Comparing results, and finding the sample data."""
+"""Building small inputs, finding the sample data, and comparing results."""
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tickloom.sources.tables import TABLES
+from tickloom.schemas import Schema, ddl
 
 
 def data_dir(name: str) -> str:
@@ -18,12 +21,42 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def at(clock: str, day: int = 28) -> datetime:
+    """A UTC time of day, such as "03:04" or "03:04:05.5", in February 2024."""
+    return datetime.fromisoformat(f"2024-02-{day:02} {clock}+00:00")
+
+
+def frame(spark: SparkSession, schema: Schema, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A DataFrame of tuples, or of dicts in which missing columns are null."""
+    columns = StructType.fromDDL(ddl(schema))
+    records = [row if isinstance(row, Mapping) else dict(zip(schema, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The files that Spark wrote below a folder."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name in values}
+    conf = spark._jsparkSession.sessionState().conf()
+    try:
+        for name, value in values.items():
+            conf.setConfString(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.setConfString(name, value)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each landed table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -42,12 +75,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """The result has the columns, types and rows that the statement gives over the folder's tables."""
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """The result has the columns, types and rows that the statement gives. Returns the number of rows."""
     actual, expected = result.toArrow(), connect(folder).sql(statement).to_arrow_table()
     got, wanted = ([(field.name, _plain_type(field.type)) for field in table.schema] for table in (actual, expected))
     assert got == wanted, f"got columns {got}, expected {wanted}"
     assert_rows(rows_of(actual), rows_of(expected))
+    return actual.num_rows
 
 
 def _plain_type(kind: pa.DataType) -> pa.DataType:

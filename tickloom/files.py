@@ -24,6 +24,10 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def depth(self, path: str) -> int:
+        """The number of parts in the absolute path."""
+        return self._system.makeQualified(self._path(path)).depth()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from tickloom.functions.times import HOUR
 from tickloom.jobs.loading import load_upsert
 from tickloom.operators.bars import build_bars
-from tickloom.operators.ticks import TRADE_ORDER
 from tickloom.sinks.bar_files import BarFiles
 from tickloom.sinks.quarantine import EmptyResponses, RejectedLines, RejectedRecords
 from tickloom.sinks.served import ServedBars
@@ -28,13 +27,12 @@ def run_batch_path(frames: DataFrame, root: str) -> ServedBars:
     topic = FolderTopic(spark, f"{root}/topics", "ticks")
     publish_ticks(frames, topic, run.stage("publish_ticks")).awaitTermination()
 
-    # The trades of a frame share an offset in a folder topic, so their place in the frame is archived too.
-    archive = TickArchive(spark, f"{root}/tick_archive", extra={"item_no": "int"})
+    archive = TickArchive(spark, f"{root}/tick_archive", item_numbers=True)
     archiving, rejected_ticks = run.stage("archive_ticks"), RejectedRecords(spark, f"{root}/rejected_ticks")
     archive_ticks(topic.stream(archiving.checkpoint), archive, rejected_ticks, archiving).awaitTermination()
 
     results = BarFiles(spark, f"{root}/bar_files")
-    results.write(build_bars(archive.read(), order=[*TRADE_ORDER, "item_no"]))
+    results.write(build_bars(archive.read()))
 
     served = ServedBars(spark, f"{root}/served_bars")
     load_upsert(results.read(), served, RejectedLines(spark, f"{root}/rejected_bars"))

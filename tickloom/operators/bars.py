@@ -9,7 +9,7 @@ from tickloom.functions.aggregates import first_by, last_by
 from tickloom.functions.times import MINUTE, add_seconds, minute_text, period_start, seconds_between, utc_date
 from tickloom.operators.ordered import running_sums
 from tickloom.operators.rows import greatest_per_key
-from tickloom.operators.ticks import ARRIVAL_ORDER, TRADE_ORDER, complete_ticks
+from tickloom.operators.ticks import ARRIVAL_ORDER, TRADE_ORDER, complete_ticks, trade_order
 from tickloom.schemas import BAR, BAR_PRICES
 
 # Of several bars for one symbol and minute, the greatest in this order counts: a finished bar has
@@ -17,14 +17,14 @@ from tickloom.schemas import BAR, BAR_PRICES
 BAR_PRECEDENCE = ("volume", "close_px", "open_px", "high_px", "low_px")
 
 
-def build_bars(ticks: DataFrame, seconds: int = MINUTE, order: Sequence[str] = TRADE_ORDER) -> DataFrame:
-    """One bar per symbol and period with ticks. `order`, then the price, decides the open and the close."""
+def build_bars(ticks: DataFrame, seconds: int = MINUTE, order: Sequence[str] | None = None) -> DataFrame:
+    """One bar per symbol and period with ticks. Trade order, or the given one, decides the open and the close."""
     return mergeable_bars(ticks, seconds, order).select(*BAR)
 
 
-def mergeable_bars(ticks: DataFrame, seconds: int = MINUTE, order: Sequence[str] = TRADE_ORDER) -> DataFrame:
+def mergeable_bars(ticks: DataFrame, seconds: int = MINUTE, order: Sequence[str] | None = None) -> DataFrame:
     """Bars that also keep their `first_tick` and `last_tick`, so that `merge_bars` can add late ticks."""
-    tick = F.struct(*order, "last_px")
+    tick = F.struct(*(order or trade_order(ticks)), "last_px")
     return merge_bars(
         complete_ticks(ticks).select(
             period_start("trade_time", seconds).alias("ts"),

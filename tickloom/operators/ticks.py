@@ -12,6 +12,11 @@ TRADE_ORDER = ("trade_time", "msg_offset")
 ARRIVAL_ORDER = ("sys_time", "msg_offset")
 
 
+def trade_order(ticks: DataFrame) -> tuple[str, ...]:
+    """The columns that order these ticks. In a folder topic a frame's ticks share an offset, and have an `item_no`."""
+    return (*TRADE_ORDER, "item_no") if "item_no" in ticks.columns else TRADE_ORDER
+
+
 def complete_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that have a price and a volume, of whatever sign. Bars are built from these."""
     return ticks.where(F.col("last_px").isNotNull() & F.col("volume").isNotNull())

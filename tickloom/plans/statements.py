@@ -13,15 +13,18 @@ _USES = "-- uses:"
 
 def load_statements(folder: Path = SQL_FOLDER) -> dict[str, str]:
     """The statements in a folder by query name, each complete with the shared relations it uses."""
-    return {path.stem: _complete(path) for path in sorted(folder.glob("*.sql"))}
-
-
-def _complete(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    if not text.startswith(_USES):
-        return text
-    names, _, body = text.removeprefix(_USES).partition("\n")
-    shared = (
-        f"{name} AS (\n{_complete(SQL_FOLDER / 'shared' / f'{name}.sql')})" for name in names.replace(",", " ").split()
-    )
-    return "WITH " + ",\n".join(shared) + f"\nSELECT * FROM (\n{body})\n"
+    return {path.stem: _load(path) for path in sorted(folder.glob("*.sql"))}
+
+
+def expand(statement: str) -> str:
+    """Put the shared relations that a statement uses in front of it."""
+    if not statement.startswith(_USES):
+        return statement
+    names, _, body = statement.removeprefix(_USES).partition("\n")
+    paths = {name: SQL_FOLDER / "shared" / f"{name}.sql" for name in names.replace(",", " ").split()}
+    relations = ",\n".join(f"{name} AS (\n{_load(path)})" for name, path in paths.items())
+    return f"WITH {relations}\nSELECT * FROM (\n{body})\n"
+
+
+def _load(path: Path) -> str:
+    return expand(path.read_text(encoding="utf-8"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import parse_second
 from tickloom.functions.times import day_key_of_text, second_text
-from tickloom.schemas import TICK, TICK_FILE, Schema
+from tickloom.schemas import TICK, TICK_FILE
 from tickloom.sinks.layout import by_symbol_key, delimited_text
 from tickloom.sinks.table import BatchId, FileFormat, FolderTable, Partition
 
@@ -18,13 +18,16 @@ _TIMES = ("trade_time", "sys_time")
 
 
 class TickArchive:
-    """The archive at `path`. Files hold the eight tick fields, followed by any `extra` columns."""
+    """The archive at `path`. Files hold the eight tick fields.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "csv", extra: Schema | None = None):
+    With `item_numbers` a ninth keeps the `item_no` that orders the ticks from a folder topic.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "csv", item_numbers: bool = False):
         self._table = FolderTable(
             spark,
             path,
-            {**TICK_FILE, **(extra or {})},
+            {**TICK_FILE, "item_no": "int"} if item_numbers else TICK_FILE,
             [Partition("trade_date", "string", day_key_of_text("timestamp")), by_symbol_key()],
             sort_by=["offset"],
             file_format=FORMATS[file_format],

@@ -1,36 +1,35 @@
 """Text files as numbered lines, for formats too damaged for a CSV reader or where line order matters."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.files import Files
 from tickloom.operators.ordered import running
+from tickloom.schemas import FILE_LINE
 
 
-def read_lines(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, root: str, name_pattern: str = "*", folder_part: str = "") -> DataFrame:
     """Each line of the matching files below `root`: `folder`, `file_name`, `line_no` from 1 and `line_text`.
 
-    `folder` is the name of the folder that holds the file. Large files are read in splits, whose
-    lines are numbered on from the line counts of the splits before them.
+    `folder` is the path from `root` to the file's folder, and must contain `folder_part`; other files
+    aren't opened. Large files are read in splits, whose lines are numbered on from the line counts
+    of the splits before them.
     """
+    root_depth = Files(spark, root).depth(root)
+    # The path is a URI, in which a plus stands for itself.
+    path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    below_root = rf"(?s)\A(?:/[^/]+){{{root_depth}}}/?(.*)/([^/]+)\z"
     lines = (
         spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
         .text(root)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            F.regexp_extract(path, below_root, 1).alias("folder"),
+            F.regexp_extract(path, below_root, 2).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
+        .where(F.col("folder").contains(folder_part))
+        .withColumn("position", F.monotonically_increasing_id())
     )
-    numbered = running(lines, ["path"], F.col("split"), ["position"], F.sum, lines=F.lit(1))
-    return numbered.select(
-        _path_part(-2).alias("folder"),
-        _path_part(-1).alias("file_name"),
-        (F.coalesce("lines_before", F.lit(0)) + 1).alias("line_no"),
-        "line_text",
-    )
-
-
-def _path_part(index: int) -> Column:
-    encoded = F.split_part("path", F.lit("/"), F.lit(index))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    numbered = running(lines, ["folder", "file_name"], F.col("split"), ["position"], F.sum, lines=F.lit(1))
+    return numbered.withColumn("line_no", F.coalesce("lines_before", F.lit(0)) + 1).select(*FILE_LINE)

@@ -27,7 +27,7 @@ class LiveBars:
     """One-minute bars straight from the tick topic."""
 
     def __init__(self, spark: SparkSession, path: str, period: int = HOUR):
-        tick = "struct<trade_time: timestamp, msg_offset: bigint, last_px: double>"
+        tick = "struct<trade_time: timestamp, msg_offset: bigint, item_no: int, last_px: double>"
         schema = {**BAR, "first_tick": tick, "last_tick": tick}
         self._table = FolderTable(spark, path, schema, [by_period("ts", period)], sort_by=["symbol", "ts"])
 
@@ -35,7 +35,8 @@ class LiveBars:
         def store(decoded: DataFrame, batch: BatchId) -> None:
             self._table.merge(mergeable_bars(accepted_ticks(decoded)), merge_bars, batch)
 
-        return run.each_judged_batch(decode_ticks(records), store, rejects)
+        numbered = records if "item_no" in records.columns else records.withColumn("item_no", F.lit(0))
+        return run.each_judged_batch(decode_ticks(numbered), store, rejects)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*BAR)
