@@ -52,11 +52,6 @@ def day_key(instant: Column | str) -> Column:
     return F.replace(utc_date(instant).cast("string"), F.lit("-"))
 
 
-def day_key_of_text(time_text: Column | str) -> Column:
-    """The day as `yyyyMMdd`, from a time written by `second_text` or `minute_text`."""
-    return F.replace(F.substring_index(time_text, " ", 1), F.lit("-"))
-
-
 def second_text(instant: Column | str) -> Column:
     """The UTC second as `yyyy-MM-dd HH:mm:ss`."""
     return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")

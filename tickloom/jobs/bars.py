@@ -13,10 +13,10 @@ from tickloom.operators.file_lines import LINE_ORDER, leading_tick_fields, tick_
 from tickloom.operators.ticks import complete_ticks, of_tickers
 from tickloom.schemas import BAR
 from tickloom.sinks.bar_files import BarFiles
-from tickloom.sinks.layout import by_day
+from tickloom.sinks.layout import by_column, by_day
 from tickloom.sinks.quarantine import RejectedLines
 from tickloom.sinks.served import BAR_KEY, ServedBars
-from tickloom.sinks.table import FolderTable, Partition
+from tickloom.sinks.table import FolderTable
 from tickloom.workspace import materialize
 
 # A minute's bar is published this many seconds after the minute starts.
@@ -26,7 +26,7 @@ PUBLICATION_DELAY = 120
 def write_daily_bars(tick_lines: DataFrame, tickers: DataFrame, run_date: date, results: BarFiles) -> None:
     """Turn the tickers' CSV tick files of the run date into minute bars, replacing earlier results for them."""
     ticks = leading_tick_fields(tick_files_of(tick_lines, tickers, run_date))
-    results.write(build_bars(ticks, order=LINE_ORDER))
+    results.write(build_bars(ticks, order=LINE_ORDER), run_date)
 
 
 def daily_run(
@@ -62,7 +62,7 @@ def repair_bars(served: ServedBars, ticks: DataFrame, late_ticks: DataFrame) ->
 def write_rollups(bars: DataFrame, path: str, widths: Sequence[int] = (5, 60, 1440)) -> FolderTable:
     """Store wider bars by width and day, replacing those of the days that `bars` covers. Widths are in minutes."""
     schema = {"width_minutes": "int", **BAR, "minutes": "bigint"}
-    partitions = [Partition("width_minutes", "int", F.col("width_minutes")), by_day("trade_date", "ts")]
+    partitions = [by_column("width_minutes", "int"), by_day("trade_date", "ts")]
     table = FolderTable(bars.sparkSession, path, schema, partitions, sort_by=BAR_KEY)
     table.replace_partitions(roll_up(bars, widths))
     return table

@@ -10,8 +10,8 @@ from tickloom.operators.cases import CASE_STATE, case_states, merge_case_states,
 from tickloom.operators.hiring import daily_case_sketches
 from tickloom.schemas import VISA_APPLICATION
 from tickloom.sinks.generations import Generations
-from tickloom.sinks.layout import by_bucket, by_day
-from tickloom.sinks.table import FolderTable, Partition
+from tickloom.sinks.layout import by_bucket, by_column, by_day
+from tickloom.sinks.table import FolderTable
 
 _STATUS_VERSION = {
     "case_number": "string",
@@ -60,7 +60,7 @@ def write_status_history(applications: DataFrame, path: str) -> Generations:
 def store_case_sketches(applications: DataFrame, path: str) -> FolderTable:
     """Store one sketch per company and day, replacing those of the days that `applications` covers."""
     schema = {"company": "string", "arrival_date": "date", "records": "bigint", "sketch": "binary"}
-    by_arrival = Partition("arrival_date", "date", F.col("arrival_date"))
+    by_arrival = by_column("arrival_date", "date")
     table = FolderTable(applications.sparkSession, path, schema, [by_arrival])
     table.replace_partitions(daily_case_sketches(applications))
     return table

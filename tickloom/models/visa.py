@@ -17,7 +17,7 @@ from tickloom.functions.text import folded, non_empty, occupation_code
 from tickloom.models.features import category_tokens, fit_vocabulary, title_tokens
 from tickloom.operators.cases import latest_records
 from tickloom.operators.wages import paid_cases
-from tickloom.workspace import cached, materialize
+from tickloom.workspace import materialize
 
 _WAGE_CATEGORIES = ("soc_code", "wage_level", "worksite_state", "company")
 _DENIAL_CATEGORIES = ("wage_level", "wage_unit_of_pay", "full_time_position", "h1b_dependent", "visa_class", "company")
@@ -60,14 +60,14 @@ def predict_denials(applications: DataFrame, cut_off: date, vocabulary: int = 65
     )
     earlier, later = _split(cases.withColumn("label", F.col("denied").cast("double")), cut_off)
     # Equal cases are one weighted example, so the solver's passes cover far fewer rows.
-    with cached(earlier.groupBy("tokens", "label").agg(F.count("*").alias("weight"))) as examples:
-        count, denials = examples.agg(F.sum("weight"), F.sum(F.col("label") * F.col("weight"))).first()
-        if not denials or denials == count:
-            rate = ((denials or 0) + 1) / ((count or 0) + 2)
-            return later.select("case_number", "denied", F.lit(rate).alias("denial_probability"))
-        encoder = fit_vocabulary(examples, vocabulary, least_examples=1)
-        learner = LogisticRegression(weightCol="weight", regParam=2 / count, standardization=False, tol=1e-4)
-        model = learner.fit(encoder.transform(examples))
+    examples = materialize(earlier.groupBy("tokens", "label").agg(F.count("*").alias("weight")))
+    count, denials = examples.agg(F.sum("weight"), F.sum(F.col("label") * F.col("weight"))).first()
+    if not denials or denials == count:
+        rate = ((denials or 0) + 1) / ((count or 0) + 2)
+        return later.select("case_number", "denied", F.lit(rate).alias("denial_probability"))
+    encoder = fit_vocabulary(examples, vocabulary, least_examples=1)
+    learner = LogisticRegression(weightCol="weight", regParam=2 / count, standardization=False, tol=1e-3)
+    model = learner.fit(encoder.transform(examples))
     probability = vector_to_array("probability")[1].alias("denial_probability")
     return model.transform(encoder.transform(later)).select("case_number", "denied", probability)
 
@@ -83,12 +83,12 @@ def predict_occupations(applications: DataFrame, cut_off: date, vocabulary: int
     teaches = F.coalesce(F.col("known_code").isNotNull() & (F.col("received_date") < cut_off), F.lit(False))
     others = cases.where(~teaches).withColumn("tokens", title_tokens("job_title"))
     titles = cases.where(teaches).groupBy(F.lower("job_title").alias("title"), "known_code").count()
-    with cached(titles.withColumn("tokens", title_tokens("title"))) as examples:
-        if examples.isEmpty():
-            return others.select("case_number", "known_code", F.lit(None).cast("string").alias("predicted_code"))
-        codes = StringIndexer(inputCol="known_code", outputCol="label").fit(examples)
-        encoder = fit_vocabulary(examples, vocabulary, least_examples=1)
-        model = NaiveBayes(weightCol="count", smoothing=0.1).fit(codes.transform(encoder.transform(examples)))
+    examples = materialize(titles.withColumn("tokens", title_tokens("title")))
+    if examples.isEmpty():
+        return others.select("case_number", "known_code", F.lit(None).cast("string").alias("predicted_code"))
+    codes = StringIndexer(inputCol="known_code", outputCol="label").fit(examples)
+    encoder = fit_vocabulary(examples, vocabulary, least_examples=1)
+    model = NaiveBayes(weightCol="count", smoothing=0.1).fit(codes.transform(encoder.transform(examples)))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels)
     return decoder.transform(model.transform(encoder.transform(others))).select(
         "case_number", "known_code", "predicted_code"

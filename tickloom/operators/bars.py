@@ -149,17 +149,17 @@ def volume_bars(ticks: DataFrame, bars_per_day: int = 50) -> DataFrame:
     )
     bar_no = F.call_function("div", F.col("units_before") * bars_per_day, F.col("units_total"))
     return (
-        running_sums(trades, day, [*TRADE_ORDER, "last_px", "volume"], units=units)
+        running_sums(trades, day, [*TRADE_ORDER, "last_px", "volume"], units=units, place=F.lit(1))
         .groupBy(*day, bar_no.cast("int").alias("bar_no"))
         .agg(
             F.min("trade_time").alias("first_trade"),
             F.max("trade_time").alias("last_trade"),
             F.count("*").alias("tick_count"),
             F.sum("volume").alias("volume"),
-            first_by("last_px", TRADE_ORDER).alias("open_px"),
+            F.min_by("last_px", "place_before").alias("open_px"),
             F.max("last_px").alias("high_px"),
             F.min("last_px").alias("low_px"),
-            last_by("last_px", TRADE_ORDER).alias("close_px"),
+            F.max_by("last_px", "place_before").alias("close_px"),
         )
     )
 

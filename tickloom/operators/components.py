@@ -7,6 +7,7 @@ the number of steps grows with the logarithm of a chain's length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.rows import join_summary
 from tickloom.workspace import materialize
 
 
@@ -29,13 +30,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its least neighbour."""
     above = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return join_summary(edges, above, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges), "node").select(moved, "least").toDF("node", "root").distinct()
+    return join_summary(edges, _least_neighbours(edges), ["node"]).select(moved, "least").toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from tickloom.functions.times import HOUR, SECOND, add_seconds, utc_date
 from tickloom.operators.asof import join_as_of
 from tickloom.operators.cases import first_records, latest_records
 from tickloom.operators.components import connected_components
-from tickloom.operators.rows import evaluate_once, top_per_key
+from tickloom.operators.rows import evaluate_once, join_summary, top_per_key
 from tickloom.operators.ticks import closing_prices
 from tickloom.workspace import materialize
 
@@ -97,18 +97,20 @@ def employer_families(applications: DataFrame) -> DataFrame:
     employer = non_empty(F.trim(F.translate(F.lower("employer_name"), ",.", "")))
     address, postal_code = folded("worksite_address"), F.substring("worksite_postal_code", 1, 5)
     site = F.when((address != "") & (postal_code != ""), F.struct(address.alias("address"), postal_code.alias("code")))
-    seen = materialize(applications.select(employer.alias("employer"), site.alias("site")).dropna(subset="employer").distinct())
+    sightings = applications.select(employer.alias("employer"), site.alias("site")).dropna(subset="employer")
+    seen = materialize(sightings.distinct())
     # Linking each employer to one other at the site connects them all, without listing pairs.
-    hubs = seen.groupBy("site").agg(F.min("employer").alias("hub"))
-    members = connected_components(seen.join(hubs, "site").select("employer", "hub")).toDF("employer", "family")
-    sizes = members.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
-    return (
+    links = join_summary(seen, seen.groupBy("site").agg(F.min("employer").alias("hub")), ["site"])
+    members = connected_components(links.select("employer", "hub")).toDF("employer", "family")
+    employers = (
         seen.groupBy("employer")
         .agg(F.count("site").alias("sites"))
         .join(members, "employer", "left")
         .withColumn("family", F.coalesce("family", "employer"))
-        .join(sizes, "family", "left")
-        .select("employer", "family", F.coalesce("family_size", F.lit(1)).alias("family_size"), "sites")
+    )
+    sizes = members.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
+    return join_summary(employers, sizes, ["family"], "left").select(
+        "employer", "family", F.coalesce("family_size", F.lit(1)).alias("family_size"), "sites"
     )
 
 

@@ -11,18 +11,22 @@ from tickloom.operators.ordered import running
 SYMBOL_MARK = {"symbol": "string", "sys_time": "timestamp", "newest_trade": "timestamp", "newest_after": "timestamp"}
 
 
-def watermark_steps(ticks: DataFrame, marks: DataFrame, allowed_seconds: int) -> DataFrame:
-    """The watermark at each arrival time that brings a late tick, and at each symbol's last, where `is_last`."""
+def arrival_times(ticks: DataFrame, marks: DataFrame) -> DataFrame:
+    """The `newest` and `oldest` trade per symbol and arrival time. The marks stand in for all earlier ticks."""
     just_before = F.timestamp_micros(F.unix_micros("sys_time") - 1)
     remembered = marks.select("symbol", "sys_time", "newest_after").union(
         marks.select("symbol", just_before, "newest_trade")
     )
-    arrivals = (
+    return (
         ticks.select("symbol", "sys_time", "trade_time")
         .union(remembered)
         .groupBy("symbol", "sys_time")
         .agg(F.max("trade_time").alias("newest"), F.min("trade_time").alias("oldest"))
     )
+
+
+def watermark_steps(arrivals: DataFrame, allowed_seconds: int) -> DataFrame:
+    """The watermark at each arrival time that brings a late tick, and at each symbol's last, where `is_last`."""
     hour = period_start("sys_time", HOUR)
     return (
         running(arrivals, ["symbol"], hour, ["sys_time"], F.max, newest=F.col("newest"), arrival=F.col("sys_time"))

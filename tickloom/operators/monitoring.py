@@ -11,7 +11,7 @@ from tickloom.functions.symbols import symbol_key, venue
 from tickloom.functions.times import HOUR, MINUTE, day_key, period_start, seconds_between, utc_date
 from tickloom.operators.ordered import with_previous
 from tickloom.operators.quantiles import nearest_rank, ranked_values
-from tickloom.operators.trade_feed import parse_frames
+from tickloom.operators.trade_feed import describe_frames
 from tickloom.schemas import VISA_RECORD
 
 # Distinct offsets are looked at in blocks of 2 ** 18 consecutive numbers.
@@ -25,10 +25,10 @@ def feed_health(frames: DataFrame) -> DataFrame:
         "unparsable": F.count_if(~F.col("readable")),
         "pings": F.count_if(F.col("message_type") == "ping"),
         "errors": F.count_if(F.col("message_type") == "error"),
-        "trades": F.coalesce(F.sum(F.array_size("trades")), F.lit(0)),
+        "trades": F.coalesce(F.sum("trade_count"), F.lit(0)),
     }
     traffic = (
-        parse_frames(frames)
+        describe_frames(frames)
         .groupBy(period_start("received_at", HOUR).alias("hour_start"))
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

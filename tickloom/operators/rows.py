@@ -45,3 +45,12 @@ def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     """The rows whose key is not in `others`; null equals null."""
     taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
     return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per key, in a way that survives a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate by the
+    join key doesn't. Rebalancing it fixes that, and shows Spark whether it is small enough to broadcast.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)

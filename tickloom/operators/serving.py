@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, midnight, period_start, seconds_between, utc_date
 from tickloom.operators.bars import BAR_PRECEDENCE, distinct_bars
-from tickloom.operators.rows import greatest_per_key
+from tickloom.operators.rows import greatest_per_key, join_summary
 from tickloom.operators.ticks import complete_ticks
 from tickloom.schemas import BAR, BAR_NUMBERS
 
 
 def past_own_mark(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """The bars that are later than everything stored for their symbol."""
-    marks = stored.groupBy(F.col("symbol").alias("marked_symbol")).agg(F.max("ts").alias("mark"))
-    return bars.join(marks, (F.col("symbol") == F.col("marked_symbol")) & (F.col("ts") <= F.col("mark")), "left_anti")
+    marked = join_summary(bars, stored.groupBy("symbol").agg(F.max("ts").alias("mark")), ["symbol"], "left")
+    return marked.where(F.coalesce(F.col("ts") > F.col("mark"), F.lit(True))).select(*bars.columns)
 
 
 def last_lines_past_table(lines: DataFrame, stored: DataFrame) -> DataFrame:

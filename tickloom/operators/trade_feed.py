@@ -9,6 +9,7 @@ from tickloom.functions.parsing import finite
 from tickloom.functions.payloads import is_missing, parse_object, payload_text, string_list, string_value
 from tickloom.functions.times import SECOND, period_start
 from tickloom.operators.rows import accepted, evaluate_once
+from tickloom.schemas import ddl
 
 # A trade in a frame: symbol, price, epoch milliseconds, volume and condition codes.
 _TRADE_FIELDS = {"s": "variant", "p": "double", "t": "bigint", "v": "double", "c": "variant"}
@@ -29,51 +30,54 @@ _LAST_EPOCH_MS = 253_402_300_799_999
 TRADE_COLUMNS = ("symbol", "last_px", "trade_ms", "volume", "conditions", "message_type")
 
 
-def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add `readable`, the frame's `message_type`, and `trades`, the JSON text of each element of its list."""
+def describe_frames(frames: DataFrame) -> DataFrame:
+    """Add whether each frame is `readable`, its `message_type`, and its `trade_count`, which is null without a list."""
     parsed = evaluate_once(frames, frame=parse_object(F.col("payload"), {"type": "variant", "data": "array<string>"}))
     return parsed.select(
         *frames.columns,
         F.col("frame").isNotNull().alias("readable"),
         string_value(F.col("frame.type")).alias("message_type"),
-        F.col("frame.data").alias("trades"),
+        F.array_size("frame.data").alias("trade_count"),
     )
 
 
 def flatten_frames(frames: DataFrame, symbols: Sequence[str] = ()) -> DataFrame:
-    """One row per trade of each frame, for the subscribed `symbols` or all. A bad field is null; its row stays."""
-    elements = parse_frames(frames).select(
-        "frame_id", "received_at", "message_type", F.posexplode("trades").alias("item_no", "element")
-    )
+    """One row per trade of each frame, for the subscribed `symbols` or all, with the fields of a tick message.
+
+    A missing or mistyped field is null, and its row stays. `condition` is a variant: the list of
+    codes, or empty text without one.
+    """
+    payload = F.col("payload")
+    frame = parse_object(payload, {"type": "variant", "data": f"array<struct<{ddl(_TRADE_FIELDS)}>>"})
+    # One element that is no object nulls the whole typed list. Only then are the elements parsed one by one.
+    elements = parse_object(payload, {"data": "array<string>"})["data"]
+    listed = F.coalesce("frame.data", F.transform(elements, lambda element: parse_object(element, _TRADE_FIELDS)))
     codes = F.col("trade.c")
-    trades = evaluate_once(elements, trade=parse_object(F.col("element"), _TRADE_FIELDS)).select(
-        "frame_id",
-        "item_no",
-        "received_at",
-        string_value(F.col("trade.s")).alias("symbol"),
-        finite(F.col("trade.p")).alias("last_px"),
-        F.col("trade.t").alias("trade_ms"),
-        finite(F.col("trade.v")).alias("volume"),
-        F.when(is_missing(codes), "").otherwise(F.to_json(string_list(codes))).alias("conditions"),
-        "message_type",
+    condition = F.when(is_missing(codes), F.lit("").cast("variant")).when(string_list(codes).isNotNull(), codes)
+    trades = (
+        evaluate_once(frames, frame=frame)
+        .withColumn("message_type", string_value(F.col("frame.type")))
+        .select("frame_id", "received_at", "message_type", F.posexplode(listed).alias("item_no", "trade"))
+        .select(
+            "frame_id",
+            "item_no",
+            "received_at",
+            string_value(F.col("trade.s")).alias("symbol"),
+            finite(F.col("trade.p")).alias("last_px"),
+            F.col("trade.t").alias("timestamp"),
+            finite(F.col("trade.v")).alias("volume"),
+            condition.alias("condition"),
+            "message_type",
+        )
     )
     return trades.where(F.col("symbol").isin(list(symbols))) if symbols else trades
 
 
 def tick_messages(trades: DataFrame) -> DataFrame:
     """Flat trades as JSON messages for a topic, keyed by symbol so that a symbol's ticks stay in order."""
-    conditions = F.col("conditions")
-    message = F.struct(
-        "symbol",
-        "last_px",
-        F.col("trade_ms").alias("timestamp"),
-        "volume",
-        F.when(conditions == "", F.lit("").cast("variant")).otherwise(F.parse_json(conditions)).alias("condition"),
-        "message_type",
-    )
     return trades.select(
         F.col("symbol").alias("key"),
-        F.to_json(message, {"ignoreNullFields": "false"}).alias("value"),
+        F.to_json(F.struct(*_MESSAGE_FIELDS), {"ignoreNullFields": "false"}).alias("value"),
         F.col("received_at").alias("sent_at"),
         F.col("frame_id").alias("origin_id"),
         "item_no",

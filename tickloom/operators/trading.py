@@ -13,7 +13,7 @@ from tickloom.functions.symbols import instrument, venue
 from tickloom.functions.times import HOUR, MINUTE, SECOND, add_seconds, period_start, seconds_between, utc_date
 from tickloom.operators.ordered import BLOCK, balanced_blocks, running_sums, with_previous
 from tickloom.operators.quantiles import nearest_rank, ranked_values
-from tickloom.operators.rows import evaluate_once
+from tickloom.operators.rows import evaluate_once, join_summary
 from tickloom.operators.ticks import TRADE_ORDER, closing_prices, real_trades
 from tickloom.workspace import materialize
 
@@ -157,15 +157,14 @@ def turnover_rollup(ticks: DataFrame) -> DataFrame:
     market = by_symbol.groupBy("trade_date").agg(F.sum("turnover").alias("market_turnover"))
     scope = F.when(F.grouping("venue") == 1, "market").when(F.grouping("symbol") == 1, "venue").otherwise("symbol")
     levels = ["trade_date", "venue", "symbol"]
+    totals = by_symbol.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
+        scope.alias("scope"),
+        F.sum("trades").alias("trades"),
+        F.count("*").alias("symbols"),
+        F.sum("turnover").alias("turnover"),
+    )
     return (
-        by_symbol.groupingSets([levels, levels[:2], levels[:1]], *levels)
-        .agg(
-            scope.alias("scope"),
-            F.sum("trades").alias("trades"),
-            F.count("*").alias("symbols"),
-            F.sum("turnover").alias("turnover"),
-        )
-        .join(market, "trade_date")
+        join_summary(totals, market, ["trade_date"])
         .withColumn("market_share", F.try_divide("turnover", "market_turnover"))
         .select("trade_date", "scope", "venue", "symbol", "trades", "symbols", "turnover", "market_share")
     )

@@ -9,6 +9,7 @@ from tickloom.functions.aggregates import sum_where, weighted_mean
 from tickloom.functions.text import folded, non_empty, normal_title, occupation_code
 from tickloom.operators.cases import latest_records
 from tickloom.operators.quantiles import interpolated, ranked_values
+from tickloom.operators.rows import join_summary
 from tickloom.schemas import WAGE_WINDOW
 from tickloom.workspace import materialize
 
@@ -104,7 +105,7 @@ def wage_premium(applications: DataFrame) -> DataFrame:
     peer_mean = F.try_divide(F.col("all_log_wages") - F.col("log_wages"), peers)
     compared = sum_where(peers > 0, "cases")
     return (
-        own.join(everyone, market)
+        join_summary(own, everyone, market)
         .groupBy("company")
         .agg(
             F.sum("cases").alias("cases"),

@@ -85,6 +85,7 @@ def ingest_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
 def topic_offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from the two landed topics."""
     ticks, visas = (
-        read_table(spark, sf_dir, name).withColumn("topic", F.lit(name)) for name in ("tick_topic", "visa_topic")
+        read_table(spark, sf_dir, name, to_parse=False).withColumn("topic", F.lit(name))
+        for name in ("tick_topic", "visa_topic")
     )
     return monitoring.offset_gaps(ticks.unionByName(visas), ["topic", "msg_partition"])

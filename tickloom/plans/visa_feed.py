@@ -53,7 +53,7 @@ def visa_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def topic_record_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visa topic's raw records as readable text, with their metadata."""
-    return monitoring.record_dump(read_table(spark, sf_dir, "visa_topic"))
+    return monitoring.record_dump(read_table(spark, sf_dir, "visa_topic", to_parse=False))
 
 
 def visa_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import parse_minute, parse_number
-from tickloom.functions.times import day_key_of_text, minute_text
+from tickloom.functions.times import day_key, minute_text
 from tickloom.operators.file_lines import judge_bars
 from tickloom.operators.rows import evaluate_once
 from tickloom.schemas import BAR, BAR_NUMBERS
-from tickloom.sinks.layout import by_symbol_key, delimited_text
-from tickloom.sinks.table import FolderTable, Partition
+from tickloom.sinks.layout import by_column, by_symbol_key, delimited_text
+from tickloom.sinks.table import FolderTable
 
 
 class BarFiles:
@@ -22,14 +22,18 @@ class BarFiles:
             spark,
             path,
             dict.fromkeys(BAR, "string"),
-            [Partition("trade_date", "string", day_key_of_text("ts")), by_symbol_key()],
+            [by_column("trade_date", "string"), by_symbol_key()],
             sort_by=["ts", "symbol"],
             file_format=delimited_text("\t", header=False),
         )
 
-    def write(self, bars: DataFrame) -> None:
-        """Write the bars in minute order, replacing earlier results for the same symbol keys and days only."""
-        self._table.replace_partitions(bars.withColumn("ts", minute_text("ts")))
+    def write(self, bars: DataFrame, day: date | None = None) -> None:
+        """Write the bars in minute order, replacing earlier results for the same symbol keys and days only.
+
+        With a `day`, all go to that day's folders, so a stray bar can't replace another day's results.
+        """
+        folder_day = F.lit(f"{day:%Y%m%d}") if day else day_key("ts")
+        self._table.replace_partitions(bars.withColumns({"trade_date": folder_day, "ts": minute_text("ts")}))
 
     def read(self, day: date | None = None) -> DataFrame:
         """The bars of one day or of all, typed and judged like the result of `parse_bar_lines`, but unnumbered."""

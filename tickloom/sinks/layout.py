@@ -28,6 +28,11 @@ def delimited_text(separator: str, header: bool) -> FileFormat:
     return FileFormat("csv", options, {"multiLine": "true", "nullValue": "\0null\0"})
 
 
+def by_column(name: str, kind: str) -> Partition:
+    """One folder per value of a column that the rows have already."""
+    return Partition(name, kind, F.col(name))
+
+
 def by_day(name: str, instant: str) -> Partition:
     """One folder per UTC day."""
     return Partition(name, "date", utc_date(instant))

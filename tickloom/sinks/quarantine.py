@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.rows import rejected
 from tickloom.schemas import FILE_LINE, TOPIC_RECORD
-from tickloom.sinks.layout import by_day
-from tickloom.sinks.table import BatchId, FolderTable, Partition
+from tickloom.sinks.layout import by_column, by_day
+from tickloom.sinks.table import BatchId, FolderTable
 
 
 class RejectedRecords(FolderTable):
@@ -30,7 +30,7 @@ class RejectedLines(FolderTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(
-            spark, path, {**FILE_LINE, "reason": "string"}, [Partition("reason", "string", F.col("reason"))]
+            spark, path, {**FILE_LINE, "reason": "string"}, [by_column("reason", "string")]
         )
 
     def keep(self, judged: DataFrame) -> None:

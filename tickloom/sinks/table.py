@@ -57,7 +57,11 @@ PARQUET = FileFormat("parquet")
 
 @dataclass
 class FolderTable:
-    """A table at `path`. Rows with equal `cluster_by` values go to the same files, sorted by `sort_by`."""
+    """A table at `path`. Rows with equal `cluster_by` values go to the same files, sorted by `sort_by`.
+
+    `arrives_grouped` says that each task's rows fall into few folders anyway, as they do when a stream
+    is stored by its time of arrival. Such rows are written without a shuffle.
+    """
 
     spark: SparkSession
     path: str
@@ -65,6 +69,7 @@ class FolderTable:
     partitions: Sequence[Partition]
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    arrives_grouped: bool = False
     not_null: bool = False
     file_format: FileFormat = PARQUET
 
@@ -194,7 +199,8 @@ class FolderTable:
         """Bring each folder's rows together. A rebalance splits a hot folder over as many tasks as it needs."""
         derived = (partition.value.alias(partition.name) for partition in self.partitions)
         own = (self._checked(name) for name in self.schema if name not in self._partition_names)
-        return rows.select(*own, *derived).hint("rebalance", *self._partition_names, *self.cluster_by)
+        placed = rows.select(*own, *derived)
+        return placed if self.arrives_grouped else placed.hint("rebalance", *self._partition_names, *self.cluster_by)
 
     def _checked(self, name: str) -> Column:
         refusal = F.raise_error(f"{name} must not be null")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import parse_second
-from tickloom.functions.times import day_key_of_text, second_text
+from tickloom.functions.times import day_key, second_text
 from tickloom.schemas import TICK, TICK_FILE
-from tickloom.sinks.layout import by_symbol_key, delimited_text
-from tickloom.sinks.table import BatchId, FileFormat, FolderTable, Partition
+from tickloom.sinks.layout import by_column, by_symbol_key, delimited_text
+from tickloom.sinks.table import BatchId, FileFormat, FolderTable
 
 FORMATS = {"csv": delimited_text(",", header=True), "json": FileFormat("json", {"ignoreNullFields": "false"})}
 
@@ -18,7 +18,7 @@ _TIMES = ("trade_time", "sys_time")
 
 
 class TickArchive:
-    """The archive at `path`. Files hold the eight tick fields.
+    """The archive at `path`. Files hold the eight tick fields, in order of arrival.
 
     With `item_numbers` a ninth keeps the `item_no` that orders the ticks from a folder topic.
     """
@@ -28,13 +28,13 @@ class TickArchive:
             spark,
             path,
             {**TICK_FILE, "item_no": "int"} if item_numbers else TICK_FILE,
-            [Partition("trade_date", "string", day_key_of_text("timestamp")), by_symbol_key()],
-            sort_by=["offset"],
+            [by_column("trade_date", "string"), by_symbol_key()],
+            sort_by=["sys_timestamp", "offset"],
             file_format=FORMATS[file_format],
         )
 
     def append(self, ticks: DataFrame, batch: BatchId | None = None) -> None:
-        as_text = ticks.withColumns({name: second_text(name) for name in _TIMES})
+        as_text = ticks.withColumns({"trade_date": day_key("trade_time")} | {name: second_text(name) for name in _TIMES})
         self._table.append(as_text.withColumnsRenamed(_FILE_NAMES), batch)
 
     def read(self, day: date | None = None) -> DataFrame:

@@ -26,10 +26,10 @@ _COSTLY_TO_PARSE = {"trade_frames", "tick_topic", "visa_responses", "visa_topic"
 _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = True) -> DataFrame:
+    """A landed table with its declared schema. `to_parse` is false where a raw table's payloads won't be parsed."""
     rows = spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
-    return _use_all_cores(rows, data_dir, name)
+    return _use_all_cores(rows, data_dir, name) if to_parse else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:

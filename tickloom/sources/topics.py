@@ -26,8 +26,8 @@ class FolderTopic:
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str):
-        schema = {**TOPIC_RECORD, "item_no": "int"}
-        self._table = FolderTable(spark, f"{root}/{_checked_name(name)}", schema, [by_day("day", "broker_time")])
+        path, schema = f"{root}/{_checked_name(name)}", {**TOPIC_RECORD, "item_no": "int"}
+        self._table = FolderTable(spark, path, schema, [by_day("day", "broker_time")], arrives_grouped=True)
 
     def publish(self, messages: DataFrame, batch: BatchId | None = None) -> None:
         records = messages.select(

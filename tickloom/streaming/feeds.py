@@ -45,7 +45,7 @@ class TypedVisaRecords:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = {"msg_partition": "bigint", "msg_offset": "bigint", "arrived_at": "timestamp", **VISA_RECORD}
-        self._table = FolderTable(spark, path, schema, [by_day("arrival_date", "arrived_at")])
+        self._table = FolderTable(spark, path, schema, [by_day("arrival_date", "arrived_at")], arrives_grouped=True)
 
     def start(self, records: DataFrame, rejects: RejectedRecords, run: Run) -> StreamingQuery:
         def store(decoded: DataFrame, batch: BatchId) -> None:

@@ -1,9 +1,10 @@
 """How a streaming job is started, and how it tells a replayed micro-batch from a new one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,8 +34,10 @@ class Run:
         """Start calling `handle` for each micro-batch. After a failure the last batch comes again, with the same id."""
 
         def identify(rows: DataFrame, number: int) -> None:
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, BatchId(query_id, number))
+            # This is the query's own copy of the session. Its caches last one batch, so compressing them doesn't pay.
+            session = rows.sparkSession
+            session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+            handle(rows, BatchId(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(identify).trigger(**trigger)
@@ -52,7 +55,8 @@ class Run:
                 if not settled.isEmpty():
                     handle(settled, batch)
 
-        return self.each_batch(stream, settle, mode)
+        with _one_state_partition_per_core(stream.sparkSession):
+            return self.each_batch(stream, settle, mode)
 
     def each_judged_batch(
         self, judged: DataFrame, handle: BatchHandler, rejects: RejectedRecords | EmptyResponses
@@ -68,3 +72,17 @@ class Run:
             # Only rejected records still need their bytes, which would be most of the cache.
             judged = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         return self.each_batch(judged, split)
+
+
+@contextmanager
+def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """A query keeps its first number of partitions for good, so where none is set, fit it to the cluster."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

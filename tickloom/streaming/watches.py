@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.alerts import ALERT, ANCHOR, advance_anchors, provisional_alerts
-from tickloom.operators.lateness import SYMBOL_MARK, mark_late_ticks, watermark_steps
+from tickloom.operators.lateness import SYMBOL_MARK, arrival_times, mark_late_ticks, watermark_steps
 from tickloom.schemas import TICK
 from tickloom.sinks.layout import by_bucket, by_day
 from tickloom.sinks.table import BatchId, FolderTable, Partition
 from tickloom.streaming.runner import Run
-from tickloom.workspace import scratch_copy
+from tickloom.workspace import cached, scratch_copy
 
 
 class LateTickRouter:
@@ -28,7 +28,8 @@ class LateTickRouter:
         self._marks = FolderTable(spark, f"{path}/marks", SYMBOL_MARK, [by_bucket("symbol", buckets)])
         output = Partition("output", "string", F.when(F.col("late"), "late").otherwise("punctual"))
         schema = {**TICK, "newest_trade": "timestamp", "seconds_behind": "bigint"}
-        self._routed = FolderTable(spark, f"{path}/ticks", schema, [output, by_day("arrival_date", "sys_time")])
+        partitions = [output, by_day("arrival_date", "sys_time")]
+        self._routed = FolderTable(spark, f"{path}/ticks", schema, partitions, arrives_grouped=True)
 
     def start(self, ticks: DataFrame, run: Run) -> StreamingQuery:
         return run.each_batch(ticks, self._route)
@@ -41,7 +42,10 @@ class LateTickRouter:
 
     def _route(self, ticks: DataFrame, batch: BatchId) -> None:
         self._marks.prepare()
-        with scratch_copy(watermark_steps(ticks, self._marks.rows(), self._allowed_seconds)) as steps:
+        with (
+            cached(arrival_times(ticks, self._marks.rows())) as arrivals,
+            scratch_copy(watermark_steps(arrivals, self._allowed_seconds)) as steps,
+        ):
             self._routed.append(mark_late_ticks(ticks, steps, self._allowed_seconds), batch)
             self._marks.upsert(steps.where("is_last"), ["symbol"], batch)
 
