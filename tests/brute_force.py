@@ -51,7 +51,8 @@ def rsi_and_atr(bars: list[tuple]) -> list[tuple]:
         for number, (ts, close, high, low) in enumerate(series):
             if number:
                 before = series[number - 1][1]
-                values = np.array([max(close - before, 0), max(before - close, 0), max(high, before) - min(low, before)])
+                span = max(high, before) - min(low, before)
+                values = np.array([max(close - before, 0), max(before - close, 0), span])
                 smoothed = smoothed + values / 14 if number <= 14 else (13 * smoothed + values) / 14
             gain, loss, true_range = smoothed.tolist()
             rsi = 100 * gain / (gain + loss) if gain + loss else 50.0
@@ -84,4 +85,4 @@ def market_factor(bars: list[tuple]) -> list[tuple]:
     vectors, values, _ = np.linalg.svd(matrix, full_matrices=False)
     loadings = vectors[:, 0] * (1 if vectors[:, 0].sum() >= 0 else -1)
     share = values[0] ** 2 / (matrix**2).sum()
-    return [(symbol, len(own), loading, share) for (symbol, own), loading in zip(returns.items(), loadings, strict=True)]
+    return [(symbol, len(returns[symbol]), loading, share) for symbol, loading in zip(returns, loadings, strict=True)]

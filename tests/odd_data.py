@@ -22,7 +22,10 @@ MIDNIGHT = datetime(2024, 2, 28, tzinfo=UTC)
 PLAIN_SYMBOLS = ["X:HOT"] * 6 + ["Y:HOT", "Z:HOT", "X:AB", "XA:B", "ACME", "ACME", "X:D'AR", "007", "x:hot"]
 SYMBOLS = [*PLAIN_SYMBOLS, " V W:A/B%2=C ", 'Q:"A,B"\\', "T:A\tB\r\nC", "A:B:C", ":HOT", ":", "", "L:" + "ONG" * 100]
 
-TITLES = ["Engineer"] * 5 + ["ENGINEER ", "Data\u00a0 Analyst", "data analyst", 'Chef "de"\tRang\n', "Küchen", "", " ", None]
+TITLES = ["Engineer"] * 5 + ["ENGINEER ", "Data\u00a0 Analyst", "data analyst", 'Chef "de"\tRang\n', "Küchen"]
+TITLES += ["", " ", None]
+
+TEXTS = [" red  Red red, red ", None, "", " \n", "\ufeffa\u00a0b\x85c\x1fd\r\ne\u200bf", "(a,1) (a,1)", "é e\u0301"]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -50,6 +53,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows for every landed table."""
     pick = random.Random(seed)
     keys = ["XHOT", "XHOT", "XAB", "XD'AR", "007", "NODATA", 'Q"A,B"\\', "TA\tB\r\nC", ""]
+    first_half = ("ACME", date(2020, 1, 1), date(2020, 6, 30))
     return {
         "trade_frames": _frames(pick),
         "tick_topic": _topic(pick, [_tick_message(pick) for _ in range(500)]),
@@ -61,10 +65,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "visa_responses": _responses(pick),
         "visa_topic": _topic(pick, [_visa_record(pick) for _ in range(300)]),
         "visa_applications": _with_repeats(pick, [_application(pick, number) for number in range(900)]),
-        "visa_requests": [("ACME", date(2020, 1, 1), date(2020, 6, 30))] * 2 + [("ACME", date(2020, 6, 30), date(2021, 1, 1))],
-        "documents": list(
-            enumerate([" red  Red red, red ", None, "", " \n", "\ufeffa\u00a0b\x85c\x1fd\r\ne\u200bf", "(a,1) (a,1)", "é é"])
-        ),
+        "visa_requests": [first_half, first_half, ("ACME", date(2020, 6, 30), date(2021, 1, 1))],
+        "documents": list(enumerate(TEXTS)),
         "events": [(2**63 - 1,), (2**63 - 1,), (-5,)],
     }
 
@@ -142,7 +144,8 @@ def _topic(pick: random.Random, messages: list[dict]) -> list[tuple]:
 
 def _tick(pick: random.Random) -> tuple:
     traded = _instant(pick)
-    conditions = [None, "", "[]", "[ ]", '["1"]', '["1","12"]', '["12", "12"]', "['1']", '["1"', "[1]", '["1",null]', '"1"', '["1"] x']
+    conditions = [None, "", "[]", "[ ]", '["1"]', '["1","12"]', '["12", "12"]']
+    conditions += ["['1']", '["1"', "[1]", '["1",null]', '"1"', '["1"] x']
     return (
         pick.choice(SYMBOLS),
         None if pick.random() < 0.05 else _price(pick),
@@ -204,7 +207,8 @@ def _bar_lines(pick: random.Random) -> list[tuple]:
 
 
 def _visa_record(pick: random.Random) -> dict:
-    days = ["2020-01-01", "2020-06-30", "2021-01-01", "2021-01-02", "2020-02-30", "03/14/2020", "2020-1-2", "2020-03-01 "]
+    days = ["2020-01-01", "2020-06-30", "2021-01-01", "2021-01-02"]
+    days += ["2020-02-30", "03/14/2020", "2020-1-2", "2020-03-01 "]
     wages = [100, 200.5, 0, 1e20, "91500.00", "-5", "91,500", "N/A", "1e3", " 7", None]
     fields = {
         "company": pick.choice([_ABSENT] * 4 + ["OWN", "", None]),

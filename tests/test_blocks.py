@@ -58,9 +58,8 @@ def test_running_sums(rows, series):
 
 def test_quantiles(rows, series):
     values = {key: [value for _, value in points] for key, points in series.items()}
-    quantiles = ranked_values(rows, ["key"], "value").groupBy("key").agg(nearest_rank("value", 95), interpolated("value", 0.3))
     assert_rows(
-        quantiles,
+        ranked_values(rows, ["key"], "value").groupBy("key").agg(nearest_rank("value", 95), interpolated("value", 0.3)),
         [
             (key, int(np.quantile(own, 0.95, method="inverted_cdf")), float(np.quantile(own, 0.3)))
             for key, own in values.items()
@@ -79,7 +78,8 @@ def test_as_of_join(spark, rows, series):
 
 
 def test_balanced_blocks_spread_even_identical_rows(spark):
-    rows = spark.range(0, 60_000, numPartitions=24).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("time"))
+    half_are_zero = F.col("id") % 2 * F.col("id")
+    rows = spark.range(0, 60_000, numPartitions=24).select(half_are_zero.alias("time"))
     sizes = balanced_blocks(rows, [], ["time"]).groupBy(BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 4
 

@@ -39,7 +39,7 @@ def ask(folder: str, relation: str, query: str) -> list[tuple]:
 
 
 def test_trade_size_quantiles(spark, folder):
-    volumes = dict(ask(folder, "real_trades", "SELECT symbol, list_sort(list(volume)) FROM real_trades GROUP BY symbol"))
+    volumes = dict(ask(folder, "real_trades", "SELECT symbol, list_sort(list(volume)) FROM real_trades GROUP BY 1"))
     estimates = rows_of(approx_trade_size_quantiles(spark, folder))
     assert {row[0]: row[1] for row in estimates} == {symbol: len(sizes) for symbol, sizes in volumes.items()}
     for symbol, count, *quantiles in estimates:
@@ -56,8 +56,8 @@ def test_distinct_cases(spark, folder):
         """SELECT company, arrived_at::DATE, list(case_number) FROM applications
            WHERE company IS NOT NULL AND case_number IS NOT NULL GROUP BY ALL""",
     )
-    seen = defaultdict(set)
-    for (company, day, cases), row in zip(sorted(days), sorted(rows_of(approx_distinct_cases(spark, folder))), strict=True):
+    seen, estimates = defaultdict(set), rows_of(approx_distinct_cases(spark, folder))
+    for (company, day, cases), row in zip(sorted(days), sorted(estimates), strict=True):
         seen[company].update(cases)
         assert row[:3] == (company, day, len(cases))
         assert row[3:] == pytest.approx((len(set(cases)), len(seen[company])), rel=0.05)
@@ -95,7 +95,8 @@ def test_frequent_titles_with_a_tail_that_overflows_the_sketch(spark):
 def test_wage_model(spark, folder, learnable):
     result = models.wage_model(spark, folder)
     paid = "FROM cases WHERE annual_wage > 0 AND received_date"
-    assert_rows(result.drop("predicted_wage"), ask(folder, "cases", f"SELECT case_number, annual_wage {paid} >= '2021-01-01'"))
+    later = ask(folder, "cases", f"SELECT case_number, annual_wage {paid} >= '2021-01-01'")
+    assert_rows(result.drop("predicted_wage"), later)
     wages, predicted = np.array([row[1:] for row in rows_of(result)]).T
     assert np.isfinite(predicted).all() and (predicted > 0).all()
     if learnable:
@@ -116,7 +117,8 @@ def test_denial_model(spark, folder, learnable):
 
 
 def test_occupation_model(spark, folder, learnable):
-    coded = "SELECT case_number, nullif(soc_code[:7], ''), lower(job_title), received_date FROM cases WHERE job_title IS NOT NULL"
+    coded = """SELECT case_number, nullif(soc_code[:7], ''), lower(job_title), received_date
+               FROM cases WHERE job_title IS NOT NULL"""
     cases = ask(folder, "cases", coded)
     taught = {case: code for case, code, _, received in cases if code and received and received < CUT_OFF}
     rows = rows_of(models.soc_code_model(spark, folder))
@@ -147,7 +149,8 @@ def test_range_forecast_ignores_the_bar_itself_and_later_ones(spark):
     def last_predictions(final_high: float) -> list[tuple]:
         bars = [(at(f"10:{minute:02}", 26), "A", 1.0, 10.0, 10.1 + minute % 7 / 10, 10.0, 10.0) for minute in range(60)]
         bars += [(at("10:00"), "A", 1.0, 10.0, 10.3, 10.0, 10.0), (at("10:01"), "A", 1.0, 10.0, final_high, 10.0, 10.0)]
-        return rows_of(market.forecast_ranges(frame(spark, BAR, bars), date(2024, 2, 27)).select("ts", "predicted_range"))
+        forecast = market.forecast_ranges(frame(spark, BAR, bars), date(2024, 2, 27))
+        return rows_of(forecast.select("ts", "predicted_range"))
 
     assert_rows(last_predictions(10.1), last_predictions(50.0))
 
@@ -155,13 +158,15 @@ def test_range_forecast_ignores_the_bar_itself_and_later_ones(spark):
 def test_segments(spark, folder):
     result = models.symbol_segments(spark, folder)
     features = """SELECT symbol, ln(count(*)), avg(ln(last_px * volume)),
-                         ln(count(*) / count(DISTINCT date_trunc('minute', trade_time))) FROM real_trades GROUP BY symbol"""
+                         ln(count(*) / count(DISTINCT date_trunc('minute', trade_time)))
+                  FROM real_trades GROUP BY symbol"""
     assert_rows(result.drop("segment"), ask(folder, "real_trades", features))
     rows = np.array([row[1:] for row in rows_of(result)])
     points, segments = rows[:, :3] / rows[:, :3].std(axis=0), rows[:, 3].astype(int)
 
     def squared_distances(labels: np.ndarray) -> np.ndarray:
-        return np.array([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in np.unique(labels)])
+        means = [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+        return np.array([((points - mean) ** 2).sum(axis=1) for mean in means])
 
     def local_best(seed: int) -> float:
         centres = np.random.default_rng(seed).choice(points, 5, replace=False)
@@ -187,5 +192,5 @@ def test_visa_models_with_next_to_nothing_to_learn_from(spark, earlier_cases):
 
 
 def test_fewer_symbols_than_segments(spark):
-    ticks = [{"symbol": name, "last_px": px, "volume": 1.0, "trade_time": at("10:00")} for name, px in [("A", 1.0), ("B", 9.0)]]
+    ticks = [{"symbol": f"S{px}", "last_px": px, "volume": 1.0, "trade_time": at("10:00")} for px in (1.0, 9.0)]
     assert sorted(row["segment"] for row in market.segment_symbols(frame(spark, TICK, ticks)).collect()) == [0, 1]

@@ -106,18 +106,22 @@ def test_visa_messages_keep_unknown_keys_and_prefer_their_own_company(spark):
 
 
 def test_a_bad_visa_value_spoils_only_its_own_column(spark):
-    record = {"wageRangeFrom": [1], "receivedDate": 5, "jobTitle": {"z": 1, "a": [True]}, "year": 2020, "wageRangeTo": "7.5"}
+    record = {"wageRangeFrom": [1], "receivedDate": 5, "jobTitle": {"z": 1, "a": [True]}}
+    record |= {"year": 2020, "wageRangeTo": "7.5"}
     decoded = visa_feed.decode_visa_records(topic_records(spark, [json.dumps(record)]))
     columns = ["wage_range_from", "received_date", "job_title", "filing_year", "wage_range_to", "reason"]
     assert rows_of(decoded.select(columns)) == [(None, None, '{"z":1,"a":[true]}', "2020", 7.5, None)]
 
 
 def test_the_offset_decides_the_open_within_a_second(spark):
-    trades = [("03:04:05", 2, 12.0, 2.0), ("03:04:05", 1, 13.0, 1.0), ("03:04:59", 0, 9.0, 0.5), ("03:04:59", 9, None, 1.0)]
-    trades.append(("03:05:00", 5, 11.0, 4.0))
-    ticks = frame(
-        spark, TICK, [("X:A", px, at(clock), volume, None, None, at(clock), offset) for clock, offset, px, volume in trades]
-    )
+    trades = [
+        (at("03:04:05"), 2, 12.0, 2.0),
+        (at("03:04:05"), 1, 13.0, 1.0),
+        (at("03:04:59"), 0, 9.0, 0.5),
+        (at("03:04:59"), 9, None, 1.0),
+        (at("03:05:00"), 5, 11.0, 4.0),
+    ]
+    ticks = frame(spark, TICK, [("X:A", px, ts, volume, None, None, ts, offset) for ts, offset, px, volume in trades])
     assert_rows(
         build_bars(ticks),
         [(at("03:04"), "X:A", 3.5, 13.0, 13.0, 9.0, 9.0), (at("03:05"), "X:A", 4.0, 11.0, 11.0, 11.0, 11.0)],

@@ -1,7 +1,6 @@
 """The load rules, worked out by hand, against Parquet and against an in-process JDBC database."""
 
 import uuid
-from datetime import date
 
 import pytest
 

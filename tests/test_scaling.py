@@ -50,7 +50,14 @@ def test_minute_bars_take_one_shuffle_of_partial_bars(spark, data):
 
 @pytest.mark.parametrize(
     "name",
-    ["hourly_twap", "order_flow", "bollinger_bands", "realized_volatility", "top_titles_per_company", "visa_field_profile"],
+    [
+        "hourly_twap",
+        "order_flow",
+        "bollinger_bands",
+        "realized_volatility",
+        "top_titles_per_company",
+        "visa_field_profile",
+    ],
 )
 def test_branches_of_a_plan_share_one_scan(spark, data, name):
     with settings(spark, AS_IF_LARGE):

@@ -34,11 +34,10 @@ Arguments = argparse.Namespace
 
 _KAFKA, _JDBC = "kafka://", "jdbc:"
 
-_LOADS = {
+_APPENDING_LOADS = {
     "catch-up": loading.load_catch_up,
     "last-only": loading.load_last_only,
     "initial": loading.load_initial,
-    "upsert": loading.load_upsert,
 }
 
 _OPTIONS = {
@@ -60,7 +59,7 @@ _OPTIONS = {
     "--table": {"help": "name of the table at a JDBC target"},
     "--tickers": {"required": True, "nargs": "+", "help": "symbols without their colons"},
     "--date": {"type": date.fromisoformat, "help": "run date; by default the current UTC day"},
-    "--mode": {"choices": list(_LOADS), "default": "catch-up", "help": "which bars are loaded"},
+    "--mode": {"choices": [*_APPENDING_LOADS, "upsert"], "default": "catch-up", "help": "which bars are loaded"},
 }
 
 
@@ -111,7 +110,8 @@ def load_bars(args: Arguments) -> None:
     if args.mode == "upsert" and args.target.startswith(_JDBC):
         raise SystemExit("a JDBC target can only be appended to")
     lines = read_lines(_session(args), args.results, "*.csv", folder_part=f"{args.date:%Y%m%d}")
-    _LOADS[args.mode](parse_bar_lines(lines), _served(args), RejectedLines(_session(args), args.rejects))
+    load = partial(loading.load_upsert, since=args.date) if args.mode == "upsert" else _APPENDING_LOADS[args.mode]
+    load(parse_bar_lines(lines), _served(args), RejectedLines(_session(args), args.rejects))
 
 
 def migrate(args: Arguments) -> None:

@@ -47,8 +47,8 @@ def compaction_report(ticks: DataFrame, archive: Generations) -> DataFrame:
     """Per symbol key and day, the rows before compaction, and the rows and volume in the written archive."""
     location = ["symbol_key", "trade_date"]
     before = _with_location(ticks).groupBy(*location).agg(F.count("*").alias("rows_before"))
-    after = archive.read().groupBy(*location).agg(F.count("*").alias("rows_after"), F.sum("volume").alias("volume_after"))
-    return before.join(after, location)
+    after = [F.count("*").alias("rows_after"), F.sum("volume").alias("volume_after")]
+    return before.join(archive.read().groupBy(*location).agg(*after), location)
 
 
 def _with_location(ticks: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The batch path and the speed path, each from raw input to its served table.
 
 Every stage keeps its output and its position below one root folder. So a second call with the same
-root takes up new input only, and finishes the work of a call that was stopped.
+root adds only input that is new, and finishes the work of a call that was stopped.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,10 @@ from tickloom.streaming.wages import average_wages
 
 
 def run_batch_path(frames: DataFrame, root: str) -> ServedBars:
-    """Take a stream of trade frames through the tick topic, the CSV archive and bar files into the served table."""
+    """Take a stream of trade frames through the tick topic, the CSV archive and bar files into the served table.
+
+    Bars are rebuilt for all symbols and days, so late ticks are taken up. `daily_run` does a single day.
+    """
     spark, run = frames.sparkSession, Run(f"{root}/checkpoints")
     topic = FolderTopic(spark, f"{root}/topics", "ticks")
     publish_ticks(frames, topic, run.stage("publish_ticks")).awaitTermination()

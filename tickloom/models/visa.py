@@ -7,7 +7,7 @@ import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -24,6 +24,9 @@ _DENIAL_CATEGORIES = ("wage_level", "wage_unit_of_pay", "full_time_position", "h
 
 _WAGE_WITHOUT_HISTORY = 100_000.0
 
+# The classes of the occupation model. Fewer than 1,000 real codes exist; the bound keeps typos from bloating it.
+_MOST_OCCUPATIONS = 2000
+
 
 def predict_wages(applications: DataFrame, cut_off: date, vocabulary: int = 512) -> DataFrame:
     """Each later case's `annual_wage` and `predicted_wage`, by ridge regression on the log wage."""
@@ -84,12 +87,14 @@ def predict_occupations(applications: DataFrame, cut_off: date, vocabulary: int
     others = cases.where(~teaches).withColumn("tokens", title_tokens("job_title"))
     titles = cases.where(teaches).groupBy(F.lower("job_title").alias("title"), "known_code").count()
     examples = materialize(titles.withColumn("tokens", title_tokens("title")))
-    if examples.isEmpty():
+    by_use = examples.groupBy("known_code").agg(F.sum("count").alias("cases")).orderBy(F.desc("cases"), "known_code")
+    labels = [row["known_code"] for row in by_use.take(_MOST_OCCUPATIONS)]
+    if not labels:
         return others.select("case_number", "known_code", F.lit(None).cast("string").alias("predicted_code"))
-    codes = StringIndexer(inputCol="known_code", outputCol="label").fit(examples)
+    codes = StringIndexerModel.from_labels(labels, "known_code", "label", handleInvalid="skip")
     encoder = fit_vocabulary(examples, vocabulary, least_examples=1)
     model = NaiveBayes(weightCol="count", smoothing=0.1).fit(codes.transform(encoder.transform(examples)))
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels)
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=labels)
     return decoder.transform(model.transform(encoder.transform(others))).select(
         "case_number", "known_code", "predicted_code"
     )

@@ -35,7 +35,7 @@ ANCHOR = {
     "volume": "double",
 }
 
-_WALKED = "symbol string, micros bigint, alert_no bigint, anchor_px double, close_px double, volume double, open boolean"
+_WALKED = "symbol string, micros long, alert_no long, anchor_px double, close_px double, volume double, open boolean"
 
 
 def advance_anchors(bars: DataFrame, anchors: DataFrame, rise: float, fall: float) -> DataFrame:

@@ -36,7 +36,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return join_summary(edges, _least_neighbours(edges), ["node"]).select(moved, "least").toDF("node", "root").distinct()
+    with_least = join_summary(edges, _least_neighbours(edges), ["node"])
+    return with_least.select(moved, "least").toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -211,8 +211,7 @@ def relative_volume(bars: DataFrame, days: int = 5) -> DataFrame:
 
 def market_factor(bars: DataFrame) -> DataFrame:
     """Each symbol's weight in the strongest common movement of minute returns, and that movement's share of all."""
-    returns = minute_returns(bars).dropna(subset="log_return")
-    entries = returns.select(F.col("symbol").alias("row"), F.col("ts").alias("column"), F.col("log_return").alias("value"))
+    entries = minute_returns(bars).dropna(subset="log_return").toDF("row", "column", "value")
     return leading_singular_vector(entries).toDF("symbol", "return_count", "loading", "variance_share")
 
 

@@ -168,4 +168,8 @@ def _as_vwap(ticks: DataFrame, seconds: int) -> DataFrame:
 
 
 def _merged_trading() -> list[Column]:
-    return [F.sum("trades").alias("trades"), F.sum("volume").alias("volume"), weighted_mean("vwap", "volume").alias("vwap")]
+    return [
+        F.sum("trades").alias("trades"),
+        F.sum("volume").alias("volume"),
+        weighted_mean("vwap", "volume").alias("vwap"),
+    ]

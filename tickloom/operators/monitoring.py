@@ -85,6 +85,20 @@ def offset_gaps(records: DataFrame, keys: Sequence[str] = ("msg_partition",)) ->
     )
 
 
+def throughput(records: DataFrame, keys: Sequence[str] = ("msg_partition",)) -> DataFrame:
+    """Per partition and hour, the distinct records, their bytes, and the deliveries that only repeated one."""
+    return (
+        records.groupBy(*keys, "msg_offset", period_start("broker_time", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("deliveries"), F.max(F.length("payload")).alias("size"))
+        .groupBy(*keys, "hour_start")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("payload_bytes"),
+        )
+    )
+
+
 def ingest_delays(ticks: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from trade to broker, per venue and hour of arrival."""
     delays = ticks.select(

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE, midnight, period_start, seconds_between, utc_date
+from tickloom.functions.symbols import symbol_key
+from tickloom.functions.times import MINUTE, midnight, on_day, period_start, seconds_between, utc_date
 from tickloom.operators.bars import BAR_PRECEDENCE, distinct_bars
 from tickloom.operators.rows import greatest_per_key, join_summary
-from tickloom.operators.ticks import complete_ticks
+from tickloom.operators.ticks import complete_ticks, of_tickers
 from tickloom.schemas import BAR, BAR_NUMBERS
 
 
@@ -99,3 +100,36 @@ def reconcile(stored: DataFrame, ticks: DataFrame) -> DataFrame:
             F.coalesce(F.sum("volume"), F.lit(0.0)).alias("served_volume"),
         )
     )
+
+
+def ticker_coverage(
+    tickers: DataFrame, ticks: DataFrame, waiting: DataFrame, stored: DataFrame, day: date
+) -> DataFrame:
+    """For each ticker, how many bars of the day the ticks make, how many wait in files, and how many are served."""
+    traded = complete_ticks(ticks).where(on_day("trade_time", day)).withColumn("ts", period_start("trade_time", MINUTE))
+    stages = {
+        "traded_minutes": traded,
+        "waiting_minutes": waiting.where(on_day("ts", day)),
+        "served_minutes": stored.where(on_day("ts", day)),
+    }
+    coverage = tickers.distinct()
+    for name, rows in stages.items():
+        by_ticker = of_tickers(rows, tickers).groupBy(symbol_key("symbol").alias("symbol_key"))
+        coverage = coverage.join(by_ticker.agg(F.count_distinct("symbol", "ts").alias(name)), "symbol_key", "left")
+    return coverage.fillna(0)
+
+
+def last_only_losses(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per symbol, the new bars among the waiting lines, and how many of them the last-only rule would not load."""
+    new = past_own_mark(lines.select("symbol", "ts").distinct(), stored)
+    loaded = lines if stored.isEmpty() else last_lines_past_table(lines, stored)
+    lost = F.col("loaded").isNull()
+    return (
+        new.join(loaded.select("symbol", "ts", F.lit(True).alias("loaded")).distinct(), ["symbol", "ts"], "left")
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("new_bars"),
+            F.count_if(lost).alias("lost_bars"),
+            F.min(F.when(lost, F.col("ts"))).alias("first_lost"),
+        )
+    )

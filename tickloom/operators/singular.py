@@ -33,7 +33,8 @@ def leading_singular_vector(entries: DataFrame, tolerance: float = 2e-4, max_ste
     `variance_share` is the squared singular value over the sum of all squares. A zero matrix gives nulls.
     """
     entries = materialize(entries)
-    rows = entries.groupBy("row").agg(F.count("*").alias("entries"), F.sum(F.col("value") ** 2).alias("squares"))
+    squares = F.sum(F.col("value") ** 2).alias("squares")
+    rows = materialize(entries.groupBy("row").agg(F.count("*").alias("entries"), squares))
     total = rows.agg(F.sum("squares")).first()[0]
     if not total:
         nothing = F.lit(None).cast("double")
@@ -64,7 +65,8 @@ def _extend(search: DataFrame, entries: DataFrame) -> DataFrame:
         sums = (F.sum(F.col("value") * F.col("vector")[i]) for i in range(_NEW_PER_STEP))
         return entries.join(vectors, over).groupBy(into).agg(F.array(*sums).alias("vector"))
 
-    by_column = multiply(search.select("row", F.col("fresh").alias("vector")), over="row", into="column")
+    # With the vectors' true size known, Spark broadcasts them while they are small, and never shuffles the matrix.
+    by_column = materialize(multiply(search.select("row", F.col("fresh").alias("vector")), over="row", into="column"))
     return search.join(multiply(by_column, over="column", into="row"), "row").select(
         "row", "entries", F.concat("basis", "fresh").alias("basis"), F.concat("image", "vector").alias("image")
     )

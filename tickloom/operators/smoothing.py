@@ -29,12 +29,14 @@ def decayed_sums(bars: DataFrame, series: Mapping[str, tuple[Column, float]]) ->
         raise ValueError("a decay must lie strictly between 0 and 1")
     inside = Window.partitionBy("symbol", "_block").orderBy("ts")
     step = F.col("_step")
+
+    def from_zero(x: Column, decay: float) -> Column:
+        return F.sum(x * F.pow(decay, -step)).over(inside) * F.pow(decay, step)
+
     own_parts = materialize(
         bars.withColumn("_block", _block(min(decays.values())))
         .withColumn("_step", F.row_number().over(inside) - 1)
-        .withColumns(
-            {name: F.sum(x * F.pow(decay, -step)).over(inside) * F.pow(decay, step) for name, (x, decay) in series.items()}
-        )
+        .withColumns({name: from_zero(x, decay) for name, (x, decay) in series.items()})
     )
     return own_parts.join(_carried(own_parts, decays), ["symbol", "_block"]).select(
         *bars.columns,

@@ -255,11 +255,8 @@ def trade_size_quantiles(ticks: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Each symbol's median, 90th and 99th percentile trade size, with a rank error of at most `1 / accuracy`."""
     percents = (50, 90, 99)
     sizes = F.percentile_approx("volume", [percent / 100 for percent in percents], accuracy)
-    return (
-        real_trades(ticks)
-        .groupBy("symbol")
-        .agg(F.count("*").alias("trades"), *(sizes[i].alias(f"p{percent}_volume") for i, percent in enumerate(percents)))
-    )
+    quantiles = (sizes[place].alias(f"p{percent}_volume") for place, percent in enumerate(percents))
+    return real_trades(ticks).groupBy("symbol").agg(F.count("*").alias("trades"), *quantiles)
 
 
 def _percentile_per_group(rows: DataFrame, keys: list[str], value: str, percent: int, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tickloom.jobs import loading
 from tickloom.jobs.bars import daily_run
 from tickloom.operators import bars, serving
 from tickloom.operators.file_lines import faulty_bar_lines, finished_bar_files, parse_bar_lines
+from tickloom.operators.rows import accepted
 from tickloom.operators.trade_feed import accepted_ticks, decode_ticks
 from tickloom.plans.defaults import RUN_DATE
 from tickloom.schemas import BAR, LINE_KEY
@@ -88,6 +89,18 @@ def served_and_live_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return serving.continue_with_live(read_table(spark, sf_dir, "stock_px"), live)
 
 
+def ticker_coverage(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How far each listed ticker's minutes of the run date have come: traded, waiting in files, served."""
+    tickers, ticks, stored = (read_table(spark, sf_dir, name) for name in ("tickers", "ticks", "stock_px"))
+    return serving.ticker_coverage(tickers, ticks, accepted(_waiting_bars(spark, sf_dir, run_date)), stored, run_date)
+
+
+def last_only_losses(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How many of each symbol's new bars a last-only load would skip, which a catch-up load would keep."""
+    lines = accepted(_waiting_bars(spark, sf_dir, run_date))
+    return serving.last_only_losses(lines, read_table(spark, sf_dir, "stock_px"))
+
+
 def _waiting_bars(spark: SparkSession, sf_dir: str, run_date: date | None = None) -> DataFrame:
     return parse_bar_lines(finished_bar_files(read_table(spark, sf_dir, "bar_tsv_lines"), run_date))
 

@@ -84,8 +84,17 @@ def ingest_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from the two landed topics."""
+    return monitoring.offset_gaps(_both_topics(spark, sf_dir), ["topic", "msg_partition"])
+
+
+def topic_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records, redeliveries and bytes per topic, partition and hour, which show uneven partitions and retry storms."""
+    return monitoring.throughput(_both_topics(spark, sf_dir), ["topic", "msg_partition"])
+
+
+def _both_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     ticks, visas = (
         read_table(spark, sf_dir, name, to_parse=False).withColumn("topic", F.lit(name))
         for name in ("tick_topic", "visa_topic")
     )
-    return monitoring.offset_gaps(ticks.unionByName(visas), ["topic", "msg_partition"])
+    return ticks.unionByName(visas)

@@ -25,7 +25,8 @@ def wage_window_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def responses_to_wage_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole speed path from polled responses to the wage table, and list that table."""
     responses = stream_table(spark, sf_dir, "visa_responses", BACKLOG_BATCH_BYTES)
-    return run_speed_path(responses, new_folder(spark, "speed-path"), BACKLOG_PERIOD).read().select(*SERVED_WAGE_COLUMNS)
+    table = run_speed_path(responses, new_folder(spark, "speed-path"), BACKLOG_PERIOD)
+    return table.read().select(*SERVED_WAGE_COLUMNS)
 
 
 def wage_windows_closed(spark: SparkSession, sf_dir: str) -> DataFrame:

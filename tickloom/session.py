@@ -1,10 +1,16 @@
 """A Spark session with the settings these jobs run best with. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default Spark leaves cores idle rather than run tasks under 1 MB. But a megabyte can be hundreds of
+# files to write, or seconds of window work. This has no effect once there is data for all cores.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 SETTINGS = {
+    **SMALL_TASKS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,3 +30,16 @@ SETTINGS = {
 def build_session(app_name: str = "tickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. The master and its resources come from spark-submit or `settings`."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Use these settings for the length of a `with` block, except for those the session has set itself."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

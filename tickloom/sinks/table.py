@@ -11,13 +11,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.files import Files
 from tickloom.operators.rows import without_keys_of
 from tickloom.schemas import Schema, ddl
+from tickloom.session import SMALL_TASKS, unless_set
 from tickloom.workspace import cached
 
 _APPEND, _REPLACE = "append", "replace"
@@ -102,7 +103,7 @@ class FolderTable:
         if not self._files.exists(folder):
             columns = (F.lit(None).cast(kind).alias(name) for name, kind in self._stored_schema().items())
             return self.spark.range(1).select(*columns).limit(0)
-        return self._configure(self.spark.read, self.path).load(folder)
+        return self._load(self.path, folder)
 
     def rows(self) -> DataFrame:
         """The stored rows with just the table's own columns."""
@@ -171,7 +172,7 @@ class FolderTable:
         attempt = uuid.uuid4().hex
         change = str(batch) if batch else attempt
         stage = f"{self.path}/_staged/{change}.{mode}.{attempt}"
-        self._writer(self._arrange(rows)).save(stage)
+        self._save(self._arrange(rows), stage, "error")
         self._files.touch(f"{stage}/{_READY}")
         self._publish(stage, mode, change)
         self._files.remove(stage)
@@ -185,7 +186,7 @@ class FolderTable:
         if mode == _APPEND:
             self._move_in(stage, self.path)
         else:
-            self._overwrite(self._configure(self.spark.read, stage).load(stage))
+            self._overwrite(self._load(stage, stage))
         self._files.touch(self._receipt(change))
 
     def _move_in(self, source: str, target: str) -> None:
@@ -206,13 +207,20 @@ class FolderTable:
         refusal = F.raise_error(f"{name} must not be null")
         return F.coalesce(name, refusal).alias(name) if self.not_null else F.col(name)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions(*self._partition_names, *self.sort_by)
+    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
         name, options, _ = self.file_format
-        return ordered.write.format(name).options(**options).partitionBy(*self._partition_names)
+        writer = rows.sortWithinPartitions(*self._partition_names, *self.sort_by).write
+        with unless_set(rows.sparkSession, SMALL_TASKS):
+            writer.save(path, name, mode, self._partition_names, partitionOverwriteMode="dynamic", **options)
 
     def _overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        self._save(rows, self.path, "overwrite")
+
+    def _load(self, root: str, folder: str) -> DataFrame:
+        # Spark would otherwise start one task for each folder that it lists.
+        tasks = self.spark.sparkContext.defaultParallelism
+        with unless_set(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return self._configure(self.spark.read, root).load(folder)
 
     def _configure(self, reader: _Reader, root: str) -> _Reader:
         name, options, read_options = self.file_format

@@ -34,7 +34,8 @@ class TickArchive:
         )
 
     def append(self, ticks: DataFrame, batch: BatchId | None = None) -> None:
-        as_text = ticks.withColumns({"trade_date": day_key("trade_time")} | {name: second_text(name) for name in _TIMES})
+        dated = ticks.withColumn("trade_date", day_key("trade_time"))
+        as_text = dated.withColumns({name: second_text(name) for name in _TIMES})
         self._table.append(as_text.withColumnsRenamed(_FILE_NAMES), batch)
 
     def read(self, day: date | None = None) -> DataFrame:

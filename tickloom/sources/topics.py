@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.files import Files
 from tickloom.schemas import TOPIC_RECORD
 from tickloom.sinks.generations import Generations
 from tickloom.sinks.layout import by_day
@@ -53,19 +54,17 @@ class FolderTopic:
         start is saved with the checkpoint, so the arguments only count the first time.
         """
         _check_start(start)
-        schema = {"msg_partition": "bigint", "skipped_through": "bigint"}
-        saved_start = Generations(self._table.spark, f"{checkpoint}/start", schema)
-        if saved_start.latest() is None:
-            before = F.col("broker_time") < F.lit(started_at or datetime.now(UTC))
-            skipped = self.read().where(before if start == "latest" else F.lit(False))
-            saved_start.write(skipped.groupBy("msg_partition").agg(F.max("msg_offset").alias("skipped_through")))
-        records, marks = self._table.stream().drop("day"), saved_start.read()
-        same_partition = records["msg_partition"] == marks["msg_partition"]
-        return (
-            records.join(marks, same_partition, "left")
-            .where(F.coalesce(F.col("msg_offset") > F.col("skipped_through"), F.lit(True)))
-            .select(records["*"])
-        )
+        spark = self._table.spark
+        skips = Generations(spark, f"{checkpoint}/start", {"msg_partition": "bigint", "skipped_through": "bigint"})
+        has_started = skips.latest() or Files(spark, checkpoint).exists(f"{checkpoint}/metadata")
+        if start == "latest" and not has_started:
+            waiting = self.read().where(F.col("broker_time") < (started_at or datetime.now(UTC)))
+            skips.write(waiting.groupBy("msg_partition").agg(F.max("msg_offset").alias("skipped_through")))
+        records = self._table.stream()
+        if skips.latest():
+            unseen = F.coalesce(F.col("msg_offset") > F.col("skipped_through"), F.lit(True))
+            records = records.join(skips.read(), "msg_partition", "left").where(unseen)
+        return records.select(*self._table.schema)
 
 
 class KafkaTopic:

@@ -16,8 +16,8 @@ class ConsumerLedger:
     """The offsets, deliveries and bytes that one consumer has read from each partition of a topic."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = dict.fromkeys(("msg_partition", "first_offset", "last_offset", "deliveries", "payload_bytes"), "bigint")
-        self._table = FolderTable(spark, path, schema, [by_bucket("msg_partition", 1)])
+        columns = ("msg_partition", "first_offset", "last_offset", "deliveries", "payload_bytes")
+        self._table = FolderTable(spark, path, dict.fromkeys(columns, "bigint"), [by_bucket("msg_partition", 1)])
 
     def start(
         self, topic: Topic, run: Run, start: str = "earliest", started_at: datetime | None = None

@@ -1,13 +1,13 @@
 """How a streaming job is started, and how it tells a replayed micro-batch from a new one."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.session import unless_set
 from tickloom.sinks.quarantine import EmptyResponses, RejectedRecords
 from tickloom.sinks.table import BatchId
 from tickloom.workspace import cached, scratch_copy
@@ -55,7 +55,9 @@ class Run:
                 if not settled.isEmpty():
                     handle(settled, batch)
 
-        with _one_state_partition_per_core(stream.sparkSession):
+        # The state keeps its first number of partitions for good, so fit that to the cluster.
+        spark = stream.sparkSession
+        with unless_set(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
             return self.each_batch(stream, settle, mode)
 
     def each_judged_batch(
@@ -72,17 +74,3 @@ class Run:
             # Only rejected records still need their bytes, which would be most of the cache.
             judged = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         return self.each_batch(judged, split)
-
-
-@contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A query keeps its first number of partitions for good, so where none is set, fit it to the cluster."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None):
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
