@@ -19,15 +19,27 @@ BAR_PRECEDENCE = ("volume", "close_px", "open_px", "high_px", "low_px")
 
 def build_bars(ticks: DataFrame, seconds: int = MINUTE, order: Sequence[str] | None = None) -> DataFrame:
     """One bar per symbol and period with ticks. Trade order, or the given one, decides the open and the close."""
-    return mergeable_bars(ticks, seconds, order).select(*BAR)
+    order = order or trade_order(ticks)
+    # The time leads the key because Spark sorts by the key here, and ticks are stored nearly in time order.
+    return (
+        complete_ticks(ticks)
+        .groupBy(period_start("trade_time", seconds).alias("ts"), "symbol")
+        .agg(
+            F.sum("volume").alias("volume"),
+            first_by("last_px", order).alias("open_px"),
+            F.max("last_px").alias("high_px"),
+            F.min("last_px").alias("low_px"),
+            last_by("last_px", order).alias("close_px"),
+        )
+    )
 
 
-def mergeable_bars(ticks: DataFrame, seconds: int = MINUTE, order: Sequence[str] | None = None) -> DataFrame:
-    """Bars that also keep their `first_tick` and `last_tick`, so that `merge_bars` can add late ticks."""
-    tick = F.struct(*(order or trade_order(ticks)), "last_px")
+def mergeable_bars(ticks: DataFrame) -> DataFrame:
+    """Minute bars that also keep their `first_tick` and `last_tick`, so that `merge_bars` can add late ticks."""
+    tick = F.struct(*trade_order(ticks), "last_px")
     return merge_bars(
         complete_ticks(ticks).select(
-            period_start("trade_time", seconds).alias("ts"),
+            period_start("trade_time", MINUTE).alias("ts"),
             "symbol",
             "volume",
             F.col("last_px").alias("high_px"),
@@ -40,7 +52,6 @@ def mergeable_bars(ticks: DataFrame, seconds: int = MINUTE, order: Sequence[str]
 
 def merge_bars(parts: DataFrame) -> DataFrame:
     """Combine the mergeable bars of each symbol and period into one."""
-    # The time leads the key because Spark sorts by it here, and ticks are stored nearly in time order.
     return parts.groupBy("ts", "symbol").agg(
         F.sum("volume").alias("volume"),
         F.min("first_tick")["last_px"].alias("open_px"),
