@@ -22,7 +22,7 @@ OFFERED = [bar("A", "03:04"), bar("A", "03:05"), bar("A", "03:06"), bar("B", "03
 
 
 @pytest.fixture
-def judged(spark):
+def checked(spark):
     lines = [
         (f"{symbol}_20240228", "part.csv", number, "\t".join(map(str, [f"{ts:%Y-%m-%d %H:%M}", symbol, *numbers])))
         for number, (ts, symbol, *numbers) in enumerate(OFFERED, start=1)
@@ -62,28 +62,28 @@ def served(request, spark, tmp_path):
         (loading.load_catch_up, [bar("A", "00:00", day=29)], OFFERED[3:]),
     ],
 )
-def test_what_a_load_adds_and_a_second_one_does_not(spark, judged, served, rejects, load, stored, added):
+def test_what_a_load_adds_and_a_second_one_does_not(spark, checked, served, rejects, load, stored, added):
     if stored:
         served.append(frame(spark, BAR, stored))
     for _ in range(2):
-        load(judged, served, rejects)
+        load(checked, served, rejects)
         assert_rows(served.read().select(*BAR), stored + added)
     assert_rows(rejects.read().select("line_no", "reason"), [(9, "field_count")])
 
 
-def test_upsert_corrects_and_deduplicates_but_rewrites_no_other_day(spark, tmp_path, judged, rejects):
+def test_upsert_corrects_and_deduplicates_but_rewrites_no_other_day(spark, tmp_path, checked, rejects):
     served = ServedBars(spark, str(tmp_path / "served"))
     others = [bar("A", "10:00", day=26), bar("A", "10:00", day=27)]
     served.append(frame(spark, BAR, [*others, others[1], bar("A", "03:04"), bar("A", "03:05", volume=9.0)]))
     untouched = data_files(f"{served.path}/trade_date=2024-02-26")
 
-    outcomes = loading.load_upsert(judged, served, rejects)
+    outcomes = loading.load_upsert(checked, served, rejects)
     assert_rows(outcomes.groupBy("outcome").count(), [("inserted", 2), ("updated", 1), ("unchanged", 1), ("kept", 1)])
     assert_rows(served.rows(), others + OFFERED)
     assert data_files(f"{served.path}/trade_date=2024-02-26") == untouched
 
     files = data_files(served.path)
-    loading.load_upsert(judged, served, rejects)
+    loading.load_upsert(checked, served, rejects)
     assert data_files(served.path) == files
 
 

@@ -77,7 +77,7 @@ def test_a_run_date_reaches_the_scans(spark, data, tmp_path):
     served.append(read_table(spark, data, "stock_px"))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "LessThan(trade_time" in final_plan(read_table(spark, data, "ticks").where(on_day("trade_time", day)))
-        assert re.search(r"PartitionFilters: \[[^]]*>= 2024-02-28", final_plan(served.read_since(day)))
+    assert {file.split("/")[-2] for file in served.read_since(day).inputFiles()} == {"trade_date=2024-02-28"}
 
 
 def test_a_join_to_a_summary_splits_its_hot_key(spark):

@@ -57,6 +57,7 @@ _OPTIONS = {
     "--rejects": {"required": True, "help": "folder for input that is set aside"},
     "--target": {"required": True, "help": f"folder of the served table, or a {_JDBC} URL"},
     "--table": {"help": "name of the table at a JDBC target"},
+    "--delay": {"default": "1 minute", "help": "how long a window for a JDBC target waits for late records"},
     "--tickers": {"required": True, "nargs": "+", "help": "symbols without their colons"},
     "--date": {"type": date.fromisoformat, "help": "run date; by default the current UTC day"},
     "--mode": {"choices": [*_APPENDING_LOADS, "upsert"], "default": "catch-up", "help": "which bars are loaded"},
@@ -137,7 +138,8 @@ def average_wages(args: Arguments) -> None:
     spark = _session(args)
     if args.target.startswith(_JDBC):
         table = jdbc_wage_table(spark, args.target, args.table or "wage_windows")
-        query = wages.append_closed_windows(accepted(decode_visa_records(_records(args))), table, _run(args))
+        applications = accepted(decode_visa_records(_records(args)))
+        query = wages.append_closed_windows(applications, table, _run(args), args.delay)
     else:
         rejects = RejectedRecords(spark, args.rejects)
         query = wages.average_wages(_records(args), wage_table(spark, args.target), rejects, _run(args))
@@ -177,7 +179,7 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], None], str]] = {
     "migrate": (migrate, "--input --root --rejects"),
     "compact": (compact, "--archive --format --root"),
     "publish-visas": (publish_visas, f"--data {_STREAM} --rejects"),
-    "average-wages": (average_wages, f"{_STREAM} --start --target --table --rejects"),
+    "average-wages": (average_wages, f"{_STREAM} --start --target --table --delay --rejects"),
     "dump-topic": (dump_topic, "--broker --topic"),
     "batch-path": (batch_path, "--data --root"),
     "speed-path": (speed_path, "--data --root"),

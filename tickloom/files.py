@@ -1,5 +1,7 @@
 """File operations on any file system Spark can reach: HDFS, object stores or local folders."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -13,12 +15,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder, without those Spark hides. A missing folder has none."""
-        if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, folder: str) -> Iterator[str]:
+        """The names in a folder, without those Spark hides. A missing folder has none."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""

@@ -21,9 +21,9 @@ def migrate_csv_archive(lines: DataFrame, path: str, rejects: RejectedLines) ->
     table = FolderTable(
         lines.sparkSession, path, schema, [by_day("trade_date", "trade_time")], sort_by=["symbol", "trade_time"]
     )
-    with cached(repair_tick_lines(lines)) as judged:
-        rejects.keep(judged)
-        table.replace_partitions(accepted(judged))
+    with cached(repair_tick_lines(lines)) as checked:
+        rejects.keep(checked)
+        table.replace_partitions(accepted(checked))
     return table
 
 

@@ -1,6 +1,6 @@
 """The four ways to load bars into the served table.
 
-Each takes bars as judged by `parse_bar_lines` or `BarFiles.read`, and sets the refused lines aside.
+Each takes bars as checked by `parse_bar_lines` or `BarFiles.read`, and sets the refused lines aside.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,35 +22,35 @@ from tickloom.workspace import cached, materialize
 ServedTable = ServedBars | JdbcServedBars
 
 
-def load_initial(judged: DataFrame, served: ServedTable, rejects: RejectedLines) -> None:
+def load_initial(checked: DataFrame, served: ServedTable, rejects: RejectedLines) -> None:
     """Bulk-load every valid line, repeats included, if the table is empty. Otherwise add nothing."""
-    with _valid_lines(judged, served, rejects) as lines:
+    with _valid_lines(checked, served, rejects) as lines:
         if served.is_empty():
             served.append(lines)
 
 
-def load_last_only(judged: DataFrame, served: ServedTable, rejects: RejectedLines) -> DataFrame:
+def load_last_only(checked: DataFrame, served: ServedTable, rejects: RejectedLines) -> DataFrame:
     """Append each file's last bar if no stored bar of any symbol is as recent, and return the appended lines.
 
     An empty table gets every line. This rule loses the bars between two runs; prefer `load_catch_up`.
     """
-    with _valid_lines(judged, served, rejects) as lines:
+    with _valid_lines(checked, served, rejects) as lines:
         return _append(served, lines, lambda stored: last_lines_past_table(lines, stored))
 
 
-def load_catch_up(judged: DataFrame, served: ServedTable, rejects: RejectedLines) -> DataFrame:
+def load_catch_up(checked: DataFrame, served: ServedTable, rejects: RejectedLines) -> DataFrame:
     """Append every bar past its own symbol's latest stored minute, and return the appended bars."""
-    with _valid_lines(judged, served, rejects) as lines:
+    with _valid_lines(checked, served, rejects) as lines:
         bars = distinct_bars(lines)
         return _append(served, bars, lambda stored: past_own_mark(bars, stored))
 
 
-def load_upsert(judged: DataFrame, served: ServedBars, rejects: RejectedLines, since: date | None = None) -> DataFrame:
+def load_upsert(checked: DataFrame, served: ServedBars, rejects: RejectedLines, since: date | None = None) -> DataFrame:
     """Insert new bars, correct changed ones and remove duplicates. Only the days that change are rewritten.
 
     With `since`, earlier days are left alone on both sides. Returns the result of `compare_for_upsert`.
     """
-    with _valid_lines(judged, served, rejects) as lines:
+    with _valid_lines(checked, served, rejects) as lines:
         offered = lines.where(utc_date("ts") >= since) if since else lines
         outcomes = materialize(compare_for_upsert(offered, served.read_since(since) if since else served.read()))
     served.upsert(outcomes.where("needs_write"), BAR_KEY)
@@ -58,11 +58,11 @@ def load_upsert(judged: DataFrame, served: ServedBars, rejects: RejectedLines, s
 
 
 @contextmanager
-def _valid_lines(judged: DataFrame, served: ServedTable, rejects: RejectedLines) -> Iterator[DataFrame]:
+def _valid_lines(checked: DataFrame, served: ServedTable, rejects: RejectedLines) -> Iterator[DataFrame]:
     served.prepare()
-    with cached(judged):
-        rejects.keep(judged)
-        yield accepted(judged).select(*LINE_KEY, *BAR)
+    with cached(checked):
+        rejects.keep(checked)
+        yield accepted(checked).select(*LINE_KEY, *BAR)
 
 
 def _append(served: ServedTable, offered: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -24,7 +24,7 @@ ALERT = {
     "close_px": "double",
 }
 
-# A symbol's anchor and alert count, and its newest bar. That bar is still open, and not judged yet,
+# A symbol's anchor and alert count, and its newest bar. That bar is still open, and not checked yet,
 # because a better row for the same minute may follow.
 ANCHOR = {
     "symbol": "string",

@@ -52,7 +52,7 @@ def merge_case_states(states: DataFrame) -> DataFrame:
     return _reduce_states(states, F.aggregate(F.collect_list("daily_records"), no_days, most_per_day))
 
 
-def status_history(applications: DataFrame, crowded_from: int = 200_000) -> DataFrame:
+def status_history(applications: DataFrame, crowded_from: int = 10_000) -> DataFrame:
     """One numbered version per run of a case's records with the same status, valid until the next one starts.
 
     Nearly all cases have a handful of records and take one plain window. Those with `crowded_from`

@@ -1,6 +1,6 @@
 """Typed ticks and bars from the numbered lines of unquoted CSV and tab-separated files.
 
-Parsers that judge lines add a `reason` column, which is null for a line that can be used.
+Parsers that check lines add a `reason` column, which is null for a line that can be used.
 """
 
 from datetime import date
@@ -72,13 +72,13 @@ def finished_bar_files(lines: DataFrame, run_date: date | None = None) -> DataFr
 
 
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
-    """Bars from tab-separated lines, judged by the served table's types and its NOT NULL rule."""
+    """Bars from tab-separated lines, checked by the served table's types and its NOT NULL rule."""
     numbers = {name: parse_number(_field(place)) for place, name in enumerate(BAR_NUMBERS, start=3)}
     typed = evaluate_once(_split(lines, "\t"), ts=parse_minute(_field(1)), symbol=non_empty(_field(2)), **numbers)
-    return judge_bars(typed, F.size("fields") != 2 + len(numbers)).drop("fields")
+    return check_bars(typed, F.size("fields") != 2 + len(numbers)).drop("fields")
 
 
-def judge_bars(bars: DataFrame, wrong_field_count: Column) -> DataFrame:
+def check_bars(bars: DataFrame, wrong_field_count: Column) -> DataFrame:
     """Add the first `reason` for which the served table would refuse a parsed bar."""
     reason = F.when(wrong_field_count, "field_count").when(F.isnull("ts"), "ts").when(F.isnull("symbol"), "symbol")
     for name in BAR_NUMBERS:
@@ -86,12 +86,12 @@ def judge_bars(bars: DataFrame, wrong_field_count: Column) -> DataFrame:
     return bars.withColumn("reason", reason)
 
 
-def faulty_bar_lines(judged: DataFrame) -> DataFrame:
+def faulty_bar_lines(checked: DataFrame) -> DataFrame:
     """The refused lines, and as `price_order` those whose open or close lies outside their low and high."""
     below = F.least("open_px", "close_px") < F.col("low_px")
     above = F.greatest("open_px", "close_px") > F.col("high_px")
     reason = F.coalesce("reason", F.when(below | above, "price_order"))
-    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def _split(lines: DataFrame, separator: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What visa filings say about companies and employers."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,14 +144,16 @@ def distinct_case_estimates(sketches: DataFrame) -> DataFrame:
 def frequent_titles(applications: DataFrame, share: float = 0.01) -> DataFrame:
     """Every normalised title on at least this share of the records, and none on less than half of it.
 
-    Each task sends one frequent-items sketch, so the long tail of titles is never shuffled. The
-    sketch is sized to keep a count's error below a twentieth of the share.
+    Each core sends one frequent-items sketch, however large the input, so the long tail of titles is
+    never shuffled. The sketch is sized to keep a count's error below a tenth of the share.
     """
-    sketched = F.call_function("approx_top_k", F.col("title"), F.lit(round(2 / share)), F.lit(round(100 / share)))
+    listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(100 / share))
+    top = F.call_function("approx_top_k", F.col("title"), listed, tracked)
     return (
         evaluate_once(applications, title=normal_title("job_title"))
         .where(F.col("title").isNotNull())
-        .agg(sketched.alias("top"), F.count("*").alias("total_records"))
+        .coalesce(applications.sparkSession.sparkContext.defaultParallelism)
+        .agg(top.alias("top"), F.count("*").alias("total_records"))
         .select(F.inline("top").alias("title", "estimated_records"), "total_records")
         .where(F.col("estimated_records") >= 0.75 * share * F.col("total_records"))
     )

@@ -29,14 +29,14 @@ def bar_load_initial(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE
 
 def bar_load_last_only(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Append each bar file's last line if nothing stored is as recent, and list the appended lines."""
-    judged = _waiting_bars(spark, sf_dir, run_date)
-    return loading.load_last_only(judged, _served_copy(spark, sf_dir), _new_rejects(spark))
+    checked = _waiting_bars(spark, sf_dir, run_date)
+    return loading.load_last_only(checked, _served_copy(spark, sf_dir), _new_rejects(spark))
 
 
 def bar_load_catch_up(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Append all waiting bars past their symbol's latest stored minute, and list the appended bars."""
-    judged = _waiting_bars(spark, sf_dir, run_date)
-    return loading.load_catch_up(judged, _served_copy(spark, sf_dir), _new_rejects(spark))
+    checked = _waiting_bars(spark, sf_dir, run_date)
+    return loading.load_catch_up(checked, _served_copy(spark, sf_dir), _new_rejects(spark))
 
 
 def bar_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import parse_minute, parse_number
 from tickloom.functions.times import day_key, minute_text
-from tickloom.operators.file_lines import judge_bars
+from tickloom.operators.file_lines import check_bars
 from tickloom.operators.rows import evaluate_once
 from tickloom.schemas import BAR, BAR_NUMBERS
 from tickloom.sinks.layout import by_column, by_symbol_key, delimited_text
@@ -36,8 +36,8 @@ class BarFiles:
         self._table.replace_partitions(bars.withColumns({"trade_date": folder_day, "ts": minute_text("ts")}))
 
     def read(self, day: date | None = None) -> DataFrame:
-        """The bars of one day or of all, typed and judged like the result of `parse_bar_lines`, but unnumbered."""
-        lines = self._table.read(f"{day:%Y%m%d}" if day else None).select(
+        """The bars of one day or of all, typed and checked like the result of `parse_bar_lines`, but unnumbered."""
+        lines = self._table.read([f"{day:%Y%m%d}"] if day else None).select(
             F.concat_ws("_", "symbol_key", "trade_date").alias("folder"),
             F.lit(None).cast("string").alias("file_name"),
             F.lit(None).cast("bigint").alias("line_no"),
@@ -46,4 +46,4 @@ class BarFiles:
         )
         numbers = {name: parse_number(F.col("text")[name]) for name in BAR_NUMBERS}
         typed = evaluate_once(lines, ts=parse_minute(F.col("text.ts")), symbol=F.col("text.symbol"), **numbers)
-        return judge_bars(typed, wrong_field_count=F.lit(False)).drop("text")
+        return check_bars(typed, wrong_field_count=F.lit(False)).drop("text")

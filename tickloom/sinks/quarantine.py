@@ -16,9 +16,9 @@ class RejectedRecords(FolderTable):
         schema = {**TOPIC_RECORD, "reason": "string", "deliveries": "bigint"}
         super().__init__(spark, path, schema, [by_day("arrival_date", "broker_time")])
 
-    def keep(self, judged: DataFrame, batch: BatchId | None = None) -> None:
-        """Store the rejected ones of the judged records, unless this batch or these records are stored already."""
-        records = rejected(judged).groupBy(*TOPIC_RECORD, "reason").agg(F.count("*").alias("deliveries"))
+    def keep(self, checked: DataFrame, batch: BatchId | None = None) -> None:
+        """Store the rejected ones of the checked records, unless this batch or these records are stored already."""
+        records = rejected(checked).groupBy(*TOPIC_RECORD, "reason").agg(F.count("*").alias("deliveries"))
         if batch:
             self.append(records, batch)
         else:
@@ -33,9 +33,9 @@ class RejectedLines(FolderTable):
             spark, path, {**FILE_LINE, "reason": "string"}, [by_column("reason", "string")]
         )
 
-    def keep(self, judged: DataFrame) -> None:
-        """Store the rejected ones of the judged lines, unless they are stored already."""
-        self.append_missing(rejected(judged).select(*self.schema), list(self.schema))
+    def keep(self, checked: DataFrame) -> None:
+        """Store the rejected ones of the checked lines, unless they are stored already."""
+        self.append_missing(rejected(checked).select(*self.schema), list(self.schema))
 
 
 class EmptyResponses(FolderTable):

@@ -22,7 +22,7 @@ class ServedBars(FolderTable):
 
     def read_since(self, day: date) -> DataFrame:
         """The bars of this day and later ones. Earlier folders aren't read."""
-        return self.read().where(F.col("trade_date") >= day)
+        return self.read(folder for folder in self.folders() if folder >= day.isoformat())
 
 
 class JdbcServedBars(JdbcTable):

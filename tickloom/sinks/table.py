@@ -7,7 +7,7 @@ partitioned table that any Spark reader understands. A table has one writer at a
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
@@ -94,26 +94,30 @@ class FolderTable:
             if self._files.exists(f"{stage}/{_READY}") and not self._files.exists(self._receipt(change)):
                 self._publish(stage, mode, change)
 
-    def read(self, partition: str | None = None) -> DataFrame:
+    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The stored rows with their partition columns. A missing table is empty.
 
-        With a value of the first partition column, the table's other folders aren't even listed.
+        `folders` are values of the first partition column. With them, the others aren't even listed.
         """
-        folder = f"{self.path}/{self._partition_names[0]}={partition}" if partition else self.path
-        if not self._files.exists(folder):
+        paths = [self.path] if folders is None else [f"{self.path}/{self._partition_names[0]}={it}" for it in folders]
+        present = [path for path in paths if self._files.exists(path)]
+        if not present:
             columns = (F.lit(None).cast(kind).alias(name) for name, kind in self._stored_schema().items())
             return self.spark.range(1).select(*columns).limit(0)
-        return self._load(self.path, folder)
+        return self._load(self.path, present)
+
+    def folders(self) -> Iterator[str]:
+        """The stored values of the first partition column, as text."""
+        return (name.partition("=")[2] for name in self._files.names(self.path))
 
     def rows(self) -> DataFrame:
         """The stored rows with just the table's own columns."""
         return self.read().select(*self.schema)
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall into. Only the folder names are collected."""
-        wanted = rows.select(F.concat_ws("/", *(partition.value for partition in self.partitions))).distinct()
-        touched = F.concat_ws("/", *self._partition_names).isin([row[0] for row in wanted.collect()])
-        return self.read().where(touched).select(*self.schema)
+        """The stored rows of the top-level folders that `rows` fall into. Only the folders' names are collected."""
+        touched = rows.select(self.partitions[0].value.cast("string")).distinct().collect()
+        return self.read(name for (name,) in touched).select(*self.schema)
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
@@ -121,7 +125,7 @@ class FolderTable:
         return self._configure(self.spark.readStream, self.path).load(self.path)
 
     def is_empty(self) -> bool:
-        return not self._files.names(self.path)
+        return next(self.folders(), None) is None
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows, leaving the stored files untouched."""
@@ -186,7 +190,7 @@ class FolderTable:
         if mode == _APPEND:
             self._move_in(stage, self.path)
         else:
-            self._overwrite(self._load(stage, stage))
+            self._overwrite(self._load(stage, [stage]))
         self._files.touch(self._receipt(change))
 
     def _move_in(self, source: str, target: str) -> None:
@@ -216,11 +220,11 @@ class FolderTable:
     def _overwrite(self, rows: DataFrame) -> None:
         self._save(rows, self.path, "overwrite")
 
-    def _load(self, root: str, folder: str) -> DataFrame:
+    def _load(self, root: str, paths: list[str]) -> DataFrame:
         # Spark would otherwise start one task for each folder that it lists.
         tasks = self.spark.sparkContext.defaultParallelism
         with unless_set(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return self._configure(self.spark.read, root).load(folder)
+            return self._configure(self.spark.read, root).load(paths)
 
     def _configure(self, reader: _Reader, root: str) -> _Reader:
         name, options, read_options = self.file_format

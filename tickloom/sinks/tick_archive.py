@@ -40,6 +40,6 @@ class TickArchive:
 
     def read(self, day: date | None = None) -> DataFrame:
         """The typed ticks of one trade day or of all, with their folder's `trade_date` and `symbol_key`."""
-        stored = self._table.read(f"{day:%Y%m%d}" if day else None)
+        stored = self._table.read([f"{day:%Y%m%d}"] if day else None)
         named = stored.withColumnsRenamed({in_file: name for name, in_file in _FILE_NAMES.items()})
         return named.withColumns({name: parse_second(F.col(name)) for name in _TIMES})

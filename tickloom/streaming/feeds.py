@@ -28,7 +28,7 @@ def archive_ticks(records: DataFrame, archive: TickArchive, rejects: RejectedRec
     def store(decoded: DataFrame, batch: BatchId) -> None:
         archive.append(accepted_ticks(decoded), batch)
 
-    return run.each_judged_batch(decode_ticks(records), store, rejects)
+    return run.each_checked_batch(decode_ticks(records), store, rejects)
 
 
 def publish_visa_records(responses: DataFrame, topic: Topic, empties: EmptyResponses, run: Run) -> StreamingQuery:
@@ -37,7 +37,7 @@ def publish_visa_records(responses: DataFrame, topic: Topic, empties: EmptyRespo
     def publish(parsed: DataFrame, batch: BatchId) -> None:
         topic.publish(visa_messages(parsed), batch)
 
-    return run.each_judged_batch(parse_responses(responses), publish, empties)
+    return run.each_checked_batch(parse_responses(responses), publish, empties)
 
 
 class TypedVisaRecords:
@@ -51,7 +51,7 @@ class TypedVisaRecords:
         def store(decoded: DataFrame, batch: BatchId) -> None:
             self._table.append(accepted(decoded), batch)
 
-        return run.each_judged_batch(decode_visa_records(records), store, rejects)
+        return run.each_checked_batch(decode_visa_records(records), store, rejects)
 
     def read(self) -> DataFrame:
         return self._table.rows()

@@ -36,7 +36,7 @@ class LiveBars:
             self._table.merge(mergeable_bars(accepted_ticks(decoded)), merge_bars, batch)
 
         numbered = records if "item_no" in records.columns else records.withColumn("item_no", F.lit(0))
-        return run.each_judged_batch(decode_ticks(numbered), store, rejects)
+        return run.each_checked_batch(decode_ticks(numbered), store, rejects)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*BAR)

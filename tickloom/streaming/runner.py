@@ -60,8 +60,8 @@ class Run:
         with unless_set(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
             return self.each_batch(stream, settle, mode)
 
-    def each_judged_batch(
-        self, judged: DataFrame, handle: BatchHandler, rejects: RejectedRecords | EmptyResponses
+    def each_checked_batch(
+        self, checked: DataFrame, handle: BatchHandler, rejects: RejectedRecords | EmptyResponses
     ) -> StreamingQuery:
         """Like `each_batch`, and set aside the rows with a `reason`. The input is read and parsed only once."""
 
@@ -70,7 +70,7 @@ class Run:
                 rejects.keep(rows, batch)
                 handle(rows, batch)
 
-        if "payload" in judged.columns:
+        if "payload" in checked.columns:
             # Only rejected records still need their bytes, which would be most of the cache.
-            judged = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        return self.each_batch(judged, split)
+            checked = checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        return self.each_batch(checked, split)

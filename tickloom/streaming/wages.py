@@ -31,7 +31,7 @@ def average_wages(records: DataFrame, table: FolderTable, rejects: RejectedRecor
         table.merge(wage_windows(accepted(decoded)), merge_wage_windows, batch)
 
     needed = typed.select(*TOPIC_RECORD, "reason", "arrived_at", "job_title", "wage_range_from")
-    return run.each_judged_batch(needed, store, rejects)
+    return run.each_checked_batch(needed, store, rejects)
 
 
 def append_closed_windows(

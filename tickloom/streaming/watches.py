@@ -1,4 +1,4 @@
-"""Streams that judge each row by what came before it for the same symbol.
+"""Streams that compare each row with what came before it for the same symbol.
 
 Each keeps one row of state per symbol in a table. A batch writes its output first and the state last,
 so a batch that is replayed after a failure finds the state it started from.
@@ -35,10 +35,10 @@ class LateTickRouter:
         return run.each_batch(ticks, self._route)
 
     def late(self) -> DataFrame:
-        return self._routed.read("late").select(*self._routed.schema)
+        return self._routed.read(["late"]).select(*self._routed.schema)
 
     def punctual(self) -> DataFrame:
-        return self._routed.read("punctual").select(*TICK)
+        return self._routed.read(["punctual"]).select(*TICK)
 
     def _route(self, ticks: DataFrame, batch: BatchId) -> None:
         self._marks.prepare()
