@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from itertools import groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date
@@ -24,8 +24,8 @@ ALERT = {
     "close_px": "double",
 }
 
-# A symbol's anchor and alert count, and its newest bar. That bar is still open, and not checked yet,
-# because a better row for the same minute may follow.
+# A symbol's anchor and alert count, and its newest bar. While that bar's minute is the stream's newest,
+# it is open: a better row for it may follow, so its alert isn't final.
 ANCHOR = {
     "symbol": "string",
     "ts": "timestamp",
@@ -41,8 +41,8 @@ _WALKED = "symbol string, micros long, alert_no long, anchor_px double, close_px
 def advance_anchors(bars: DataFrame, anchors: DataFrame, rise: float, fall: float) -> DataFrame:
     """Walk on from the `anchors` through newer bars.
 
-    Rows where `open` is true are the new `ANCHOR` rows; the others are `ALERT` rows. A bar older than
-    its symbol's open one has come out of order, and is ignored.
+    Gives the alerts on the way, and as `open` each symbol's newest bar with the anchor before it. A bar
+    older than its symbol's newest has come out of order, and is ignored.
     """
     bar = ["symbol", "ts", "volume", "close_px"]
     minutes = F.sort_array(F.collect_list(F.struct(F.unix_micros("ts").alias("micros"), "close_px", "volume")))
@@ -62,13 +62,32 @@ def advance_anchors(bars: DataFrame, anchors: DataFrame, rise: float, fall: floa
     return _with_direction(walked.withColumn("ts", F.timestamp_micros("micros")).drop("micros"))
 
 
+def settle(walked: DataFrame, rise: float, fall: float) -> tuple[DataFrame, DataFrame]:
+    """Split a walk into its final `ALERT` rows and the new `ANCHOR` rows.
+
+    A quiet symbol's alert doesn't wait for its next bar: it is final once any symbol has a later minute.
+    """
+    fires = F.col("open") & (F.col("ts") < walked.agg(F.max("ts")).scalar()) & _has_moved(rise, fall)
+    fired = F.col("fired")
+    counted = walked.withColumn("fired", fires).withColumn("alert_no", F.col("alert_no") + fired.cast("int"))
+    new_anchor = F.when(fired, F.col("close_px")).otherwise(F.col("anchor_px"))
+    return (
+        counted.where(~F.col("open") | fired).select(*ALERT),
+        counted.where("open").withColumn("anchor_px", new_anchor).select(*ANCHOR),
+    )
+
+
 def provisional_alerts(anchors: DataFrame, rise: float, fall: float) -> DataFrame:
     """The alerts that the open bars raise unless a better row for their minute still arrives."""
-    close, anchor = F.col("close_px"), F.col("anchor_px")
-    moved = anchors.where((close >= anchor * rise) | (close <= anchor * fall))
+    moved = anchors.where(_has_moved(rise, fall))
     return _with_direction(moved.withColumn("alert_no", F.col("alert_no") + 1)).select(*ALERT)
 
 
+def _has_moved(rise: float, fall: float) -> Column:
+    close, anchor = F.col("close_px"), F.col("anchor_px")
+    return anchor.isNotNull() & ((close >= anchor * rise) | (close <= anchor * fall))
+
+
 def _with_direction(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("direction", F.when(F.col("close_px") > F.col("anchor_px"), "up").otherwise("down"))
 

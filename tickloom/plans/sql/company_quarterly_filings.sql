@@ -4,7 +4,8 @@ WITH filed AS (
     FROM cases
     WHERE company IS NOT NULL AND received_date IS NOT NULL
 ), quarters AS (
-    SELECT company, unnest(generate_series(min(quarter_start), max(quarter_start), INTERVAL 3 MONTH))::DATE AS quarter_start
+    SELECT company,
+           unnest(generate_series(min(quarter_start), max(quarter_start), INTERVAL 3 MONTH))::DATE AS quarter_start
     FROM filed
     GROUP BY company
 )

@@ -8,11 +8,13 @@ WITH quotes AS (
 ), fresh AS (
     SELECT minutes.instrument, minutes.ts, venue, last(price ORDER BY quotes.ts) AS price
     FROM (SELECT DISTINCT instrument, ts FROM quotes) minutes
-    JOIN quotes ON quotes.instrument = minutes.instrument AND quotes.ts BETWEEN minutes.ts - INTERVAL 4 MINUTE AND minutes.ts
+    JOIN quotes ON quotes.instrument = minutes.instrument
+               AND quotes.ts BETWEEN minutes.ts - INTERVAL 4 MINUTE AND minutes.ts
     GROUP BY ALL
 )
 SELECT instrument, ts, count(*)::INT AS venues, first(venue ORDER BY price, venue) AS low_venue, min(price) AS low_px,
-       first(venue ORDER BY price DESC, venue) AS high_venue, max(price) AS high_px, max(price) / min(price) AS price_ratio
+       first(venue ORDER BY price DESC, venue) AS high_venue, max(price) AS high_px,
+       max(price) / min(price) AS price_ratio
 FROM fresh
 GROUP BY instrument, ts
 HAVING venues >= 2

@@ -1,7 +1,8 @@
 -- uses: real_trades
 WITH moves AS (
-    SELECT *, nullif(sign(last_px - lag(last_px) OVER (PARTITION BY symbol ORDER BY trade_time, msg_offset, last_px)), 0) AS step
+    SELECT *, nullif(sign(last_px - lag(last_px) OVER trades), 0) AS step
     FROM real_trades
+    WINDOW trades AS (PARTITION BY symbol ORDER BY trade_time, msg_offset, last_px)
 ), sides AS (
     SELECT *, last_value(step IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_time, msg_offset, last_px) AS side
     FROM moves

@@ -1,5 +1,7 @@
 -- uses: distinct_served
-WITH hours AS (SELECT symbol, date_trunc('hour', ts) AS hour_start, sum(volume) AS volume FROM distinct_served GROUP BY ALL)
+WITH hours AS (
+    SELECT symbol, date_trunc('hour', ts) AS hour_start, sum(volume) AS volume FROM distinct_served GROUP BY ALL
+)
 SELECT hours.*, count(earlier.volume)::INT AS baseline_days, avg(earlier.volume) AS baseline_volume,
        hours.volume / nullif(baseline_volume, 0) AS volume_ratio
 FROM hours

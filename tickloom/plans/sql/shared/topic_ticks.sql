@@ -1,4 +1,4 @@
--- uses: judged_ticks
+-- uses: checked_ticks
 SELECT message ->> '$.symbol' AS symbol,
        try_cast(message ->> '$.last_px' AS DOUBLE) AS last_px,
        try_cast(message ->> '$.timestamp' AS BIGINT) AS trade_ms,
@@ -7,5 +7,5 @@ SELECT message ->> '$.symbol' AS symbol,
        coalesce(message ->> '$.condition', '') AS conditions,
        coalesce(message ->> '$.message_type', '') AS message_type,
        broker_time, msg_offset
-FROM judged_ticks
+FROM checked_ticks
 WHERE reason IS NULL

@@ -1,5 +1,5 @@
--- uses: judged_ticks
+-- uses: checked_ticks
 SELECT msg_partition, msg_offset, broker_time, count(*) AS deliveries, reason
-FROM judged_ticks
+FROM checked_ticks
 WHERE reason IS NOT NULL
 GROUP BY ALL

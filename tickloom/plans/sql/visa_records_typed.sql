@@ -29,6 +29,7 @@ FROM (
            list_transform(record ->> ['$.receivedDate', '$.beginDate', '$.endDate'], lambda text:
                CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') THEN try_cast(text AS DATE) END) AS dates,
            list_transform(json_extract(record, ['$.wageRangeFrom', '$.wageRangeTo']), lambda wage:
-               CASE WHEN regexp_full_match(wage, '[-+.0-9eE]+|"[-+.0-9]+"') THEN try_cast(wage ->> '$' AS DOUBLE) END) AS wages
+               CASE WHEN regexp_full_match(wage, '[-+.0-9eE]+|"[-+.0-9]+"')
+                    THEN try_cast(wage ->> '$' AS DOUBLE) END) AS wages
     FROM visa_objects
 )

@@ -7,5 +7,8 @@ SELECT field_name,
                       'worksiteAddress', 'worksiteCity', 'worksiteCounty', 'worksiteState', 'worksitePostalCode',
                       'wageRangeFrom', 'wageRangeTo', 'wageUnitOfPay', 'wageLevel', 'h1bDependent') AS declared,
        count(*) AS records, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
-FROM (SELECT fetched_at, unnest(json_keys(record)) AS field_name, unnest(json_type(record, '$.*')) AS kind FROM polled_records)
+FROM (
+    SELECT fetched_at, unnest(json_keys(record)) AS field_name, unnest(json_type(record, '$.*')) AS kind
+    FROM polled_records
+)
 GROUP BY ALL

@@ -34,3 +34,7 @@ class JdbcServedBars(JdbcTable):
     def read_since(self, day: date) -> DataFrame:
         """The bars of this day and later ones. The database does the filtering."""
         return self.read().where(F.col("ts") >= midnight(day))
+
+    def append(self, rows: DataFrame) -> None:
+        """Insert each symbol's bars in one transaction, so that a failed load leaves no hole behind its mark."""
+        super().append(rows.repartition("symbol"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.alerts import ALERT, ANCHOR, advance_anchors, provisional_alerts
+from tickloom.operators.alerts import ALERT, ANCHOR, advance_anchors, provisional_alerts, settle
 from tickloom.operators.lateness import SYMBOL_MARK, arrival_times, mark_late_ticks, watermark_steps
 from tickloom.schemas import TICK
 from tickloom.sinks.layout import by_bucket, by_day
@@ -61,12 +61,17 @@ class PriceMoveAlerts:
     def start(self, bars: DataFrame, run: Run) -> StreamingQuery:
         return run.each_batch(bars.select("symbol", "ts", "volume", "close_px"), self._advance)
 
+    def final(self) -> DataFrame:
+        """The appended alerts, which never change."""
+        return self._alerts.rows()
+
     def read(self) -> DataFrame:
-        """All alerts: the appended ones, which are final, and those of each symbol's newest minute so far."""
-        return self._alerts.rows().unionByName(provisional_alerts(self._anchors.rows(), **self._limits))
+        """The final alerts, and those of the stream's newest minute as it stands."""
+        return self.final().unionByName(provisional_alerts(self._anchors.rows(), **self._limits))
 
     def _advance(self, bars: DataFrame, batch: BatchId) -> None:
         self._anchors.prepare()
         with scratch_copy(advance_anchors(bars, self._anchors.rows(), **self._limits)) as walked:
-            self._alerts.append(walked.where(~F.col("open")), batch)
-            self._anchors.upsert(walked.where("open"), ["symbol"], batch)
+            alerts, anchors = settle(walked, **self._limits)
+            self._alerts.append(alerts, batch)
+            self._anchors.upsert(anchors, ["symbol"], batch)
