@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,13 @@ def many_blocks(spark):
         yield
 
 
+@pytest.fixture
+def database_url(spark, tmp_path) -> str:
+    """A new in-memory database inside Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="session")
 def odd_rows() -> dict[str, list[tuple]]:
     return odd_tables()

@@ -1,7 +1,5 @@
 """The load rules, worked out by hand, against Parquet and against an in-process JDBC database."""
 
-import uuid
-
 import pytest
 
 from tests.support import assert_rows, at, data_files, frame
@@ -36,12 +34,6 @@ def rejects(spark, tmp_path):
     return RejectedLines(spark, str(tmp_path / "rejects"))
 
 
-@pytest.fixture
-def database_url(spark, tmp_path) -> str:
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.fixture(params=["parquet", "jdbc"])
 def served(request, spark, tmp_path):
     if request.param == "jdbc":

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, data_files, settings
+from tests.support import assert_rows, data_dir, data_files, rows_of, settings
 from tickloom.functions.times import on_day
 from tickloom.operators import alerts
 from tickloom.operators.rows import join_summary
@@ -94,6 +94,15 @@ def test_a_hot_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark,
     assert len(data_files(tmp_path / "key=2")) == 1
 
 
+@pytest.mark.parametrize("name", ["order_flow", "volume_at_price"])
+def test_blocks_come_out_the_same_when_lost_shuffle_output_is_recomputed(spark, many_blocks, data, name):
+    result = named_queries()[name](spark, data)
+    before = rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(result, before)
+
+
 def test_the_only_python_task_loads_without_this_package(tmp_path):
     task = cloudpickle.dumps(alerts._walker(1.005, 0.995))
     script = "import pickle, sys; sys.modules['tickloom'] = None; pickle.load(sys.stdin.buffer)"

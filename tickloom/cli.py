@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tickloom.jobs import loading
 from tickloom.jobs.archive import compact_archive, migrate_csv_archive
 from tickloom.jobs.bars import daily_run, write_daily_bars
 from tickloom.jobs.end_to_end import run_batch_path, run_speed_path
+from tickloom.jobs.visa_tables import CaseTable
 from tickloom.jobs.word_count import count_words_in_files
 from tickloom.operators.file_lines import parse_bar_lines
 from tickloom.operators.monitoring import record_dump
@@ -25,9 +27,9 @@ from tickloom.sinks.served import JdbcServedBars, ServedBars
 from tickloom.sinks.tick_archive import FORMATS, TickArchive
 from tickloom.sinks.wages import jdbc_wage_table, wage_table
 from tickloom.sources.lines import read_lines
-from tickloom.sources.tables import stream_table
+from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
-from tickloom.streaming import feeds, wages
+from tickloom.streaming import feeds, market, wages, watches
 from tickloom.streaming.runner import Run
 
 Arguments = argparse.Namespace
@@ -40,7 +42,20 @@ _APPENDING_LOADS = {
     "initial": loading.load_initial,
 }
 
+_VIEWS = {
+    "bars": (market.LiveBars, ["tick_topic"]),
+    "distinct-trades": (market.DistinctTrades, ["tick_topic"]),
+    "quotes": (market.QuoteBoard, ["ticks"]),
+    "vwap": (market.SlidingVwap, ["ticks"]),
+    "bursts": (market.TradingBursts, ["ticks"]),
+    "filings": (market.FilingsWithTrades, ["visa_applications", "ticks"]),
+    "late-ticks": (watches.LateTickRouter, ["ticks"]),
+    "alerts": (watches.PriceMoveAlerts, ["stock_px"]),
+}
+
 _OPTIONS = {
+    "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "a name from the list command"},
+    "view": {"choices": list(_VIEWS)},
     "--data": {"required": True, "help": "folder of the landed tables"},
     "--input": {"required": True, "help": "folder of the input files"},
     "--root": {"required": True, "help": "folder for the job's tables and state"},
@@ -146,6 +161,22 @@ def average_wages(args: Arguments) -> None:
     query.awaitTermination()
 
 
+def keep_view(args: Arguments) -> None:
+    """Keep a live view current from the landed tables as files are added to them."""
+    spark, (view_type, tables) = _session(args), _VIEWS[args.view]
+    inputs = [stream_table(spark, args.data, table) for table in tables]
+    if view_type is market.LiveBars:
+        inputs.append(RejectedRecords(spark, f"{args.root}/rejects"))
+    run = Run(f"{args.root}/checkpoint", args.every)
+    view_type(spark, f"{args.root}/view").start(*inputs, run).awaitTermination()
+
+
+def merge_cases(args: Arguments) -> None:
+    """Merge one day's visa records into the table of current cases."""
+    spark = _session(args)
+    CaseTable(spark, args.root).merge_day(read_table(spark, args.data, "visa_applications"), args.date)
+
+
 def dump_topic(args: Arguments) -> None:
     """Print a topic's records with their metadata."""
     for record in record_dump(_topic(args).read()).toLocalIterator():
@@ -170,7 +201,7 @@ def word_count(args: Arguments) -> None:
 _STREAM = "--broker --topic --checkpoint --every"
 _COMMANDS: dict[str, tuple[Callable[[Arguments], None], str]] = {
     "list": (list_queries, ""),
-    "query": (run_query, "--data --output"),
+    "query": (run_query, "name --data --output"),
     "publish-ticks": (publish_ticks, f"--data {_STREAM} --symbols"),
     "archive-ticks": (archive_ticks, f"{_STREAM} --start --archive --format --rejects"),
     "daily-run": (run_day, "--archive --format --tickers --date --results --target --table --rejects"),
@@ -180,6 +211,8 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], None], str]] = {
     "compact": (compact, "--archive --format --root"),
     "publish-visas": (publish_visas, f"--data {_STREAM} --rejects"),
     "average-wages": (average_wages, f"{_STREAM} --start --target --table --delay --rejects"),
+    "live": (keep_view, "view --data --root --every"),
+    "merge-cases": (merge_cases, "--data --date --root"),
     "dump-topic": (dump_topic, "--broker --topic"),
     "batch-path": (batch_path, "--data --root"),
     "speed-path": (speed_path, "--data --root"),
@@ -195,7 +228,6 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(handler=handler, date=datetime.now(UTC).date())
-    commands.choices["query"].add_argument("name", choices=list(named_queries()), metavar="NAME")
     return parser
 
 

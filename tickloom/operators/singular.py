@@ -2,7 +2,7 @@
 
 It is the leading eigenvector of `G = A A'`, found by a restarted block Krylov method. `G` is never
 formed: multiplying by it takes two joins. The search vectors stay in a DataFrame with one row per
-matrix row, and only their inner products, a matrix of at most 48 by 48, are collected.
+matrix row, and only their inner products, at most 48 by 48 numbers, are collected.
 """
 
 import json
@@ -41,7 +41,8 @@ def leading_singular_vector(entries: DataFrame, tolerance: float = 2e-4, max_ste
         return rows.select("row", "entries", nothing.alias("loading"), nothing.alias("variance_share"))
 
     scaled = entries.withColumn("value", F.col("value") / total**0.5)
-    guesses = F.array(*(F.sqrt("squares") * F.xxhash64("row", F.lit(i)) / 2.0**63 for i in range(_NEW_PER_STEP)))
+    # Repeatable random guesses that lean towards the rows with the largest values.
+    guesses = F.array(*(F.col("squares") * F.xxhash64("row", F.lit(i)) / 2.0**63 for i in range(_NEW_PER_STEP)))
     none = F.array().cast("array<double>")
     search = rows.select("row", "entries", none.alias("basis"), none.alias("image"), guesses.alias("fresh"))
     for _ in range(max_steps):

@@ -39,7 +39,10 @@ def by_day(name: str, instant: str) -> Partition:
 
 
 def by_period(instant: Column | str, seconds: int) -> Partition:
-    """One folder per period, named for its start as `yyyyMMddHHmm`. Shorter periods make live merges cheaper."""
+    """One folder per period, named for its start as `yyyyMMddHHmm`.
+
+    Shorter periods make live merges cheaper. A table must keep the period it was created with.
+    """
     return Partition("period", "string", F.translate(minute_text(period_start(instant, seconds)), "- :", ""))
 
 
