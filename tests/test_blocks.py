@@ -1,6 +1,7 @@
 """The operators that split hot groups give what a single window or loop gives, and really split them."""
 
 import random
+from datetime import timedelta
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -8,13 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, at, frame
 from tickloom.operators.asof import join_as_of
 from tickloom.operators.cases import status_history
 from tickloom.operators.components import connected_components
+from tickloom.operators.monitoring import offset_gaps
 from tickloom.operators.ordered import BLOCK, balanced_blocks, running_sums, trailing
 from tickloom.operators.quantiles import interpolated, nearest_rank, ranked_values
 from tickloom.plans.statements import load_statements
+from tickloom.schemas import TOPIC_RECORD
 from tickloom.sources.tables import read_table
 
 SERIES = {"key": "string", "time": "bigint", "value": "bigint"}
@@ -84,6 +87,14 @@ def test_balanced_blocks_spread_even_identical_rows(spark):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 4
 
 
+def test_offset_gaps_at_the_bounds_of_bit_masks(spark):
+    offsets = [-65, -1, 0, 2, 62, *range(64, 192), 193, 255, 256, 2**62]
+    times = {offset: at("10:00") + timedelta(seconds=place) for place, offset in enumerate(offsets)}
+    records = frame(spark, TOPIC_RECORD, [(0, offset, times[offset], None) for offset in offsets * 2])
+    expected = [(0, a + 1, b - 1, b - a - 1, times[a], times[b]) for a, b in pairwise(offsets) if b > a + 1]
+    assert_rows(offset_gaps(records), expected)
+
+
 def test_crowded_cases_get_the_same_history(spark, odd_dir):
     history = status_history(read_table(spark, odd_dir, "visa_applications"), crowded_from=3)
     assert_matches_sql(history, load_statements()["visa_status_history"], odd_dir)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import sum_where
@@ -13,8 +13,9 @@ from tickloom.operators.ordered import with_previous
 from tickloom.operators.quantiles import nearest_rank, ranked_values
 from tickloom.operators.trade_feed import describe_frames
 from tickloom.schemas import VISA_RECORD
+from tickloom.workspace import materialize
 
-# Distinct offsets are looked at in blocks of 2 ** 18 consecutive numbers.
+# Runs of offsets are looked at in blocks of 2 ** 18 consecutive numbers.
 _OFFSET_BLOCK_BITS = 18
 
 
@@ -68,23 +69,37 @@ def record_dump(records: DataFrame) -> DataFrame:
 
 def offset_gaps(records: DataFrame, keys: Sequence[str] = ("msg_partition",)) -> DataFrame:
     """The ranges of offsets missing between the records of each partition, with the times around them."""
-    positions = records.groupBy(*keys, "msg_offset").agg(F.min("broker_time").alias("broker_time"))
-    block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
-    before, after = F.col("previous_msg_offset"), F.col("msg_offset")
+    block = F.shiftright("first", _OFFSET_BLOCK_BITS)
+    before, after = F.col("previous_last"), F.col("first")
+    runs = with_previous(_offset_runs(records, keys), keys, block, ["first"], "last")
+    gaps = materialize(runs.where(before + 1 < after).drop("last"))
     return (
-        with_previous(positions, keys, block, ["msg_offset"], "msg_offset", "broker_time")
-        .where(before + 1 < after)
-        .select(
-            *keys,
-            (before + 1).alias("first_missing"),
-            (after - 1).alias("last_missing"),
-            (after - before - 1).alias("missing"),
-            F.col("previous_broker_time").alias("time_before"),
-            F.col("broker_time").alias("time_after"),
+        records.join(gaps.withColumn("msg_offset", F.explode(F.array(before, after))), [*keys, "msg_offset"])
+        .groupBy(*keys, (before + 1).alias("first_missing"), (after - 1).alias("last_missing"))
+        .agg(
+            F.max(after - before - 1).alias("missing"),
+            F.min_by("broker_time", "msg_offset").alias("time_before"),
+            F.max_by("broker_time", "msg_offset").alias("time_after"),
         )
     )
 
 
+def _offset_runs(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Runs of consecutive offsets from `first` to `last`. Each 64 offsets are shuffled as the bits of one number."""
+    place, bits = F.pmod("msg_offset", F.lit(64)), F.col("bits")
+    masks = records.groupBy(*keys, (F.col("msg_offset") - place).alias("base")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))).alias("bits")
+    )
+
+    def without_neighbour(neighbours: Column) -> Column:
+        lonely = bits.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(lonely, bit) == 1)
+        return F.transform(places, lambda bit: F.col("base") + bit)
+
+    runs = F.arrays_zip(without_neighbour(F.shiftleft(bits, 1)), without_neighbour(F.shiftrightunsigned(bits, 1)))
+    return masks.select(*keys, F.inline(runs).alias("first", "last"))
+
+
 def throughput(records: DataFrame, keys: Sequence[str] = ("msg_partition",)) -> DataFrame:
     """Per partition and hour, the distinct records, their bytes, and the deliveries that only repeated one."""
     return (

@@ -2,7 +2,8 @@
 
 It is the leading eigenvector of `G = A A'`, found by a restarted block Krylov method. `G` is never
 formed: multiplying by it takes two joins. The search vectors stay in a DataFrame with one row per
-matrix row, and only their inner products, at most 48 by 48 numbers, are collected.
+matrix row, and only their inner products, at most 48 by 48 numbers, are collected. MLlib's SVD would
+hold either `G` or the vectors on one machine.
 """
 
 import json

@@ -20,6 +20,7 @@ def delimited_text(separator: str, header: bool) -> FileFormat:
         "sep": separator,
         "header": str(header).lower(),
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -29,9 +29,7 @@ class RejectedLines(FolderTable):
     """Rejected lines of text files, by reason."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(
-            spark, path, {**FILE_LINE, "reason": "string"}, [by_column("reason", "string")]
-        )
+        super().__init__(spark, path, {**FILE_LINE, "reason": "string"}, [by_column("reason", "string")])
 
     def keep(self, checked: DataFrame) -> None:
         """Store the rejected ones of the checked lines, unless they are stored already."""
