@@ -25,3 +25,8 @@ def sum_where(condition: Column, value: Column | str) -> Column:
 def weighted_mean(value: str, weight: str) -> Column:
     """The weighted mean; null if the weights add up to nothing."""
     return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
+
+
+def bit_mask(place: Column) -> Column:
+    """The set of the group's places, each from 0 to 63, as the bits of one number."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")))

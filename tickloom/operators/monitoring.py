@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import sum_where
+from tickloom.functions.aggregates import bit_mask, sum_where
 from tickloom.functions.payloads import payload_text
 from tickloom.functions.symbols import symbol_key, venue
 from tickloom.functions.times import HOUR, MINUTE, day_key, period_start, seconds_between, utc_date
@@ -87,9 +87,7 @@ def offset_gaps(records: DataFrame, keys: Sequence[str] = ("msg_partition",)) ->
 def _offset_runs(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Runs of consecutive offsets from `first` to `last`. Each 64 offsets are shuffled as the bits of one number."""
     place, bits = F.pmod("msg_offset", F.lit(64)), F.col("bits")
-    masks = records.groupBy(*keys, (F.col("msg_offset") - place).alias("base")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))).alias("bits")
-    )
+    masks = records.groupBy(*keys, (F.col("msg_offset") - place).alias("base")).agg(bit_mask(place).alias("bits"))
 
     def without_neighbour(neighbours: Column) -> Column:
         lonely = bits.bitwiseAND(F.bitwise_not(neighbours))

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.aggregates import bit_mask
 from tickloom.functions.symbols import symbol_key
-from tickloom.functions.times import MINUTE, midnight, on_day, period_start, seconds_between, utc_date
+from tickloom.functions.times import HOUR, MINUTE, midnight, on_day, period_start, seconds_between, utc_date
 from tickloom.operators.bars import BAR_PRECEDENCE, distinct_bars
 from tickloom.operators.rows import greatest_per_key, join_summary
 from tickloom.operators.ticks import complete_ticks, of_tickers
@@ -61,20 +62,26 @@ def continue_with_live(stored: DataFrame, live: DataFrame) -> DataFrame:
 
 def table_status(stored: DataFrame, since: date) -> DataFrame:
     """Size, duplicates and freshness per symbol, and for the whole table in a row with a null symbol."""
-    minutes = stored.groupBy("symbol", "ts").agg(F.count("*").alias("copies"))
-    zero = F.lit(0)
+    # An hour's distinct minutes fit one number, so only one row per symbol and hour is shuffled.
+    hour = period_start("ts", HOUR)
+    counts = {
+        "row_count": F.count("*"),
+        "rows_since": F.count_if(F.col("ts") >= midnight(since)),
+        "surplus_rows": F.count("*") - F.bit_count(bit_mask(seconds_between(hour, "ts") / MINUTE)),
+    }
+    hours = stored.groupBy("symbol", hour).agg(
+        *(count.alias(name) for name, count in counts.items()), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
     measures = [
-        F.coalesce(F.sum("copies"), zero).alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("ts") >= midnight(since), F.col("copies"))), zero).alias("rows_since"),
-        F.coalesce(F.sum(F.col("copies") - 1), zero).alias("surplus_rows"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+        F.min("first").alias("first_ts"),
+        F.max("last").alias("last_ts"),
     ]
     newest = stored.agg(F.max("ts")).scalar()
     return (
-        minutes.groupBy("symbol")
+        hours.groupBy("symbol")
         .agg(*measures)
-        .unionByName(minutes.agg(*measures), allowMissingColumns=True)
+        .unionByName(hours.agg(*measures), allowMissingColumns=True)
         .withColumn("minutes_behind", F.floor(seconds_between("last_ts", newest) / MINUTE))
     )
 

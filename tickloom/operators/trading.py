@@ -172,23 +172,21 @@ def turnover_rollup(ticks: DataFrame) -> DataFrame:
 
 def cross_venue_prices(ticks: DataFrame, fresh_minutes: int = 5) -> DataFrame:
     """The lowest and highest fresh price of an instrument over its venues, in each minute in which it trades."""
+    ages = F.sequence(F.lit(0), F.lit(fresh_minutes - 1))
+    fresh_hours = F.array_distinct(F.transform(ages, lambda age: period_start(add_seconds("ts", age * MINUTE), HOUR)))
+    # A price is shuffled once per hour in which it is fresh, and only then copied to each of its minutes.
     quotes = (
         closing_prices(ticks.where(F.col("symbol").contains(":")), MINUTE)
-        .withColumn("age", F.explode(F.lit(list(range(fresh_minutes)))))
-        .select(
-            instrument("symbol").alias("instrument"),
-            add_seconds("ts", F.col("age") * MINUTE).alias("ts"),
-            venue("symbol").alias("venue"),
-            "age",
-            "last_px",
-        )
-        # An instrument's minute has only a few rows per venue, so one shuffle serves both aggregations.
-        .repartition("instrument", "ts")
-        .groupBy("instrument", "ts", "venue")
+        .withColumns({"instrument": instrument("symbol"), "venue": venue("symbol"), "hour": F.explode(fresh_hours)})
+        .repartition("instrument", "hour")
+        .withColumn("age", F.explode(ages))
+        .withColumn("ts", add_seconds("ts", F.col("age") * MINUTE))
+        .where(period_start("ts", HOUR) == F.col("hour"))
+        .groupBy("instrument", "hour", "ts", "venue")
         .agg(F.min_by("last_px", "age").alias("price"), F.min("age").alias("age"))
     )
     return (
-        quotes.groupBy("instrument", "ts")
+        quotes.groupBy("instrument", "hour", "ts")
         .agg(
             F.count("*").cast("int").alias("venues"),
             F.min(F.struct("price", "venue"))["venue"].alias("low_venue"),
@@ -199,7 +197,7 @@ def cross_venue_prices(ticks: DataFrame, fresh_minutes: int = 5) -> DataFrame:
             F.min("age").alias("age"),
         )
         .where((F.col("age") == 0) & (F.col("venues") >= 2))
-        .drop("age")
+        .drop("hour", "age")
     )
 
 
