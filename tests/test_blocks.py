@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, at, frame
 from tickloom.operators.asof import join_as_of
+from tickloom.operators.bars import volume_bars
 from tickloom.operators.cases import status_history
 from tickloom.operators.components import connected_components
 from tickloom.operators.monitoring import offset_gaps
 from tickloom.operators.ordered import BLOCK, balanced_blocks, running_sums, trailing
 from tickloom.operators.quantiles import interpolated, nearest_rank, ranked_values
 from tickloom.plans.statements import load_statements
-from tickloom.schemas import TOPIC_RECORD
+from tickloom.schemas import TICK, TOPIC_RECORD
 from tickloom.sources.tables import read_table
 
 SERIES = {"key": "string", "time": "bigint", "value": "bigint"}
@@ -95,6 +96,13 @@ def test_offset_gaps_at_the_bounds_of_bit_masks(spark):
     assert_rows(offset_gaps(records), expected)
 
 
+@pytest.mark.parametrize("lot", [0.1, 1e13])
+def test_volume_bars_have_exact_bounds_for_tiny_and_huge_volumes(spark, lot):
+    ticks = [("A", 1.0 + n, at("10:00"), lot, None, None, at("10:00"), n) for n in range(100)]
+    bars = volume_bars(frame(spark, TICK, ticks)).select("bar_no", "open_px", "close_px")
+    assert_rows(bars, [(n, 1.0 + 2 * n, 2.0 + 2 * n) for n in range(50)])
+
+
 def test_crowded_cases_get_the_same_history(spark, odd_dir):
     history = status_history(read_table(spark, odd_dir, "visa_applications"), crowded_from=3)
     assert_matches_sql(history, load_statements()["visa_status_history"], odd_dir)
