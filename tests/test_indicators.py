@@ -84,5 +84,11 @@ def test_market_factor_of_one_moving_symbol(spark):
     assert_rows(indicators.market_factor(bars), [("A", 1, 1.0, 1.0), ("B", 1, 0.0, 1.0)])
 
 
+def test_market_factor_with_two_equally_strong_movements(spark):
+    bars = bars_from({"A": [1.0, 2.0, 2.0, 2.0], "B": [1.0, 1.0, 2.0, 2.0], "C": [1.0, 1.0, 1.0, 1.1]})
+    a, b, c = (row[2] for row in sorted(rows_of(indicators.market_factor(frame(spark, BAR, bars)))))
+    assert (a * a + b * b, c) == pytest.approx((1, 0), abs=1e-6) and a + b >= 0
+
+
 def test_market_factor_is_null_without_movement(spark):
     assert_rows(indicators.market_factor(frame(spark, BAR, bars_from({"A": [3.0] * 3}))), [("A", 2, None, None)])

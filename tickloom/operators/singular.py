@@ -27,7 +27,7 @@ class _Estimates(NamedTuple):
     residual: float
 
 
-def leading_singular_vector(entries: DataFrame, tolerance: float = 2e-4, max_steps: int = 200) -> DataFrame:
+def leading_singular_vector(entries: DataFrame, tolerance: float = 2e-5, max_steps: int = 200) -> DataFrame:
     """For a matrix given as `row`, `column` and `value`, each row's `entries`, `loading` and `variance_share`.
 
     The loadings have length 1, a sum that isn't negative, and an error of about `tolerance` at most.
