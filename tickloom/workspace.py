@@ -12,6 +12,9 @@ from tickloom.session import SMALL_TASKS, unless_set
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a stored result again. Spark would keep their files until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -60,6 +63,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with unless_set(rows.sparkSession, SMALL_TASKS):
+    with unless_set(rows.sparkSession, {**SMALL_TASKS, **_FREE_SHUFFLES}):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
