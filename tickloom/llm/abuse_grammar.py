@@ -91,6 +91,8 @@ def _target(state: tuple[int, int], symbol: int) -> tuple[tuple[int, int], int,
         return (symbol, _OBJECT_SCOPE), symbol, 1
     if symbol == Symbol.NAME_CALLING and cue == Symbol.TARGET:
         return state, Symbol.INSULT, _AIMED
+    if symbol == Symbol.CONTRAST and cue == Symbol.TARGET:
+        return (cue, _TARGET_SCOPE), symbol, 1
     return (cue, scope - 1) if scope > 1 and symbol != Symbol.CLAUSE_END else (Symbol.OTHER, 0), symbol, 1
 
 

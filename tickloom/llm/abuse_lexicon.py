@@ -6,7 +6,7 @@ which stands for every word that starts with it.
 
 import math
 import string
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.abuse_grammar import ABUSE
 from tickloom.llm.labels import sample_labels
 from tickloom.llm.shingles import minhash_bands
-from tickloom.llm.words import WHITE_SPACE, Words, readable, slices, split_words
+from tickloom.llm.words import WHITE_SPACE, Words, map_texts, split_words
 from tickloom.workspace import materialize
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
@@ -55,35 +55,29 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 50_000,
-    min_precision: float = 0.9,
+    min_odds_ratio: float = 20,
     known: Mapping[str, float] = ABUSE,
 ) -> dict[str, float]:
     """Extend the `known` terms by those that mark the documents with label 1 in `labels` (`doc_id`, `label`).
 
     Terms are counted over the whole texts of a repeatable sample of at most `max_training_rows` labelled
-    documents, in which near copies count once. A term is taken if `min_precision` of its documents are
-    toxic, and chance would do that for none of the terms tried. Its strength is that share, smoothed.
-    Null and contradictory labels are ignored. Unless both labels occur, nothing is learnt.
+    documents, in which near copies count once. A term is taken if it multiplies the odds of label 1 by
+    `min_odds_ratio`, and chance would do that for none of the terms tried. Its strength is the share of its
+    uses with that label. Null and contradictory labels are ignored. Unless both labels occur, nothing is learnt.
     """
-    texts = docs.select("doc_id", readable("text").alias("text"))
+    texts = docs.select("doc_id", "text")
     sample = _without_copies(texts.join(F.broadcast(sample_labels(docs, labels, max_training_rows)), "doc_id"))
     base_rate = sample.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
         return dict(known)
-    counts = materialize(
-        texts.join(F.broadcast(sample), "doc_id")
-        .select("text", "label")
-        .mapInArrow(_count_terms, "term string, n_docs bigint, n_toxic bigint")
-        .groupBy("term")
-        .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
-        .where(F.col("n_toxic") > 1)
-    )
-    toxic, clean = F.col("n_toxic"), F.col("n_docs") - F.col("n_toxic")
-    precision = toxic / F.col("n_docs")
+    counts = materialize(_count_terms(texts.join(F.broadcast(sample), "doc_id")))
+    toxic, clean = F.col("toxic_uses"), F.col("clean_uses")
+    share = toxic / (toxic + clean)
     # The log of the likelihood ratio against the base rate. Chance exceeds a value x less often than e^-x.
-    surprise = toxic * F.log(precision / base_rate) + F.zeroifnull(clean * F.log((1 - precision) / (1 - base_rate)))
-    telling = counts.where((precision >= max(min_precision, base_rate)) & (surprise > math.log(counts.count() + 1)))
-    learnt = dict(telling.select("term", toxic / (F.col("n_docs") + 0.5)).collect())
+    surprise = toxic * F.log(share / base_rate) + F.zeroifnull(clean * F.log((1 - share) / (1 - base_rate)))
+    raises_odds = toxic * (1 - base_rate) >= min_odds_ratio * clean * base_rate
+    telling = counts.where(raises_odds & (surprise > math.log(counts.count() + 1)))
+    learnt = dict(telling.select("term", toxic / (toxic + clean + 0.5)).collect())
     return {term: max(known.get(term, 0), learnt.get(term, 0)) for term in sorted({*known, *learnt})}
 
 
@@ -104,29 +98,33 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of labelled texts, in how many of them each word and each stem occurs."""
-    for batch in batches:
-        for part in slices(batch["text"]):
-            words, labels = split_terms(batch["text"][part]), batch["label"][part].to_numpy()
-            codes, text_of = _distinct_pairs(words.codes, words.text_of)
-            for terms in _terms_of(words.vocabulary.cast(pa.string())):
-                encoded = terms.dictionary_encode(null_encoding="encode")
-                term_codes, term_texts = _distinct_pairs(encoded.indices.to_numpy().astype(np.int64)[codes], text_of)
-                n_docs, n_toxic = np.bincount(term_codes), np.bincount(term_codes, labels[term_texts]).astype(np.int64)
-                yield pa.record_batch({"term": encoded.dictionary, "n_docs": n_docs, "n_toxic": n_toxic}).drop_null()
-
-
-def _terms_of(words: pa.Array) -> Iterator[pa.Array]:
-    """The words themselves, and then their stems of each length, which are null for shorter words."""
-    yield words
-    lengths = pc.utf8_length(words)
-    for length in _STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first << 32 | second)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _count_terms(labelled: DataFrame) -> DataFrame:
+    """The `toxic_uses` and `clean_uses` of each `term` that several toxic documents have.
+
+    A document uses a term once for each different word that the term stands for.
+    """
+
+    def add_up(uses: DataFrame, key: str) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("toxic_uses", "clean_uses"))
+        return uses.groupBy(key).agg(*counts, F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+
+    label, word = F.col("label"), F.col("word")
+    toxic_id = F.when(label == 1, F.col("doc_id"))
+    uses = labelled.select(
+        label.alias("toxic_uses"),
+        (1 - label).alias("clean_uses"),
+        toxic_id.alias("first_id"),
+        toxic_id.alias("last_id"),
+        F.explode(map_texts("text", _distinct_words, "array<string>")).alias("word"),
+    )
+    stems = (F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*"))) for length in _STEM_LENGTHS)
+    terms = add_up(uses, "word").withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
+    return add_up(terms, "term").where(F.col("first_id") < F.col("last_id"))
+
+
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    words = split_terms(texts)
+    uses = np.sort(words.text_of << 32 | words.codes)
+    uses = uses[np.diff(uses, prepend=-1) != 0]
+    bounds = np.searchsorted(uses >> 32, np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, words.vocabulary.cast(pa.string()).take(uses & 0xFFFFFFFF))

@@ -19,7 +19,7 @@ THRESHOLD = 0.7
 _CLAUSE_ENDS = b".!?;\n"
 _CUE_SYMBOLS = {word: int(symbol) for symbol, words in CUES.items() for word in words.split()}
 # In a text of this many words, the clauses other than the worst count half.
-_DILUTION_WORDS = 300
+_DILUTION_WORDS = 100
 
 
 class _Clauses(NamedTuple):

@@ -47,21 +47,10 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], kind:
 
     @F.arrow_udf(kind)
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        return pa.concat_arrays([compute(texts[part]) for part in _slices(texts)])
 
-    return over_texts(readable(text))
-
-
-def readable(text: Column | str) -> Column:
-    """The text as Arrow's string functions need it: not null, and with broken UTF-8 replaced."""
-    return F.make_valid_utf8(or_empty(text))
-
-
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts. A run exceeds the slice size by less than its last text."""
-    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1
-    return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
+    # Arrow's string functions refuse broken UTF-8, which Spark allows.
+    return over_texts(F.make_valid_utf8(or_empty(text)))
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -98,3 +87,10 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     bounds = np.searchsorted(starts, byte_bounds)
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
     return Words(data, byte_bounds, bounds, text_of, starts, lengths, *encode_pieces(data[inside], bounds_of(lengths)))
+
+
+def _slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts. A run exceeds the slice size by less than its last text."""
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = (np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1).tolist()
+    return map(slice, [0, *cuts], [*cuts, len(texts)])
