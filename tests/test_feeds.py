@@ -82,6 +82,10 @@ def test_reasons_for_rejecting_a_tick(spark):
         VALID.replace("}", ",}"): "unparsable",
         VALID + "}": "unparsable",
         VALID[:-1]: "unparsable",
+        VALID + ',"x":1': "unparsable",
+        VALID + ',"complete":true} junk': "unparsable",
+        VALID + "] junk": "unparsable",
+        '1,"value":' + VALID: "unparsable",
         "{}": "symbol",
         VALID.replace('"X:A"', "7"): "symbol",
         VALID.replace("1.5", '"1.5"'): "last_px",
@@ -105,6 +109,31 @@ def test_visa_messages_keep_unknown_keys_and_prefer_their_own_company(spark):
     ]
 
 
+def test_visa_records_are_published_with_their_exact_values(spark):
+    messages = {
+        '{"jobTitle":"T","extra":{"a":1,"a":2}}': '{"jobTitle":"T","extra":{"a":1,"a":2},"company":"A"}',
+        '{"n":0.12345678901234567890123,"e":-1e400}': '{"n":0.12345678901234567890123,"e":-1e400,"company":"A"}',
+        r'{"company":null,"s":["#1","~\"2.5\\",""]}': r'{"company":"A","s":["#1","~\"2.5\\",""]}',
+        '{"in":{"company":null}}': '{"in":{"company":null},"company":"A"}',
+        r'"{\"jobTitle\":\"T\"}"': '{"company":"A"}',
+    }
+    payloads = [f'{{"symbol":"A","data":[{records}]}}' for records in (",".join(messages), *messages)]
+    parsed = visa_feed.parse_responses(frame(spark, VISA_RESPONSE, [(1, at("10:00"), it) for it in payloads]))
+    assert_rows(visa_feed.visa_messages(parsed).select("value"), [(message,) for message in messages.values()] * 2)
+    kinds = {"jobTitle": "string", "extra": "object", "n": "number", "e": "number", "company": "null", "s": "list"}
+    drift = visa_feed.schema_drift(parsed).select("field_name", "value_kind", "records")
+    assert_rows(drift, [(key, kind, 2) for key, kind in {**kinds, "in": "object"}.items()])
+
+
+def test_a_string_that_spells_a_trade_is_no_trade_and_a_bad_value_spoils_no_other(spark):
+    trade = '{"s":"A","p":0.12345678901234567890123,"t":5,"v":2,"c":{"a":1,"a":2}}'
+    texts = [f'{{"data":[{trade}]}}', f'{{"data":[{trade},{json.dumps(trade)}]}}', f'{{"data":[{trade}]}},"type":"x"']
+    trades = trade_feed.flatten_frames(frame(spark, TRADE_FRAME, [(n, at("10:00"), it) for n, it in enumerate(texts)]))
+    whole = ("A", 0.12345678901234568, 5)
+    expected = [(0, 0, *whole), (1, 0, *whole), (1, 1, None, None, None)]
+    assert_rows(trades.select("frame_id", "item_no", "symbol", "last_px", "timestamp"), expected)
+
+
 def test_a_bad_visa_value_spoils_only_its_own_column(spark):
     record = {"wageRangeFrom": [1], "receivedDate": 5, "jobTitle": {"z": 1, "a": [True]}}
     record |= {"year": 2020, "wageRangeTo": "7.5"}

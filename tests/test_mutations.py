@@ -4,24 +4,42 @@ import json
 import math
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows, at, frame
-from tickloom.operators.trade_feed import describe_frames, flatten_frames
-from tickloom.schemas import BAR, TICK, TRADE_FRAME
+from tickloom.functions.payloads import parse_json, string_list
+from tickloom.operators.trade_feed import decode_ticks, describe_frames, flatten_frames
+from tickloom.operators.visa_feed import decode_visa_records, parse_responses, visa_messages
+from tickloom.schemas import BAR, TICK, TOPIC_RECORD, TRADE_FRAME, VISA_RESPONSE
 from tickloom.sinks.bar_files import BarFiles
 from tickloom.sinks.tick_archive import TickArchive
 
 FRAME = '{"data":[{"c":["1"],"p":10.5,"s":"A","t":17,"v":2},{"c":null,"p":1e-3,"s":"B","t":18,"v":0}],"type":"trade"}'
 SCRAPS = [*'{}[]:,"\'\\ 0.-e', "null", "true", "None", "[]", "{}", '"x"', '"x":', "1,", "[1],", '"",', "},{", ""]
+TAILS = [',"x":1', ',"complete":true}', ',"complete":true} junk', '],"x":[1', "] junk", ",{}", ',"value":{}']
 
 
-def mutated(pick: random.Random) -> str:
-    text = FRAME
+def mutated(text: str, pick: random.Random) -> str:
+    """The text with a few scraps put in, characters lost, closing brackets moved or a tail added."""
     for _ in range(pick.randint(1, 3)):
-        place = pick.randrange(len(text) + 1)
-        text = text[:place] + pick.choice(SCRAPS) + text[place + pick.choice([0, 0, 1, 2, 4]) :]
+        place, damage = pick.randrange(len(text) + 1), pick.random()
+        if damage < 0.1:
+            text += pick.choice(TAILS)
+        elif damage < 0.2:
+            place = text.rfind(",", 0, place)
+            text = text[:place] + text[-1:] + text[place:-1]
+        else:
+            text = text[:place] + pick.choice(SCRAPS) + text[place + pick.choice([0, 0, 1, 2, 4]) :]
     return text
 
 
+def without_single_quotes(text: str, seed: int) -> list[str]:
+    """Mutations for the decoders that also take single quotes, which Python's parser doesn't."""
+    pick = random.Random(seed)
+    return [damaged for _ in range(10_000) if "'" not in (damaged := mutated(text, pick))]
+
+
 def as_object(text: str) -> dict | None:
     try:
         value = json.loads(text)
@@ -45,7 +63,7 @@ def typed_trade(element: object) -> tuple:
 
 def test_frames_are_read_as_a_strict_json_parser_reads_them(spark):
     pick = random.Random(11)
-    texts = [mutated(pick) for _ in range(30_000)]
+    texts = [mutated(FRAME, pick) for _ in range(30_000)]
     objects = {number: value for number, text in enumerate(texts) if (value := as_object(text)) is not None}
     trades = [
         (number, place, *typed_trade(element))
@@ -61,6 +79,47 @@ def test_frames_are_read_as_a_strict_json_parser_reads_them(spark):
     assert_rows(flatten_frames(frames).select(columns), trades)
 
 
+@pytest.mark.parametrize(
+    ("decode", "text"),
+    [
+        (decode_ticks, '{"symbol":"A","last_px":1.5,"timestamp":17,"volume":2,"condition":["1"],"message_type":"t"}'),
+        (decode_visa_records, '{"jobTitle":"T","year":2020,"wageRangeFrom":1.5,"extra":{"a":[1]},"company":"A"}'),
+    ],
+)
+def test_topic_records_are_unparsable_unless_they_are_one_json_object(spark, decode, text):
+    texts = without_single_quotes(text, seed=13)
+    records = frame(spark, TOPIC_RECORD, [(0, number, at("10:00"), it.encode()) for number, it in enumerate(texts)])
+    refused = decode(records).where("reason = 'unparsable'").select("msg_offset")
+    assert_rows(refused, [(number,) for number, it in enumerate(texts) if as_object(it) is None])
+
+
+def test_responses_are_published_as_a_strict_json_parser_reads_them(spark):
+    texts = without_single_quotes('{"data":[{"a":"{x","n":-1.5e3},{"b":[2,{"c":null}]}],"more":1}', seed=14)
+    objects = {number: value for number, text in enumerate(texts) if (value := as_object(text)) is not None}
+    parsed = parse_responses(frame(spark, VISA_RESPONSE, [(n, at("10:00"), text) for n, text in enumerate(texts)]))
+    assert_rows(parsed.where("reason IS DISTINCT FROM 'unparsable'").select("response_id"), [(it,) for it in objects])
+    assert {(it.origin_id, it.item_no): json.loads(it.value) for it in visa_messages(parsed).collect()} == {
+        (number, place): {**(record if isinstance(record, dict) else {}), "company": None}
+        for number, value in objects.items()
+        if isinstance(value.get("data"), list)
+        for place, record in enumerate(value["data"])
+    }
+
+
+def test_condition_lists_are_read_as_a_strict_json_parser_reads_them(spark):
+    def codes(text: str) -> list[str] | None:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        return value if isinstance(value, list) and all(isinstance(code, str) for code in value) else None
+
+    texts = without_single_quotes('["1","12","T"]', seed=15)
+    listed = string_list(parse_json(F.col("text"), "variant"))
+    found = frame(spark, {"text": "string"}, [(text,) for text in texts]).select("text", listed)
+    assert_rows(found, [(text, codes(text)) for text in texts])
+
+
 def test_any_text_survives_the_delimited_files(spark, tmp_path):
     pick = random.Random(12)
     characters = [*"\"\"',\t\r\n\\#%=/* a\0\x85", "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{GRINNING FACE}"]

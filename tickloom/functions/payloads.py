@@ -8,6 +8,11 @@ from tickloom.schemas import Schema, ddl
 
 _FAULT = "_fault"
 
+# What follows the opening quote of a JSON string.
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# Signs of a string that starts like an object, or of a number that a double may not hold.
+_EASILY_MISREAD = r'"(?:\{|\\u007)|\d(?:[\d.]{16}|[eE][+-]?\d{3})'
+
 
 def payload_text(payload: Column) -> Column:
     """Bytes as text, or null if they aren't UTF-8."""
@@ -37,7 +42,9 @@ def parse_json(text: Column, kind: str, single_quotes: bool = False) -> Column:
     # Broken syntax and a mistyped field look alike, so only a faulty text is read again without types.
     well_formed = F.exists(parse({}), faultless)
     values = F.transform(parse({"value": kind}), lambda it: F.when(faultless(it) | well_formed, it["value"]))
-    return values[0]
+    # A text could also continue or close the envelope. But then it wouldn't be one element of a list as well.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_one_value, values[0])
 
 
 def parse_object(text: Column, fields: Schema, single_quotes: bool = False) -> Column:
@@ -69,20 +76,28 @@ def amount_value(value: Column) -> Column:
     return F.when(kind == "STRING", from_text).when(kind != "BOOLEAN", finite(value.try_cast("double")))
 
 
-def value_kind(variant_schema: Column) -> Column:
-    """The JSON kind for a result of `schema_of_variant`: string, number, boolean, list, object or null."""
-    return (
-        F.when(variant_schema == "STRING", "string")
-        .when(variant_schema == "BOOLEAN", "boolean")
-        .when(variant_schema == "VOID", "null")
-        .when(variant_schema.startswith("ARRAY"), "list")
-        .when(variant_schema.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+def listed_objects(text: Column, key: str, elements: Column) -> Column:
+    """Each object in a list as JSON text with its exact values, and null for any other element.
+
+    `elements` is the list under `key` of the well-formed `text`, parsed as `array<string>`. That parse rounds
+    numbers to doubles and can't tell a string from the object that it spells, so a text where either may
+    have happened is read again with its strings and numbers marked.
+    """
+    before_number = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING})*+)'
+    marked = F.regexp_replace(_with_marked_strings(text), rf"{before_number}([\d.eE+-]++)", '$1"#$2"')
+
+    def unmarked(element: Column) -> Column:
+        return F.regexp_replace(if_object(element), rf'"#([^"]*+)"|(")~({_REST_OF_STRING})', "$1$2$3")
+
+    def if_object(element: Column) -> Column:
+        return F.when(element.startswith("{"), element)
+
+    exact = F.transform(F.from_json(marked, ddl({f"~{key}": "array<string>"}))[f"~{key}"], unmarked)
+    return F.when(elements.isNotNull() & text.rlike(_EASILY_MISREAD), exact).otherwise(F.transform(elements, if_object))
 
 
 def object_entries(text: Column) -> Column:
-    """All keys and values of a well-formed JSON text as a map to variants; empty if it is no object.
+    """All keys of a well-formed JSON object with their values as text; null for null.
 
     Of a key that comes twice the last value counts, as it does in `parse_object`.
     """
@@ -95,6 +110,26 @@ def object_entries(text: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last_ones)).otherwise(entries)
 
-    kind = "map<string, variant>"
-    parsed = F.coalesce(F.from_json(text, kind), F.from_json(F.lit("{}"), kind))
-    return F.transform(F.array(parsed), without_repeats)[0]
+    return F.transform(F.array(F.from_json(text, "map<string, string>")), without_repeats)[0]
+
+
+def value_kinds(text: Column) -> Column:
+    """All keys of a well-formed JSON object with their values' kinds: string, number, boolean, list, object or null."""
+
+    def kind(_: Column, value: Column) -> Column:
+        return (
+            F.when(value.isNull(), "null")
+            .when(value.startswith("~"), "string")
+            .when(value.startswith("["), "list")
+            .when(value.startswith("{"), "object")
+            .when(value.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+
+    kinds = F.transform_values(object_entries(_with_marked_strings(text)), kind)
+    return F.transform_keys(kinds, lambda key, _: F.substr(key, F.lit(2)))
+
+
+def _with_marked_strings(text: Column) -> Column:
+    """Well-formed JSON with a `~` at the start of each string and key."""
+    return F.regexp_replace(text, f'"({_REST_OF_STRING})', '"~$1')

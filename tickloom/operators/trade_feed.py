@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import finite
-from tickloom.functions.payloads import is_missing, parse_object, payload_text, string_list, string_value
+from tickloom.functions.payloads import (
+    is_missing,
+    listed_objects,
+    parse_object,
+    payload_text,
+    string_list,
+    string_value,
+)
 from tickloom.functions.times import SECOND, period_start
 from tickloom.operators.rows import accepted, evaluate_once
 from tickloom.schemas import ddl
@@ -50,8 +57,9 @@ def flatten_frames(frames: DataFrame, symbols: Sequence[str] = ()) -> DataFrame:
     payload = F.col("payload")
     frame = parse_object(payload, {"type": "variant", "data": f"array<struct<{ddl(_TRADE_FIELDS)}>>"})
     # One element that is no object nulls the whole typed list. Only then are the elements parsed one by one.
-    elements = parse_object(payload, {"data": "array<string>"})["data"]
-    listed = F.coalesce("frame.data", F.transform(elements, lambda element: parse_object(element, _TRADE_FIELDS)))
+    objects = listed_objects(payload, "data", parse_object(payload, {"data": "array<string>"})["data"])
+    one_by_one = F.transform(objects, lambda element: parse_object(element, _TRADE_FIELDS))
+    listed = F.coalesce("frame.data", F.when(F.col("frame").isNotNull(), one_by_one))
     codes = F.col("trade.c")
     condition = F.when(is_missing(codes), F.lit("").cast("variant")).when(string_list(codes).isNotNull(), codes)
     trades = (

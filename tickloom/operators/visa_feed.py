@@ -4,13 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import parse_date
-from tickloom.functions.payloads import amount_value, is_missing, object_entries, parse_object, payload_text, value_kind
+from tickloom.functions.payloads import (
+    amount_value,
+    listed_objects,
+    object_entries,
+    parse_object,
+    payload_text,
+    value_kinds,
+)
 from tickloom.operators.rows import evaluate_once, rejected
 from tickloom.schemas import VISA_FIELDS
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Each response's `symbol` and `records` as JSON texts, or the `reason` why it has no records."""
+    """Each response's `symbol` and `records` as JSON objects (null if one isn't), or the `reason` why it has none."""
     fields = {"symbol": "string", "data": "array<string>"}
     records = F.col("response.data")
     reason = (
@@ -19,7 +26,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.size(records) == 0, "empty")
     )
     return evaluate_once(responses, response=parse_object(F.col("payload"), fields)).select(
-        "response_id", "fetched_at", "response.symbol", records.alias("records"), reason.alias("reason")
+        "response_id",
+        "fetched_at",
+        "response.symbol",
+        listed_objects(F.col("payload"), "data", records).alias("records"),
+        reason.alias("reason"),
     )
 
 
@@ -29,15 +40,22 @@ def empty_responses(parsed: DataFrame) -> DataFrame:
 
 
 def visa_messages(parsed: DataFrame) -> DataFrame:
-    """One flat JSON message per record, with all its keys and a `company`: its own, else the response's symbol."""
-    own_company = F.col("entries")["company"]
-    company = F.when(is_missing(own_company), F.col("symbol").cast("variant")).otherwise(own_company)
-    message = F.map_concat(
-        F.create_map(F.lit("company"), company), F.map_filter("entries", lambda key, _: key != "company")
+    """One flat JSON message per record, with all its keys and a `company`: its own, else the response's symbol.
+
+    The company is put into the record's own text, so no other value is rewritten.
+    """
+    record, entries, key = F.coalesce("record", F.lit("{}")), F.col("entries"), '"company":'
+    closing = F.substr(F.to_json(F.create_map(F.lit("company"), "symbol")), F.lit(2))
+    is_only_mention = F.map_contains_key(entries, "company") & (F.regexp_count(record, F.lit(key)) == 1)
+    message = (
+        F.when(entries["company"].isNotNull(), record)
+        .when(is_only_mention, F.replace(record, F.lit(f"{key}null"), _unclosed(closing)))
+        .when(record == "{}", F.concat(F.lit("{"), closing))
+        .otherwise(F.concat(_unclosed(record), F.lit(","), closing))
     )
-    return evaluate_once(_records(parsed), entries=object_entries(F.col("record"))).select(
+    return evaluate_once(_records(parsed), entries=object_entries(F.when(record.contains(key), record))).select(
         F.col("symbol").alias("key"),
-        F.to_json(message).alias("value"),
+        message.alias("value"),
         F.col("fetched_at").alias("sent_at"),
         F.col("response_id").alias("origin_id"),
         "item_no",
@@ -50,8 +68,8 @@ def summarize_messages(records: DataFrame) -> DataFrame:
     keys = ("company", "caseNumber", "caseStatus", "jobTitle", "receivedDate")
     return evaluate_once(records, entries=object_entries(payload_text(F.col("payload")))).select(
         *records.columns,
-        *(entries[key].cast("string").alias(VISA_FIELDS[key][0]) for key in keys),
-        F.size(F.map_filter(entries, lambda _, value: ~is_missing(value))).alias("filled_keys"),
+        *(entries[key].alias(VISA_FIELDS[key][0]) for key in keys),
+        F.size(F.map_filter(entries, lambda _, value: value.isNotNull())).alias("filled_keys"),
     )
 
 
@@ -93,9 +111,8 @@ def schema_drift(parsed: DataFrame) -> DataFrame:
     """Which keys the records arrive with, with which kinds of value, how often, and whether they are declared."""
     return (
         _records(parsed)
-        .select("fetched_at", F.explode(object_entries(F.col("record"))).alias("field_name", "value"))
-        .withColumn("value_schema", F.schema_of_variant("value"))
-        .groupBy("field_name", value_kind(F.col("value_schema")).alias("value_kind"))
+        .select("fetched_at", F.explode(value_kinds(F.col("record"))).alias("field_name", "value_kind"))
+        .groupBy("field_name", "value_kind")
         .agg(
             F.col("field_name").isin(list(VISA_FIELDS)).alias("declared"),
             F.count("*").alias("records"),
@@ -109,6 +126,10 @@ def _records(parsed: DataFrame) -> DataFrame:
     return parsed.select("response_id", "fetched_at", "symbol", F.posexplode("records").alias("item_no", "record"))
 
 
+def _unclosed(text: Column) -> Column:
+    return F.left(text, F.length(text) - 1)
+
+
 def _typed(raw: Column, kind: str) -> Column:
     if kind == "date":
         return parse_date(raw)
