@@ -130,6 +130,23 @@ def test_occupation_model(spark, folder, learnable):
         assert np.mean([known == predicted for _, known, predicted in rows if known]) >= 0.8
 
 
+def test_the_visa_models_learn_thousands_of_codes(spark):
+    code = F.col("id") % 3000
+    applications = spark.range(12_000).select(
+        F.col("id").alias("record_id"),
+        F.col("id").cast("string").alias("case_number"),
+        F.lit(at("10:00")).alias("arrived_at"),
+        F.when(F.col("id") < 9000, date(2020, 1, 1)).otherwise(CUT_OFF).alias("received_date"),
+        F.format_string("trade%d specialist%d", code, code % 100).alias("job_title"),
+        F.format_string("71-%04d", code).alias("soc_code"),
+        (30_000.0 + code * 50).alias("wage_range_from"),
+        *(F.lit("Year").alias(name) for name in ("wage_unit_of_pay", "wage_level", "worksite_state", "company")),
+    )
+    assert visa.predict_occupations(applications, CUT_OFF).where("known_code = predicted_code").count() == 3000
+    errors = visa.predict_wages(applications, CUT_OFF).selectExpr("abs(ln(predicted_wage / annual_wage)) AS error")
+    assert errors.where("error < 0.15").count() > 2900
+
+
 def test_range_forecast(spark, folder, learnable):
     result = models.bar_range_forecast(spark, folder)
     expected = [

@@ -1,11 +1,13 @@
 """Sparse features from categorical columns and job titles, shared by the visa models."""
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import folded
 
+_HASHED_FEATURES = 1 << 16
+
 
 def category_tokens(*columns: str) -> Column:
     """One token `column=value` per column. Null is a value like any other."""
@@ -22,8 +24,6 @@ def title_tokens(title: str) -> Column:
     return F.array_compact(F.transform(F.array(words), with_pairs)[0])
 
 
-def fit_vocabulary(examples: DataFrame, size: int, least_examples: int) -> CountVectorizerModel:
-    """A model that turns `tokens` into 0/1 `features` for the most common tokens. It has at least one feature."""
-    columns = {"inputCol": "tokens", "outputCol": "features", "binary": True}
-    fitted = CountVectorizer(vocabSize=size, minDF=least_examples, **columns).fit(examples)
-    return fitted if fitted.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)
+def with_features(rows: DataFrame) -> DataFrame:
+    """Turn `tokens` into 0/1 `features`. Tokens are hashed, so every one counts however many there are."""
+    return HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=_HASHED_FEATURES).transform(rows)

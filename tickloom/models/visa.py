@@ -6,16 +6,16 @@ Each falls back to a constant where there is nothing to learn from.
 import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import folded, non_empty, occupation_code
-from tickloom.models.features import category_tokens, fit_vocabulary, title_tokens
+from tickloom.models.features import category_tokens, title_tokens, with_features
 from tickloom.operators.cases import latest_records
+from tickloom.operators.rows import greatest_per_key
 from tickloom.operators.wages import paid_cases
 from tickloom.workspace import materialize
 
@@ -24,11 +24,11 @@ _DENIAL_CATEGORIES = ("wage_level", "wage_unit_of_pay", "full_time_position", "h
 
 _WAGE_WITHOUT_HISTORY = 100_000.0
 
-# The classes of the occupation model. Fewer than 1,000 real codes exist; the bound keeps typos from bloating it.
-_MOST_OCCUPATIONS = 2000
+# What naive Bayes adds to every count of a token under a code.
+_SMOOTHING = 0.1
 
 
-def predict_wages(applications: DataFrame, cut_off: date, vocabulary: int = 512) -> DataFrame:
+def predict_wages(applications: DataFrame, cut_off: date) -> DataFrame:
     """Each later case's `annual_wage` and `predicted_wage`, by ridge regression on the log wage."""
     tokens = F.concat(category_tokens(*_WAGE_CATEGORIES), title_tokens("job_title"))
     cases = materialize(
@@ -45,14 +45,15 @@ def predict_wages(applications: DataFrame, cut_off: date, vocabulary: int = 512)
         margin = max(3 * (upper - lower), 1.0)
         lower, upper = lower - margin, upper + margin
         plausible = earlier.where(F.col("label").between(lower, upper))
-        encoder = fit_vocabulary(plausible, vocabulary, least_examples=3)
-        model = LinearRegression(regParam=1e-4, standardization=False).fit(encoder.transform(plausible))
-        scored = model.transform(encoder.transform(later))
+        # The penalty is to weigh as much as one case. Spark divides it by the spread of the labels.
+        penalty = plausible.agg(F.stddev_pop("label") / F.count("*")).first()[0]
+        learner = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-3)
+        scored = learner.fit(with_features(plausible)).transform(with_features(later))
     predicted = F.exp(F.least(F.greatest("prediction", F.lit(lower)), F.lit(upper)))
     return scored.select("case_number", "annual_wage", predicted.alias("predicted_wage"))
 
 
-def predict_denials(applications: DataFrame, cut_off: date, vocabulary: int = 65_536) -> DataFrame:
+def predict_denials(applications: DataFrame, cut_off: date) -> DataFrame:
     """Each later decided case's outcome `denied` and its `denial_probability`, by logistic regression."""
     status = folded("case_status")
     cases = materialize(
@@ -68,38 +69,57 @@ def predict_denials(applications: DataFrame, cut_off: date, vocabulary: int = 65
     if not denials or denials == count:
         rate = ((denials or 0) + 1) / ((count or 0) + 2)
         return later.select("case_number", "denied", F.lit(rate).alias("denial_probability"))
-    encoder = fit_vocabulary(examples, vocabulary, least_examples=1)
     learner = LogisticRegression(weightCol="weight", regParam=2 / count, standardization=False, tol=1e-3)
-    model = learner.fit(encoder.transform(examples))
+    model = learner.fit(with_features(examples))
     probability = vector_to_array("probability")[1].alias("denial_probability")
-    return model.transform(encoder.transform(later)).select("case_number", "denied", probability)
+    return model.transform(with_features(later)).select("case_number", "denied", probability)
 
 
-def predict_occupations(applications: DataFrame, cut_off: date, vocabulary: int = 16_384) -> DataFrame:
+def predict_occupations(applications: DataFrame, cut_off: date) -> DataFrame:
     """The `known_code` and `predicted_code` of each case not learned from, by naive Bayes over its title."""
     cases = materialize(
         latest_records(applications, "received_date", "job_title", "soc_code")
         .where(F.col("job_title").isNotNull())
         .withColumn("known_code", non_empty(occupation_code("soc_code")))
-        .select("case_number", "received_date", "job_title", "known_code")
+        .select("case_number", "received_date", F.lower("job_title").alias("title"), "known_code")
     )
     teaches = F.coalesce(F.col("known_code").isNotNull() & (F.col("received_date") < cut_off), F.lit(False))
-    others = cases.where(~teaches).withColumn("tokens", title_tokens("job_title"))
-    titles = cases.where(teaches).groupBy(F.lower("job_title").alias("title"), "known_code").count()
-    examples = materialize(titles.withColumn("tokens", title_tokens("title")))
-    by_use = examples.groupBy("known_code").agg(F.sum("count").alias("cases")).orderBy(F.desc("cases"), "known_code")
-    labels = [row["known_code"] for row in by_use.take(_MOST_OCCUPATIONS)]
-    if not labels:
-        return others.select("case_number", "known_code", F.lit(None).cast("string").alias("predicted_code"))
-    codes = StringIndexerModel.from_labels(labels, "known_code", "label", handleInvalid="skip")
-    encoder = fit_vocabulary(examples, vocabulary, least_examples=1)
-    model = NaiveBayes(weightCol="count", smoothing=0.1).fit(codes.transform(encoder.transform(examples)))
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=labels)
-    return decoder.transform(model.transform(encoder.transform(others))).select(
-        "case_number", "known_code", "predicted_code"
+    others = cases.where(~teaches)
+    examples = materialize(cases.where(teaches).groupBy("title", F.col("known_code").alias("code")).count())
+    priors = examples.groupBy("code").agg(F.sum("count").alias("cases"))
+    commonest = priors.agg(F.max(F.struct("cases", "code"))["code"]).scalar()
+    likeliest = materialize(_likeliest_codes(others.select("title").distinct(), examples, priors))
+    return others.join(likeliest, "title", "left").select(
+        "case_number", "known_code", F.coalesce("code", commonest).alias("predicted_code")
     )
 
 
+def _likeliest_codes(titles: DataFrame, examples: DataFrame, priors: DataFrame) -> DataFrame:
+    """For each title, the likeliest `code` of those that were seen with one of its tokens.
+
+    The model is a table of counts by token and code, so it holds any number of both.
+    """
+    token = F.explode(F.array_distinct(title_tokens("title"))).alias("token")
+    counts = materialize(examples.select("*", token).groupBy("token", "code").agg(F.sum("count").alias("uses")))
+    vocabulary = materialize(counts.select("token").distinct())
+    unseen = F.log(_SMOOTHING / (F.sum("uses") + _SMOOTHING * vocabulary.count()))
+    codes = materialize(counts.groupBy("code").agg(unseen.alias("unseen")).join(priors, "code"))
+    known_tokens = (
+        titles.select("title", token)
+        .join(vocabulary, "token", "left_semi")
+        .withColumn("tokens", F.count("*").over(Window.partitionBy("title")))
+    )
+    # Every token first counts as unseen under the code. Those that were seen then add what they gain on that.
+    scored = (
+        known_tokens.join(counts, "token")
+        .groupBy("title", "tokens", "code")
+        .agg(F.sum(F.log1p(F.col("uses") / _SMOOTHING)).alias("gain"))
+        .join(codes, "code")
+        .withColumn("score", F.round(F.log("cases") + F.col("tokens") * F.col("unseen") + F.col("gain"), 9))
+    )
+    return greatest_per_key(scored, ["title"], ["score", "code"])
+
+
 def _split(cases: DataFrame, cut_off: date) -> tuple[DataFrame, DataFrame]:
     received = F.col("received_date")
     return cases.where(received < cut_off), cases.where(received >= cut_off)
