@@ -151,16 +151,15 @@ def find_gaps(bars: DataFrame) -> DataFrame:
 def volume_bars(ticks: DataFrame, bars_per_day: int = 50) -> DataFrame:
     """Cut each symbol's day into bars of about equal volume. A tick is never split between bars.
 
-    Volumes are added up as whole millionths, so that a bar's bounds don't depend on rounding errors.
+    Volumes are added up as whole millionths, so that a bar's bounds don't depend on rounding errors. Spark's
+    widest decimal holds these up to a volume of about 1e30 per symbol and day.
     """
     day = ["symbol", "trade_date"]
     millionths = F.col("volume") * 1_000_000
     trades = ticks.where((F.col("last_px") > 0) & (millionths >= 0.5)).select(
         "symbol", utc_date("trade_time").alias("trade_date"), *TRADE_ORDER, "last_px", "volume"
     )
-    # Sums of longs are twice as fast as sums of decimals, so they are used where the busiest day allows it.
-    busiest = trades.groupBy(*day).agg(F.sum(millionths).alias("units")).agg(F.max("units")).first()[0] or 0
-    units = F.floor(millionths + 0.5) if busiest * bars_per_day < 2**52 else millionths.cast("decimal(26,0)")
+    units = millionths.cast("decimal(38,0)")
     bar_no = F.call_function("div", F.col("units_before") * bars_per_day, F.col("units_total"))
     return (
         running_sums(trades, day, [*TRADE_ORDER, "last_px", "volume"], units=units, place=F.lit(1))

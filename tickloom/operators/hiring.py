@@ -17,6 +17,9 @@ from tickloom.workspace import materialize
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error under 1% and takes 16 KiB at most.
 _SKETCH_BITS = 14
 
+# The tasks' title sketches first meet in this many lanes, so that no task has to merge them all.
+_SKETCH_LANES = 1024
+
 
 def quarterly_filings(applications: DataFrame) -> DataFrame:
     """Cases and denials per company and quarter, empty quarters included, against the quarter a year earlier."""
@@ -144,16 +147,20 @@ def distinct_case_estimates(sketches: DataFrame) -> DataFrame:
 def frequent_titles(applications: DataFrame, share: float = 0.01) -> DataFrame:
     """Every normalised title on at least this share of the records, and none on less than half of it.
 
-    Each core sends one frequent-items sketch, however large the input, so the long tail of titles is
-    never shuffled. The sketch is sized to keep a count's error below a tenth of the share.
+    Each task sends one frequent-items sketch, so the long tail of titles is never shuffled. The sketches
+    are merged in two levels, and sized to keep a count's error below a tenth of the share.
     """
     listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(100 / share))
-    top = F.call_function("approx_top_k", F.col("title"), listed, tracked)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("title"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), listed)
     return (
         evaluate_once(applications, title=normal_title("job_title"))
         .where(F.col("title").isNotNull())
-        .coalesce(applications.sparkSession.sparkContext.defaultParallelism)
-        .agg(top.alias("top"), F.count("*").alias("total_records"))
+        .withColumn("lane", F.spark_partition_id() % _SKETCH_LANES)
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("records"))
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("records").alias("total_records"))
         .select(F.inline("top").alias("title", "estimated_records"), "total_records")
         .where(F.col("estimated_records") >= 0.75 * share * F.col("total_records"))
     )
