@@ -66,6 +66,15 @@ def test_branches_of_a_plan_share_one_scan(spark, data, name):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def test_title_sketches_are_built_by_every_scan_task(spark, data):
+    plan = final_plan(named_queries()["approx_frequent_titles"](spark, data))
+    assert "Coalesce" not in plan and "partial_approx_top_k_accumulate" in plan
+
+
+def test_small_raw_tables_are_planned_like_large_ones(spark, data):
+    assert "Exchange" not in final_plan(decode_ticks(read_table(spark, data, "tick_topic")))
+
+
 def test_a_payload_is_parsed_once_however_many_filters_use_it(spark, data):
     ticks = accepted_ticks(decode_ticks(read_table(spark, data, "tick_topic"))).where("last_px > 0 AND volume > 0")
     assert final_plan(ticks).count("StructField(last_px") == 1
@@ -103,7 +112,7 @@ def test_blocks_come_out_the_same_when_lost_shuffle_output_is_recomputed(spark,
     assert_rows(result, before)
 
 
-def test_the_only_python_task_loads_without_this_package(tmp_path):
+def test_the_alert_walk_loads_without_this_package(tmp_path):
     task = cloudpickle.dumps(alerts._walker(1.005, 0.995))
     script = "import pickle, sys; sys.modules['tickloom'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True, timeout=120)

@@ -1,15 +1,18 @@
 """Topics, numbered lines and the shared folder."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import assert_rows, at, frame, settings
 from tickloom.schemas import TOPIC_RECORD
+from tickloom.sinks.quarantine import RejectedRecords
 from tickloom.sources.lines import read_lines
 from tickloom.sources.topics import FolderTopic, KafkaTopic, kafka_records
-from tickloom.streaming.consumers import ConsumerLedger
-from tickloom.streaming.runner import Run
+from tickloom.streaming.consumers import ConsumerLedger, follow_topic
+from tickloom.streaming.runner import QueryGroup, Run
+from tickloom.streaming.standing import StandingStatement
 from tickloom.workspace import materialize, scratch_copy, shared_folder
 
 
@@ -50,6 +53,35 @@ def test_a_running_consumer_sees_a_topic_that_was_empty_at_its_start(spark, tmp_
     assert_rows(ledger.read(), [(0, 1, 2, 2, 6)])
 
 
+def test_a_running_follower_and_a_standing_statement_see_later_records(spark, tmp_path, capsys):
+    topic = FolderTopic(spark, str(tmp_path), "topic")
+    following, asking = (Run(f"{tmp_path}/{name}", "100 milliseconds") for name in ("following", "asking"))
+    topic.land(frame(spark, TOPIC_RECORD, [(0, 1, at("10:00"), b'{"jobTitle":"early"}')]))
+    titles = "SELECT job_title FROM live_visas"
+    standing = StandingStatement(topic.stream(asking.checkpoint), titles, f"{tmp_path}/titles", "append")
+    queries = QueryGroup(
+        follow_topic(topic.stream(following.checkpoint, "latest"), following),
+        standing.start(RejectedRecords(spark, f"{tmp_path}/rejects"), asking),
+    )
+    try:
+        queries.processAllAvailable()
+        topic.land(frame(spark, TOPIC_RECORD, [(0, 2, at("10:01"), b'{"jobTitle":\n"late"}')]))
+        queries.processAllAvailable()
+    finally:
+        queries.stop()
+    assert_rows(standing.read(), [("early",), ("late",)])
+    assert json.loads(capsys.readouterr().out)["payload_text"] == '{"jobTitle":\n"late"}'
+
+
+def test_a_consumer_can_limit_its_batches(spark, tmp_path):
+    topic, run = FolderTopic(spark, str(tmp_path), "topic", batch_bytes=1), Run(f"{tmp_path}/checkpoint")
+    for offset in range(3):
+        topic.land(frame(spark, TOPIC_RECORD, [(0, offset, at("10:00"), b"abc")]))
+    sizes = []
+    run.each_batch(topic.stream(run.checkpoint), lambda rows, _: sizes.append(rows.count())).awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
 def test_kafka_options_and_columns(spark):
     topic = KafkaTopic(spark, "broker.example:9092", "ticks", maxOffsetsPerTrigger="5")
     assert topic.read_options("latest") == {

@@ -1,5 +1,6 @@
 """Folder tables and generations: what each kind of write leaves, also when it is interrupted."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -94,16 +95,18 @@ def test_an_append_interrupted_between_files_is_finished_by_the_next_run(reopen,
     assert_rows(reopen().rows(), ROWS)
 
 
-def test_a_merge_interrupted_between_partitions_is_not_added_twice(reopen, rows, monkeypatch):
-    overwrite = FolderTable._overwrite
+@pytest.mark.parametrize("moves_done", [1, 2])
+def test_a_merge_interrupted_between_partitions_is_not_added_twice(reopen, rows, monkeypatch, moves_done):
+    move, moves = Files.move, count(1)
 
-    def overwrite_one_partition(table, staged):
-        overwrite(table, staged.where("place = 1"))
-        raise Interrupted
+    def move_a_few(files, source, target):
+        move(files, source, target)
+        if next(moves) == moves_done:
+            raise Interrupted
 
     reopen().append(rows(*ROWS))
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(FolderTable, "_overwrite", overwrite_one_partition)
+        patch.setattr(Files, "move", move_a_few)
         reopen().merge(rows(*ROWS), add_up, BatchId("query", 0))
     reopen().merge(rows(*ROWS), add_up, BatchId("query", 0))
     reopen().merge(rows(*ROWS), add_up, BatchId("query", 1))

@@ -1,7 +1,6 @@
 """The command line: one subcommand per job, for `python -m tickloom` or spark-submit."""
 
 import argparse
-import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -11,14 +10,12 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs import loading
 from tickloom.jobs.archive import compact_archive, migrate_csv_archive
-from tickloom.jobs.bars import daily_run, write_daily_bars
+from tickloom.jobs.bars import csv_run, daily_run, write_daily_bars
 from tickloom.jobs.end_to_end import run_batch_path, run_speed_path
 from tickloom.jobs.visa_tables import CaseTable
 from tickloom.jobs.word_count import count_words_in_files
 from tickloom.operators.file_lines import parse_bar_lines
 from tickloom.operators.monitoring import record_dump
-from tickloom.operators.rows import accepted
-from tickloom.operators.visa_feed import decode_visa_records
 from tickloom.plans.catalog import named_queries
 from tickloom.session import build_session
 from tickloom.sinks.bar_files import BarFiles
@@ -29,8 +26,9 @@ from tickloom.sinks.wages import jdbc_wage_table, wage_table
 from tickloom.sources.lines import read_lines
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
-from tickloom.streaming import feeds, market, wages, watches
+from tickloom.streaming import consumers, feeds, market, wages, watches
 from tickloom.streaming.runner import Run
+from tickloom.streaming.standing import OUTPUT_MODES, StandingStatement
 
 Arguments = argparse.Namespace
 
@@ -65,6 +63,10 @@ _OPTIONS = {
     "--start": {"choices": START_POSITIONS, "default": "earliest", "help": "where to begin without a checkpoint"},
     "--checkpoint": {"required": True, "help": "folder in which the stream saves its position"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'; else stop once caught up"},
+    "--batch-bytes": {"type": int, "help": "most bytes of files in one micro-batch"},
+    "--batch-records": {"type": int, "help": "most Kafka records in one micro-batch"},
+    "--statement": {"required": True, "help": "SQL over the table live_visas"},
+    "--keep": {"choices": OUTPUT_MODES, "default": "complete", "help": "store each whole result, or append new rows"},
     "--symbols": {"nargs": "+", "default": (), "help": "publish these symbols only"},
     "--archive": {"required": True, "help": "folder of the tick archive"},
     "--format": {"choices": list(FORMATS), "default": "csv", "help": "format of the tick archive"},
@@ -72,7 +74,7 @@ _OPTIONS = {
     "--rejects": {"required": True, "help": "folder for input that is set aside"},
     "--target": {"required": True, "help": f"folder of the served table, or a {_JDBC} URL"},
     "--table": {"help": "name of the table at a JDBC target"},
-    "--delay": {"default": "1 minute", "help": "how long a window for a JDBC target waits for late records"},
+    "--delay": {"type": int, "default": 1, "help": "minutes that a window for a JDBC target waits for late records"},
     "--tickers": {"required": True, "nargs": "+", "help": "symbols without their colons"},
     "--date": {"type": date.fromisoformat, "help": "run date; by default the current UTC day"},
     "--mode": {"choices": [*_APPENDING_LOADS, "upsert"], "default": "catch-up", "help": "which bars are loaded"},
@@ -97,7 +99,7 @@ def run_query(args: Arguments) -> None:
 
 def publish_ticks(args: Arguments) -> None:
     """Flatten the landed trade frames and publish them to the tick topic."""
-    frames = stream_table(_session(args), args.data, "trade_frames")
+    frames = _landed(args, "trade_frames")
     feeds.publish_ticks(frames, _topic(args), _run(args), args.symbols).awaitTermination()
 
 
@@ -117,8 +119,15 @@ def run_day(args: Arguments) -> None:
 
 def csv_to_bars(args: Arguments) -> None:
     """Build a day's bar files from old CSV files named KEY_yyyyMMdd.csv."""
-    lines = read_lines(_session(args), args.input, f"*_{args.date:%Y%m%d}.csv")
-    write_daily_bars(lines, _tickers(args), args.date, BarFiles(_session(args), args.results))
+    write_daily_bars(_tick_lines(args), _tickers(args), args.date, BarFiles(_session(args), args.results))
+
+
+def run_csv_day(args: Arguments) -> None:
+    """Build a day's bar files from old CSV files, and load each symbol's latest bar if nothing stored is as recent."""
+    spark = _session(args)
+    results, rejects = BarFiles(spark, args.results), RejectedLines(spark, args.rejects)
+    appended = csv_run(_tick_lines(args), _tickers(args), args.date, results, _served(args), rejects)
+    print(f"appended {appended.count()} bars")
 
 
 def load_bars(args: Arguments) -> None:
@@ -143,7 +152,7 @@ def compact(args: Arguments) -> None:
 
 def publish_visas(args: Arguments) -> None:
     """Flatten the landed visa responses and publish them to the visa topic."""
-    responses = stream_table(_session(args), args.data, "visa_responses")
+    responses = _landed(args, "visa_responses")
     empties = EmptyResponses(_session(args), args.rejects)
     feeds.publish_visa_records(responses, _topic(args), empties, _run(args)).awaitTermination()
 
@@ -151,20 +160,25 @@ def publish_visas(args: Arguments) -> None:
 def average_wages(args: Arguments) -> None:
     """Average wages from the visa topic. A folder is kept current; a JDBC table gets each window as it closes."""
     spark = _session(args)
+    rejects = RejectedRecords(spark, args.rejects)
     if args.target.startswith(_JDBC):
         table = jdbc_wage_table(spark, args.target, args.table or "wage_windows")
-        applications = accepted(decode_visa_records(_records(args)))
-        query = wages.append_closed_windows(applications, table, _run(args), args.delay)
+        query = wages.export_closed_windows(_records(args), table, rejects, _run(args), args.delay)
     else:
-        rejects = RejectedRecords(spark, args.rejects)
         query = wages.average_wages(_records(args), wage_table(spark, args.target), rejects, _run(args))
     query.awaitTermination()
 
 
+def keep_statement(args: Arguments) -> None:
+    """Keep the result of a SQL statement over the visa topic current."""
+    standing = StandingStatement(_records(args), args.statement, args.root, args.keep)
+    standing.start(RejectedRecords(_session(args), args.rejects), _run(args)).awaitTermination()
+
+
 def keep_view(args: Arguments) -> None:
     """Keep a live view current from the landed tables as files are added to them."""
     spark, (view_type, tables) = _session(args), _VIEWS[args.view]
-    inputs = [stream_table(spark, args.data, table) for table in tables]
+    inputs = [_landed(args, table) for table in tables]
     if view_type is market.LiveBars:
         inputs.append(RejectedRecords(spark, f"{args.root}/rejects"))
     run = Run(f"{args.root}/checkpoint", args.every)
@@ -178,19 +192,28 @@ def merge_cases(args: Arguments) -> None:
 
 
 def dump_topic(args: Arguments) -> None:
-    """Print a topic's records with their metadata."""
-    for record in record_dump(_topic(args).read()).toLocalIterator():
+    """Write or print a topic's records with their metadata."""
+    records = record_dump(_topic(args).read())
+    if args.output:
+        records.write.parquet(args.output)
+        return
+    for record in records.toLocalIterator():
         print(*record, sep="\t")
 
 
+def follow_topic(args: Arguments) -> None:
+    """Write or print a topic's records as they come, one line each."""
+    consumers.follow_topic(_records(args), _run(args), args.output).awaitTermination()
+
+
 def batch_path(args: Arguments) -> None:
     """Take new trade frames all the way to the served bars."""
-    run_batch_path(stream_table(_session(args), args.data, "trade_frames"), args.root)
+    run_batch_path(_landed(args, "trade_frames"), args.root)
 
 
 def speed_path(args: Arguments) -> None:
     """Take new visa responses all the way to the wage table."""
-    run_speed_path(stream_table(_session(args), args.data, "visa_responses"), args.root)
+    run_speed_path(_landed(args, "visa_responses"), args.root)
 
 
 def word_count(args: Arguments) -> None:
@@ -198,7 +221,7 @@ def word_count(args: Arguments) -> None:
     count_words_in_files(_session(args), args.input, args.output)
 
 
-_STREAM = "--broker --topic --checkpoint --every"
+_STREAM = "--broker --topic --checkpoint --every --batch-bytes --batch-records"
 _COMMANDS: dict[str, tuple[Callable[[Arguments], None], str]] = {
     "list": (list_queries, ""),
     "query": (run_query, "name --data --output"),
@@ -206,16 +229,19 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], None], str]] = {
     "archive-ticks": (archive_ticks, f"{_STREAM} --start --archive --format --rejects"),
     "daily-run": (run_day, "--archive --format --tickers --date --results --target --table --rejects"),
     "csv-to-bars": (csv_to_bars, "--input --tickers --date --results"),
+    "csv-run": (run_csv_day, "--input --tickers --date --results --target --table --rejects"),
     "load-bars": (load_bars, "--results --date --mode --target --table --rejects"),
     "migrate": (migrate, "--input --root --rejects"),
     "compact": (compact, "--archive --format --root"),
     "publish-visas": (publish_visas, f"--data {_STREAM} --rejects"),
     "average-wages": (average_wages, f"{_STREAM} --start --target --table --delay --rejects"),
-    "live": (keep_view, "view --data --root --every"),
+    "live-sql": (keep_statement, f"{_STREAM} --start --statement --keep --root --rejects"),
+    "live": (keep_view, "view --data --root --every --batch-bytes"),
     "merge-cases": (merge_cases, "--data --date --root"),
-    "dump-topic": (dump_topic, "--broker --topic"),
-    "batch-path": (batch_path, "--data --root"),
-    "speed-path": (speed_path, "--data --root"),
+    "dump-topic": (dump_topic, "--broker --topic --output"),
+    "follow-topic": (follow_topic, f"{_STREAM} --start --output"),
+    "batch-path": (batch_path, "--data --root --batch-bytes"),
+    "speed-path": (speed_path, "--data --root --batch-bytes"),
     "word-count": (word_count, "--input --output"),
 }
 
@@ -227,14 +253,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(handler=handler, date=datetime.now(UTC).date())
+        command.set_defaults(handler=handler, date=datetime.now(UTC).date(), batch_bytes=None, batch_records=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("tickloom").setLevel(logging.INFO)
     args.handler(args)
 
 
@@ -248,8 +272,17 @@ def _run(args: Arguments) -> Run:
 
 def _topic(args: Arguments) -> Topic:
     if args.broker.startswith(_KAFKA):
-        return KafkaTopic(_session(args), args.broker.removeprefix(_KAFKA), args.topic)
-    return FolderTopic(_session(args), args.broker, args.topic)
+        limit = {"maxOffsetsPerTrigger": str(args.batch_records)} if args.batch_records else {}
+        return KafkaTopic(_session(args), args.broker.removeprefix(_KAFKA), args.topic, **limit)
+    return FolderTopic(_session(args), args.broker, args.topic, args.batch_bytes)
+
+
+def _landed(args: Arguments, table: str) -> DataFrame:
+    return stream_table(_session(args), args.data, table, args.batch_bytes)
+
+
+def _tick_lines(args: Arguments) -> DataFrame:
+    return read_lines(_session(args), args.input, f"*_{args.date:%Y%m%d}.csv")
 
 
 def _records(args: Arguments) -> DataFrame:

@@ -21,10 +21,6 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def depth(self, path: str) -> int:
         """The number of parts in the absolute path."""
         return self._system.makeQualified(self._path(path)).depth()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, add_seconds, on_day, period_start
-from tickloom.jobs.loading import ServedTable, load_catch_up
+from tickloom.jobs.loading import ServedTable, load_catch_up, load_latest
 from tickloom.operators.bars import build_bars, distinct_bars, roll_up
 from tickloom.operators.file_lines import LINE_ORDER, leading_tick_fields, tick_files_of
 from tickloom.operators.ticks import complete_ticks, of_tickers
@@ -37,6 +37,17 @@ def daily_run(
     return load_catch_up(results.read(run_date), served, rejects)
 
 
+def csv_run(
+    lines: DataFrame, tickers: DataFrame, run_date: date, results: BarFiles, served: ServedTable, rejects: RejectedLines
+) -> DataFrame:
+    """Take the tickers' CSV tick files of the run date to bar files, and load by the rule of `load_latest`.
+
+    Returns the appended bars.
+    """
+    write_daily_bars(lines, tickers, run_date, results)
+    return load_latest(results.read(run_date), served, rejects)
+
+
 def missed_publication(delay: int = PUBLICATION_DELAY) -> Column:
     """Whether a tick reached the broker too late for the first publication of its minute's bar."""
     return F.col("sys_time") >= add_seconds(period_start("trade_time", MINUTE), delay)

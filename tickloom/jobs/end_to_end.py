@@ -7,12 +7,12 @@ root adds only input that is new, and finishes the work of a call that was stopp
 from pyspark.sql import DataFrame
 
 from tickloom.functions.times import HOUR
-from tickloom.jobs.loading import load_upsert
+from tickloom.jobs.loading import load_rebuilt
 from tickloom.operators.bars import build_bars
 from tickloom.sinks.bar_files import BarFiles
 from tickloom.sinks.quarantine import EmptyResponses, RejectedLines, RejectedRecords
 from tickloom.sinks.served import ServedBars
-from tickloom.sinks.table import FolderTable
+from tickloom.sinks.table import BatchId, FolderTable
 from tickloom.sinks.tick_archive import TickArchive
 from tickloom.sinks.wages import wage_table
 from tickloom.sources.topics import FolderTopic
@@ -24,7 +24,7 @@ from tickloom.streaming.wages import average_wages
 def run_batch_path(frames: DataFrame, root: str) -> ServedBars:
     """Take a stream of trade frames through the tick topic, the CSV archive and bar files into the served table.
 
-    Bars are rebuilt for all symbols and days, so late ticks are taken up. `daily_run` does a single day.
+    Bars are rebuilt for each trade day that has got ticks, however late, and for no other.
     """
     spark, run = frames.sparkSession, Run(f"{root}/checkpoints")
     topic = FolderTopic(spark, f"{root}/topics", "ticks")
@@ -34,11 +34,15 @@ def run_batch_path(frames: DataFrame, root: str) -> ServedBars:
     archiving, rejected_ticks = run.stage("archive_ticks"), RejectedRecords(spark, f"{root}/rejected_ticks")
     archive_ticks(topic.stream(archiving.checkpoint), archive, rejected_ticks, archiving).awaitTermination()
 
-    results = BarFiles(spark, f"{root}/bar_files")
-    results.write(build_bars(archive.read()))
+    results, served = BarFiles(spark, f"{root}/bar_files"), ServedBars(spark, f"{root}/served_bars")
+    served.prepare()
 
-    served = ServedBars(spark, f"{root}/served_bars")
-    load_upsert(results.read(), served, RejectedLines(spark, f"{root}/rejected_bars"))
+    def rebuild(changes: DataFrame, _: BatchId) -> None:
+        if days := [day for (day,) in changes.distinct().collect()]:
+            results.write(build_bars(archive.read(*days)))
+            load_rebuilt(results.read(*days), served, RejectedLines(spark, f"{root}/rejected_bars"))
+
+    run.stage("build_bars").each_batch(archive.changed_days(), rebuild).awaitTermination()
     return served
 
 

@@ -1,4 +1,4 @@
-"""The four ways to load bars into the served table.
+"""The ways to load bars into the served table.
 
 Each takes bars as checked by `parse_bar_lines` or `BarFiles.read`, and sets the refused lines aside.
 """
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date
-from tickloom.operators.bars import distinct_bars
-from tickloom.operators.rows import accepted
-from tickloom.operators.serving import compare_for_upsert, last_lines_past_table, past_own_mark
+from tickloom.operators.bars import BAR_PRECEDENCE, distinct_bars
+from tickloom.operators.rows import accepted, greatest_per_key
+from tickloom.operators.serving import compare_for_upsert, last_lines_past_table, past_own_mark, past_table
 from tickloom.schemas import BAR, LINE_KEY
 from tickloom.sinks.quarantine import RejectedLines
 from tickloom.sinks.served import BAR_KEY, JdbcServedBars, ServedBars
@@ -38,6 +38,13 @@ def load_last_only(checked: DataFrame, served: ServedTable, rejects: RejectedLin
         return _append(served, lines, lambda stored: last_lines_past_table(lines, stored))
 
 
+def load_latest(checked: DataFrame, served: ServedTable, rejects: RejectedLines) -> DataFrame:
+    """Like `load_last_only`, with each symbol's latest bar in place of each file's last line."""
+    with _valid_lines(checked, served, rejects) as lines:
+        latest = greatest_per_key(lines, ["symbol"], ["ts", *BAR_PRECEDENCE])
+        return _append(served, lines, lambda stored: past_table(latest, stored)).select(*BAR)
+
+
 def load_catch_up(checked: DataFrame, served: ServedTable, rejects: RejectedLines) -> DataFrame:
     """Append every bar past its own symbol's latest stored minute, and return the appended bars."""
     with _valid_lines(checked, served, rejects) as lines:
@@ -57,6 +64,12 @@ def load_upsert(checked: DataFrame, served: ServedBars, rejects: RejectedLines,
     return outcomes
 
 
+def load_rebuilt(checked: DataFrame, served: ServedBars, rejects: RejectedLines) -> None:
+    """Store distinct bars in place of those of the same symbol and minute. Other days are neither read nor written."""
+    with _valid_lines(checked, served, rejects) as lines:
+        served.upsert(lines, BAR_KEY)
+
+
 @contextmanager
 def _valid_lines(checked: DataFrame, served: ServedTable, rejects: RejectedLines) -> Iterator[DataFrame]:
     served.prepare()
@@ -66,9 +79,9 @@ def _valid_lines(checked: DataFrame, served: ServedTable, rejects: RejectedLines
 
 
 def _append(served: ServedTable, offered: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Append what `choose` lets past the stored bars, or all that is offered if there are none."""
+    """Append what `choose` lets past each symbol's latest minute, or all that is offered to an empty table."""
     # Bars from before the first offered day can't hold back any offer, so that history isn't read.
     first_day = None if served.is_empty() else offered.agg(utc_date(F.min("ts"))).first()[0]
-    chosen = materialize(choose(served.read_since(first_day)) if first_day else offered)
+    chosen = materialize(choose(served.latest_minutes(first_day)) if first_day else offered)
     served.append(chosen)
     return chosen

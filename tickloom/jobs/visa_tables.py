@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import on_day, utc_date
-from tickloom.operators.cases import CASE_STATE, case_states, merge_case_states, status_history
+from tickloom.operators.cases import CASE_STATE, daily_case_states, merge_case_states, status_history
 from tickloom.operators.hiring import daily_case_sketches
 from tickloom.schemas import VISA_APPLICATION
 from tickloom.sinks.generations import Generations
-from tickloom.sinks.layout import by_bucket, by_column, by_day
+from tickloom.sinks.layout import by_column, by_day
 from tickloom.sinks.table import FolderTable
 
 _STATUS_VERSION = {
@@ -24,26 +24,29 @@ _STATUS_VERSION = {
 
 
 class CaseTable:
-    """The current state of each visa case. Days can be merged in any order, and any number of times."""
+    """The current state of each visa case. Days can be merged in any order, and any number of times.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        self._cases = FolderTable(spark, f"{path}/cases", CASE_STATE, [by_bucket("case_number", buckets)])
+    A day's cases are spread over all earlier ones, so updating them in place would rewrite the whole table.
+    Instead a merge stores what its day says about each case, and reading folds the days into one row per case.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._cases = FolderTable(spark, f"{path}/cases", CASE_STATE, [by_day("arrival_date", "last_seen")])
         self._unnumbered = FolderTable(
             spark, f"{path}/unnumbered", VISA_APPLICATION, [by_day("arrival_date", "arrived_at")]
         )
 
     def merge_day(self, applications: DataFrame, day: date) -> None:
         """Merge the records that arrived on this day, and set aside those without a case number."""
-        records = applications.where(on_day("arrived_at", day))
-        self._unnumbered.replace_partitions(records.where(F.col("case_number").isNull()))
-        self._cases.merge(case_states(records), merge_case_states)
+        self.merge_all_days(applications.where(on_day("arrived_at", day)))
 
     def merge_all_days(self, applications: DataFrame) -> None:
-        for (day,) in sorted(applications.select(utc_date("arrived_at")).distinct().collect()):
-            self.merge_day(applications, day)
+        """Merge each day on which records arrived. Days don't depend on each other, so one pass does them all."""
+        self._unnumbered.replace_partitions(applications.where(F.col("case_number").isNull()))
+        self._cases.replace_partitions(daily_case_states(applications))
 
     def read(self) -> DataFrame:
-        return self._cases.rows().drop("daily_records")
+        return merge_case_states(self._cases.rows())
 
     def unnumbered(self) -> DataFrame:
         """The records that were set aside."""

@@ -2,11 +2,12 @@
 
 Every alert moves the anchor for the next, so this is the one calculation here that must walk a series
 in order. Spark first reduces the bars to one row of at most 1,440 closes per symbol and day. The walk
-then streams through those rows, with symbols in parallel and no symbol's history held in memory.
+then streams through those rows, with symbols in parallel and no symbol's history held in memory. It
+jumps from alert to alert by searching the day's array.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -41,8 +42,8 @@ _WALKED = "symbol string, micros long, alert_no long, anchor_px double, close_px
 def advance_anchors(bars: DataFrame, anchors: DataFrame, rise: float, fall: float) -> DataFrame:
     """Walk on from the `anchors` through newer bars.
 
-    Gives the alerts on the way, and as `open` each symbol's newest bar with the anchor before it. A bar
-    older than its symbol's newest has come out of order, and is ignored.
+    Gives the alerts on the way, and as `open` each symbol's newest bar with the anchor before it. The
+    bars of `out_of_order` are left out.
     """
     bar = ["symbol", "ts", "volume", "close_px"]
     minutes = F.sort_array(F.collect_list(F.struct(F.unix_micros("ts").alias("micros"), "close_px", "volume")))
@@ -62,6 +63,12 @@ def advance_anchors(bars: DataFrame, anchors: DataFrame, rise: float, fall: floa
     return _with_direction(walked.withColumn("ts", F.timestamp_micros("micros")).drop("micros"))
 
 
+def out_of_order(bars: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The bars that come too late for the walk, since their symbol has moved on to a later minute."""
+    newest = anchors.select("symbol", F.col("ts").alias("newest_ts"))
+    return bars.join(newest, "symbol").where(F.col("ts") < F.col("newest_ts"))
+
+
 def settle(walked: DataFrame, rise: float, fall: float) -> tuple[DataFrame, DataFrame]:
     """Split a walk into its final `ALERT` rows and the new `ANCHOR` rows.
 
@@ -96,22 +103,21 @@ def _walker(rise: float, fall: float) -> Callable[[Iterator[pd.DataFrame]], Iter
     """Built from closures, which travel with the task, so that executors needn't have this package installed."""
 
     def walk_symbol(symbol: str, days: Iterator[tuple]) -> Iterator[tuple]:
-        count, anchor, held = 0, None, None
-        for day in days:
-            if held is None:
+        count, anchor = None, None
+        for day, next_day in pairwise(chain(days, [None])):
+            if count is None:
                 count, anchor = day.alert_no, None if pd.isna(day.anchor_px) else day.anchor_px
-            for bar in zip(day.micros.tolist(), day.close_px.tolist(), day.volume.tolist(), strict=True):
-                if held is not None:
-                    micros, close, volume = held
-                    if anchor is None:
-                        anchor = close
-                    elif close >= anchor * rise or close <= anchor * fall:
-                        count += 1
-                        yield symbol, micros, count, anchor, close, volume, False
-                        anchor = close
-                held = bar
-        micros, close, volume = held
-        yield symbol, micros, count, anchor, close, volume, True
+            settled, place = day.close_px[: None if next_day else -1], 0
+            if anchor is None and len(settled):
+                anchor = settled[0]
+            while place < len(settled):
+                moved = (settled[place:] >= anchor * rise) | (settled[place:] <= anchor * fall)
+                if not moved[step := moved.argmax()]:
+                    break
+                place, count = place + step, count + 1
+                yield symbol, day.micros[place], count, anchor, settled[place], day.volume[place], False
+                anchor, place = settled[place], place + 1
+        yield symbol, day.micros[-1], count, anchor, day.close_px[-1], day.volume[-1], True
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         days = (day for frame in frames for day in frame.itertuples(index=False))

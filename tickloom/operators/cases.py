@@ -13,7 +13,6 @@ POLL_ORDER = ("arrived_at", "record_id")
 
 _CURRENT_FIELDS = {"company": "string", "case_status": "string", "job_title": "string", "wage_range_from": "double"}
 
-# `daily_records` counts a case's records per day of arrival, so that merging a day again adds nothing.
 CASE_STATE = {
     "case_number": "string",
     "record_id": "bigint",
@@ -21,7 +20,6 @@ CASE_STATE = {
     "first_seen": "timestamp",
     "last_seen": "timestamp",
     "records": "bigint",
-    "daily_records": "map<date, bigint>",
 }
 
 
@@ -35,21 +33,25 @@ def first_records(applications: DataFrame, *columns: str) -> DataFrame:
     return least_per_key(_numbered(applications), ["case_number"], [*POLL_ORDER, *columns])
 
 
-def case_states(one_day: DataFrame) -> DataFrame:
-    """The `CASE_STATE` of each case from the records of a single day of arrival."""
-    records = _numbered(one_day).select("case_number", *POLL_ORDER, *_CURRENT_FIELDS).distinct()
-    seen = records.withColumns({"first_seen": F.col("arrived_at"), "last_seen": F.col("arrived_at")})
-    return _reduce_states(seen, F.create_map(utc_date(F.min("arrived_at")), F.count("*")))
+def daily_case_states(applications: DataFrame) -> DataFrame:
+    """The `CASE_STATE` of each case from its records of each day of arrival."""
+    records = _numbered(applications).select("case_number", *POLL_ORDER, *_CURRENT_FIELDS).distinct()
+    seen = {"first_seen": F.col("arrived_at"), "last_seen": F.col("arrived_at"), "records": F.lit(1)}
+    return merge_case_states(records.withColumns(seen), utc_date("arrived_at"))
 
 
-def merge_case_states(states: DataFrame) -> DataFrame:
-    """Combine a case's stored state with its state from one more day. Order and repetition don't matter."""
-
-    def most_per_day(left: Column, right: Column) -> Column:
-        return F.map_zip_with(left, right, lambda _, a, b: F.greatest(a, b))
-
-    no_days = F.create_map().cast(CASE_STATE["daily_records"])
-    return _reduce_states(states, F.aggregate(F.collect_list("daily_records"), no_days, most_per_day))
+def merge_case_states(states: DataFrame, *apart: Column) -> DataFrame:
+    """Combine a case's states from different records, in any order. States that differ in `apart` stay apart."""
+    return (
+        states.groupBy("case_number", *apart)
+        .agg(
+            F.max(F.struct("last_seen", "record_id", *_CURRENT_FIELDS)).alias("latest"),
+            F.min("first_seen").alias("first_seen"),
+            F.sum("records").alias("records"),
+        )
+        .select("*", "latest.*")
+        .select(*CASE_STATE)
+    )
 
 
 def status_history(applications: DataFrame, crowded_from: int = 10_000) -> DataFrame:
@@ -74,20 +76,6 @@ def _numbered(applications: DataFrame) -> DataFrame:
     return applications.where(F.col("case_number").isNotNull())
 
 
-def _reduce_states(rows: DataFrame, daily_records: Column) -> DataFrame:
-    total = F.aggregate(F.map_values("daily_records"), F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return (
-        rows.groupBy("case_number")
-        .agg(
-            F.max(F.struct("last_seen", "record_id", *_CURRENT_FIELDS)).alias("latest"),
-            F.min("first_seen").alias("first_seen"),
-            daily_records.alias("daily_records"),
-        )
-        .select("*", "latest.*", total.alias("records"))
-        .select(*CASE_STATE)
-    )
-
-
 def _starts_run(previous_status: Column) -> Column:
     return (~F.col("status").eqNullSafe(previous_status)).cast("int")
 

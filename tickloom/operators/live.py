@@ -26,6 +26,7 @@ BURST = {
 QUOTE = {
     "symbol": "string",
     "trade_time": "timestamp",
+    "msg_offset": "bigint",
     "last_px": "double",
     "day_high": "double",
     "day_low": "double",
@@ -82,27 +83,23 @@ def merge_company_windows(parts: DataFrame) -> DataFrame:
     )
 
 
-def daily_quotes(ticks: DataFrame) -> DataFrame:
-    """A `QUOTE` per symbol and day, in a batch or a stream."""
-    return (
-        complete_ticks(ticks)
-        .groupBy("symbol", utc_date("trade_time"))
-        .agg(
-            F.max(F.struct(*TRADE_ORDER, "last_px")).alias("last"),
-            F.max("last_px").alias("day_high"),
-            F.min("last_px").alias("day_low"),
-            F.sum("volume").alias("day_volume"),
-            F.count("*").alias("day_ticks"),
-        )
-        .select("*", "last.trade_time", "last.last_px")
-        .select(*QUOTE)
-    )
+def tick_quotes(ticks: DataFrame) -> DataFrame:
+    """Each tick as a `QUOTE` of its own, in a batch or a stream."""
+    price = F.col("last_px")
+    figures = {"day_high": price, "day_low": price, "day_volume": F.col("volume"), "day_ticks": F.lit(1)}
+    return complete_ticks(ticks).withColumns(figures).select(*QUOTE)
 
 
-def newest_quotes(quotes: DataFrame) -> DataFrame:
-    """Each symbol's quote with the latest trade. Of two for the same trade, the one that has seen more ticks."""
-    precedence = ["trade_time", "day_ticks", "last_px", "day_high", "day_low", "day_volume"]
-    return greatest_per_key(quotes, ["symbol"], precedence).select(*QUOTE)
+def merge_quotes(quotes: DataFrame) -> DataFrame:
+    """Each symbol's quote for its latest day. An earlier day can never be the latest again, so it is let go."""
+    days = quotes.groupBy("symbol", utc_date("trade_time")).agg(
+        F.max(F.struct(*TRADE_ORDER, "last_px")).alias("last"),
+        F.max("day_high").alias("day_high"),
+        F.min("day_low").alias("day_low"),
+        F.sum("day_volume").alias("day_volume"),
+        F.sum("day_ticks").alias("day_ticks"),
+    )
+    return greatest_per_key(days.select("*", "last.*"), ["symbol"], [name for name in QUOTE if name != "symbol"])
 
 
 def period_bursts(ticks: DataFrame, gap: int, period: int) -> DataFrame:

@@ -20,11 +20,14 @@ def past_own_mark(bars: DataFrame, stored: DataFrame) -> DataFrame:
     return marked.where(F.coalesce(F.col("ts") > F.col("mark"), F.lit(True))).select(*bars.columns)
 
 
+def past_table(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """The bars that are later than everything stored for any symbol."""
+    return bars.where(F.coalesce(F.col("ts") > stored.agg(F.max("ts")).scalar(), F.lit(True)))
+
+
 def last_lines_past_table(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Each file's last bar, if it is later than everything stored for any symbol."""
-    mark = stored.agg(F.max("ts")).scalar()
-    last_lines = greatest_per_key(lines, ["folder", "file_name"], ["line_no", *BAR])
-    return last_lines.where(F.coalesce(F.col("ts") > mark, F.lit(True)))
+    return past_table(greatest_per_key(lines, ["folder", "file_name"], ["line_no", *BAR]), stored)
 
 
 def compare_for_upsert(bars: DataFrame, stored: DataFrame) -> DataFrame:

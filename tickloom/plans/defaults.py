@@ -1,15 +1,15 @@
 """The dates and settings that the named queries use unless they are given others."""
 
-from datetime import date
-
-from tickloom.functions.times import DAY
+from datetime import UTC, date, datetime
 
 RUN_DATE = date(2024, 2, 28)
 
+# The moment at which the topic follower joins.
+FOLLOW_FROM = datetime(2024, 2, 29, tzinfo=UTC)
+
 # Models learn from what lies before these dates, and score the rest.
 FILING_CUT_OFF = date(2021, 1, 1)
 BAR_CUT_OFF = date(2024, 2, 27)
 
-# The streaming queries work off a backlog in large batches, for which a folder per day is fine enough.
-BACKLOG_PERIOD = DAY
+# The streaming queries work off a backlog in large batches.
 BACKLOG_BATCH_BYTES = 256 * 1024**3

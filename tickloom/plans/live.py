@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans.defaults import BACKLOG_BATCH_BYTES, BACKLOG_PERIOD
+from tickloom.plans.defaults import BACKLOG_BATCH_BYTES
 from tickloom.sinks.quarantine import RejectedRecords
 from tickloom.sources.tables import stream_table
 from tickloom.streaming import market, watches
@@ -12,7 +12,7 @@ from tickloom.workspace import new_folder
 
 def ohlcv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-minute bars kept current from the tick topic, and corrected by late ticks."""
-    bars = market.LiveBars(spark, new_folder(spark, "live-bars"), BACKLOG_PERIOD)
+    bars = market.LiveBars(spark, new_folder(spark, "live-bars"))
     rejects = RejectedRecords(spark, new_folder(spark, "rejects"))
     bars.start(_backlog(spark, sf_dir, "tick_topic"), rejects, _new_run(spark)).awaitTermination()
     return bars.read()
@@ -20,7 +20,7 @@ def ohlcv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tick_dedup_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each trade of the tick topic once, without redelivered and resent copies."""
-    trades = market.DistinctTrades(spark, new_folder(spark, "distinct-trades"), BACKLOG_PERIOD)
+    trades = market.DistinctTrades(spark, new_folder(spark, "distinct-trades"))
     trades.start(_backlog(spark, sf_dir, "tick_topic"), _new_run(spark)).awaitTermination()
     return trades.read()
 
@@ -34,21 +34,21 @@ def last_price_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sliding_vwap_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five-minute volume-weighted average price, for every minute."""
-    windows = market.SlidingVwap(spark, new_folder(spark, "sliding-vwap"), period=BACKLOG_PERIOD)
+    windows = market.SlidingVwap(spark, new_folder(spark, "sliding-vwap"))
     windows.start(_backlog(spark, sf_dir, "ticks"), _new_run(spark)).awaitTermination()
     return windows.read()
 
 
 def trading_bursts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each symbol's bursts of trading, separated by more than 30 seconds of silence."""
-    bursts = market.TradingBursts(spark, new_folder(spark, "bursts"), period=BACKLOG_PERIOD)
+    bursts = market.TradingBursts(spark, new_folder(spark, "bursts"))
     bursts.start(_backlog(spark, sf_dir, "ticks"), _new_run(spark)).awaitTermination()
     return bursts.read()
 
 
 def filings_with_trades_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each company and quarter hour with visa records, the trading in its share."""
-    joined = market.FilingsWithTrades(spark, new_folder(spark, "filings-with-trades"), period=BACKLOG_PERIOD)
+    joined = market.FilingsWithTrades(spark, new_folder(spark, "filings-with-trades"))
     applications, ticks = _backlog(spark, sf_dir, "visa_applications"), _backlog(spark, sf_dir, "ticks")
     joined.start(applications, ticks, _new_run(spark)).awaitTermination()
     return joined.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs import loading
-from tickloom.jobs.bars import daily_run
+from tickloom.jobs.bars import csv_run, daily_run
 from tickloom.operators import bars, serving
 from tickloom.operators.file_lines import faulty_bar_lines, finished_bar_files, parse_bar_lines
 from tickloom.operators.rows import accepted
@@ -52,8 +52,15 @@ def aggregate_and_load_run(spark: SparkSession, sf_dir: str, run_date: date = RU
     ticks, tickers = read_table(spark, sf_dir, "ticks"), read_table(spark, sf_dir, "tickers")
     served, results = _served_copy(spark, sf_dir), BarFiles(spark, new_folder(spark, "bar-files"))
     appended = daily_run(ticks, tickers, run_date, results, served, _new_rejects(spark))
-    marked = served.read().join(appended.select(*BAR_KEY, F.lit(True).alias("appended")), list(BAR_KEY), "left")
-    return marked.select(*BAR, F.col("appended").isNotNull().alias("appended"))
+    return _mark_appended(served.read(), appended)
+
+
+def csv_to_served_run(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The daily run from the old CSV files: list the tickers' bars, and which of them the last-only rule loads."""
+    lines, tickers = read_table(spark, sf_dir, "tick_csv_lines"), read_table(spark, sf_dir, "tickers")
+    served, results = _served_copy(spark, sf_dir), BarFiles(spark, new_folder(spark, "bar-files"))
+    appended = csv_run(lines, tickers, run_date, results, served, _new_rejects(spark))
+    return _mark_appended(results.read(run_date), appended)
 
 
 def bar_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,6 +108,11 @@ def last_only_losses(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE
     return serving.last_only_losses(lines, read_table(spark, sf_dir, "stock_px"))
 
 
+def _mark_appended(listed: DataFrame, appended: DataFrame) -> DataFrame:
+    marked = listed.join(appended.select(*BAR_KEY, F.lit(True).alias("appended")), list(BAR_KEY), "left")
+    return marked.select(*BAR, F.col("appended").isNotNull().alias("appended"))
+
+
 def _waiting_bars(spark: SparkSession, sf_dir: str, run_date: date | None = None) -> DataFrame:
     return parse_bar_lines(finished_bar_files(read_table(spark, sf_dir, "bar_tsv_lines"), run_date))
 

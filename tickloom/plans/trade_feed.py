@@ -93,8 +93,6 @@ def topic_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _both_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ticks, visas = (
-        read_table(spark, sf_dir, name, to_parse=False).withColumn("topic", F.lit(name))
-        for name in ("tick_topic", "visa_topic")
-    )
+    names = ("tick_topic", "visa_topic")
+    ticks, visas = (read_table(spark, sf_dir, name).withColumn("topic", F.lit(name)) for name in names)
     return ticks.unionByName(visas)

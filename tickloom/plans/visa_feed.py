@@ -1,20 +1,31 @@
 """Queries on the visa feed: publishing, typing and checking it, and the tables kept from it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.visa_tables import CaseTable, store_case_sketches, write_status_history
 from tickloom.operators import monitoring, visa_feed
 from tickloom.operators.hiring import distinct_case_estimates
-from tickloom.plans.defaults import BACKLOG_BATCH_BYTES
+from tickloom.plans.defaults import BACKLOG_BATCH_BYTES, FOLLOW_FROM
 from tickloom.schemas import TOPIC_RECORD
 from tickloom.sinks.quarantine import EmptyResponses, RejectedRecords
 from tickloom.sources.tables import read_table, stream_table
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import FolderTopic, from_position
+from tickloom.streaming.consumers import follow_topic, read_followed
 from tickloom.streaming.feeds import TypedVisaRecords, publish_visa_records
 from tickloom.streaming.runner import Run
+from tickloom.streaming.standing import StandingStatement
 from tickloom.workspace import new_folder
 
+FILINGS_BY_STATUS = """
+    SELECT company, case_status, count(*) AS records, max(received_date) AS latest_received,
+           avg(wage_range_from) AS average_lower_bound
+    FROM live_visas
+    GROUP BY company, case_status
+"""
+
 
 def visa_feed_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each polled record as a flat JSON message with its company, and summarise the topic's messages."""
@@ -36,6 +47,15 @@ def visa_records_typed(spark: SparkSession, sf_dir: str, view: str = "visa_recor
     return spark.table(view)
 
 
+def visa_live_sql(spark: SparkSession, sf_dir: str, statement: str = FILINGS_BY_STATUS) -> DataFrame:
+    """Keep the result of a SQL statement over the live table `live_visas` current, and list it."""
+    root = new_folder(spark, "live-sql")
+    records = stream_table(spark, sf_dir, "visa_topic", BACKLOG_BATCH_BYTES)
+    standing = StandingStatement(records, statement, f"{root}/result")
+    standing.start(RejectedRecords(spark, f"{root}/rejects"), Run(f"{root}/checkpoint")).awaitTermination()
+    return standing.read()
+
+
 def visa_requested_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The polled records of the requested companies and ranges of filing dates."""
     return visa_feed.requested_records(_responses(spark, sf_dir), read_table(spark, sf_dir, "visa_requests"))
@@ -53,7 +73,17 @@ def visa_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def topic_record_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visa topic's raw records as readable text, with their metadata."""
-    return monitoring.record_dump(read_table(spark, sf_dir, "visa_topic", to_parse=False))
+    return monitoring.record_dump(read_table(spark, sf_dir, "visa_topic"))
+
+
+def topic_follow_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Join the visa topic at its end, write each later record as a readable line, and list those records."""
+    root = new_folder(spark, "follower")
+    run, snapshot = Run(f"{root}/checkpoint"), partial(read_table, spark, sf_dir, "visa_topic")
+    records = stream_table(spark, sf_dir, "visa_topic", BACKLOG_BATCH_BYTES)
+    new_records = from_position(records, snapshot, run.checkpoint, "latest", FOLLOW_FROM)
+    follow_topic(new_records, run, f"{root}/lines").awaitTermination()
+    return read_followed(spark, f"{root}/lines")
 
 
 def visa_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.end_to_end import run_speed_path
 from tickloom.operators.wages import WAGE_KEY, wage_windows
-from tickloom.plans.defaults import BACKLOG_BATCH_BYTES, BACKLOG_PERIOD
+from tickloom.plans.defaults import BACKLOG_BATCH_BYTES
 from tickloom.sinks.quarantine import RejectedRecords
 from tickloom.sinks.wages import SERVED_WAGE_COLUMNS, wage_table
 from tickloom.sources.tables import read_table, stream_table
@@ -16,7 +16,7 @@ from tickloom.workspace import new_folder
 def wage_window_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the visa topic into the wage table, timed by the broker, and list that table."""
     root = new_folder(spark, "wage-stream")
-    table, rejects = wage_table(spark, f"{root}/wages", BACKLOG_PERIOD), RejectedRecords(spark, f"{root}/rejects")
+    table, rejects = wage_table(spark, f"{root}/wages"), RejectedRecords(spark, f"{root}/rejects")
     records = stream_table(spark, sf_dir, "visa_topic", BACKLOG_BATCH_BYTES)
     average_wages(records, table, rejects, Run(f"{root}/checkpoint")).awaitTermination()
     return table.read().select(*SERVED_WAGE_COLUMNS)
@@ -25,14 +25,14 @@ def wage_window_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def responses_to_wage_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole speed path from polled responses to the wage table, and list that table."""
     responses = stream_table(spark, sf_dir, "visa_responses", BACKLOG_BATCH_BYTES)
-    table = run_speed_path(responses, new_folder(spark, "speed-path"), BACKLOG_PERIOD)
+    table = run_speed_path(responses, new_folder(spark, "speed-path"))
     return table.read().select(*SERVED_WAGE_COLUMNS)
 
 
 def wage_windows_closed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each window once stream time has passed its end, and list them. The last window stays open."""
     root = new_folder(spark, "closed-wages")
-    table = wage_table(spark, f"{root}/wages", BACKLOG_PERIOD)
+    table = wage_table(spark, f"{root}/wages")
     applications = stream_table(spark, sf_dir, "visa_applications")
     append_closed_windows(applications, table, Run(f"{root}/checkpoint")).awaitTermination()
     return table.read().select(*SERVED_WAGE_COLUMNS)
@@ -41,14 +41,14 @@ def wage_windows_closed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def wage_windows_processing_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the visa topic into windows of the clock time of processing, so the result depends on when it runs."""
     root = new_folder(spark, "clock-wages")
-    table = wage_table(spark, f"{root}/wages")
+    table, rejects = wage_table(spark, f"{root}/wages"), RejectedRecords(spark, f"{root}/rejects")
     records = stream_table(spark, sf_dir, "visa_topic", BACKLOG_BATCH_BYTES)
-    average_wages_by_clock(records, table, Run(f"{root}/checkpoint")).awaitTermination()
+    average_wages_by_clock(records, table, rejects, Run(f"{root}/checkpoint")).awaitTermination()
     return table.rows()
 
 
 def wage_windows_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the wage table's windows in batch from the stored records, and list them with their counts."""
-    table = wage_table(spark, new_folder(spark, "wage-backfill"), BACKLOG_PERIOD)
+    table = wage_table(spark, new_folder(spark, "wage-backfill"))
     table.upsert(wage_windows(read_table(spark, sf_dir, "visa_applications")), WAGE_KEY)
     return table.rows()

@@ -35,9 +35,9 @@ class BarFiles:
         folder_day = F.lit(f"{day:%Y%m%d}") if day else day_key("ts")
         self._table.replace_partitions(bars.withColumns({"trade_date": folder_day, "ts": minute_text("ts")}))
 
-    def read(self, day: date | None = None) -> DataFrame:
-        """The bars of one day or of all, typed and checked like the result of `parse_bar_lines`, but unnumbered."""
-        lines = self._table.read([f"{day:%Y%m%d}"] if day else None).select(
+    def read(self, *days: date) -> DataFrame:
+        """The bars of these days or of all, typed and checked like the result of `parse_bar_lines`, but unnumbered."""
+        lines = self._table.read([f"{day:%Y%m%d}" for day in days] or None).select(
             F.concat_ws("_", "symbol_key", "trade_date").alias("folder"),
             F.lit(None).cast("string").alias("file_name"),
             F.lit(None).cast("bigint").alias("line_no"),

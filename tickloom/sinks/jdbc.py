@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,17 @@ class JdbcTable:
         self._save(self.spark.createDataFrame([], declared).limit(0), "ignore")
 
     def read(self) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._connection()).load().select(*self.schema)
+        return self._load(dbtable=self.name).select(*self.schema)
+
+    def latest_times(self, key: str, since: datetime) -> DataFrame:
+        """Each key with its latest time, if that isn't before `since`. The database sends one row per key."""
+        jvm = self.spark._jvm
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        key, time = map(dialect.quoteIdentifier, (key, self.time_column))
+        start = dialect.compileValue(jvm.java.sql.Timestamp(int(since.timestamp() * 1000)))
+        return self._load(
+            query=f"SELECT {key}, max({time}) AS {time} FROM {self.name} WHERE {time} >= {start} GROUP BY {key}"
+        )
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
@@ -54,8 +65,11 @@ class JdbcTable:
             with scratch_copy(without_keys_of(rows, stored, keys)) as missing:
                 self.append(missing)
 
+    def _load(self, **source: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self._connection(), **source).load()
+
     def _save(self, rows: DataFrame, mode: str) -> None:
-        rows.write.format("jdbc").options(**self._connection()).mode(mode).save()
+        rows.write.format("jdbc").options(**self._connection(), dbtable=self.name).mode(mode).save()
 
     def _connection(self) -> dict[str, str]:
-        return {"url": self.url, "dbtable": self.name, "fetchsize": "10000", "batchsize": "10000", **self.options}
+        return {"url": self.url, "fetchsize": "10000", "batchsize": "10000", **self.options}

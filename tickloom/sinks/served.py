@@ -1,11 +1,10 @@
 """The served one-minute bars, as Parquet by day or in a database. Loads work with either."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import midnight
 from tickloom.schemas import BAR
 from tickloom.sinks.jdbc import JdbcTable
 from tickloom.sinks.layout import by_day
@@ -24,16 +23,22 @@ class ServedBars(FolderTable):
         """The bars of this day and later ones. Earlier folders aren't read."""
         return self.read(folder for folder in self.folders() if folder >= day.isoformat())
 
+    def latest_minutes(self, day: date) -> DataFrame:
+        """The latest `ts` of each `symbol` that has bars on this day or later."""
+        return self.read_since(day).groupBy("symbol").agg(F.max("ts").alias("ts"))
+
 
 class JdbcServedBars(JdbcTable):
     """The served table in a database."""
 
     def __init__(self, spark: SparkSession, url: str, table: str, **options: str):
+        # Some databases can't group by the large-text type that Spark would choose.
+        options.setdefault("createTableColumnTypes", "symbol VARCHAR(4000)")
         super().__init__(spark, url, table, BAR, time_column="ts", not_null=True, options=options)
 
-    def read_since(self, day: date) -> DataFrame:
-        """The bars of this day and later ones. The database does the filtering."""
-        return self.read().where(F.col("ts") >= midnight(day))
+    def latest_minutes(self, day: date) -> DataFrame:
+        """The latest `ts` of each `symbol` that has bars on this day or later. The database finds them."""
+        return self.latest_times("symbol", datetime.combine(day, time.min, UTC))
 
     def append(self, rows: DataFrame) -> None:
         """Insert each symbol's bars in one transaction, so that a failed load leaves no hole behind its mark."""

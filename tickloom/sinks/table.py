@@ -1,9 +1,10 @@
 """A partitioned folder of files that jobs can append to and merge into without losing or doubling rows.
 
 Spark's own writer shows its files one by one when a job commits, so a crash can leave half a change.
-Here a change is first written in full to `_staged`, and only then published. Publishing can be
+Here a change is first written in full to `_staged`, and then published by renaming. Publishing can be
 repeated, so the next write finishes whatever an interrupted one left. The folder stays an ordinary
-partitioned table that any Spark reader understands. A table has one writer at a time.
+partitioned table that any Spark reader understands. A table has one writer at a time. A merge keeps
+the earlier version of each folder that it replaces in `_replaced`.
 """
 
 import uuid
@@ -104,7 +105,7 @@ class FolderTable:
         if not present:
             columns = (F.lit(None).cast(kind).alias(name) for name, kind in self._stored_schema().items())
             return self.spark.range(1).select(*columns).limit(0)
-        return self._load(self.path, present)
+        return self._load(present)
 
     def folders(self) -> Iterator[str]:
         """The stored values of the first partition column, as text."""
@@ -119,10 +120,11 @@ class FolderTable:
         touched = rows.select(self.partitions[0].value.cast("string")).distinct().collect()
         return self.read(name for (name,) in touched).select(*self.schema)
 
-    def stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream."""
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows of an append-only table as a stream, in batches of about `batch_bytes` or of all that waits."""
         self._files.make_folder(self.path)
-        return self._configure(self.spark.readStream, self.path).load(self.path)
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return self._configure(self.spark.readStream).load(self.path, **limit)
 
     def is_empty(self) -> bool:
         return next(self.folders(), None) is None
@@ -143,7 +145,7 @@ class FolderTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and no others. After a failure, run it again."""
-        self._overwrite(self._arrange(rows))
+        self._save(self.arranged(rows), self.path, "overwrite")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: BatchId | None = None) -> None:
         """Fold partial aggregates into the stored ones, rewriting only the partitions they fall into.
@@ -159,6 +161,13 @@ class FolderTable:
             rows, lambda stored: without_keys_of(stored, rows, keys).unionByName(rows.select(*self.schema)), batch
         )
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition columns, each folder's together. A hot folder is split over several tasks."""
+        derived = (partition.value.alias(partition.name) for partition in self.partitions)
+        own = (self._checked(name) for name in self.schema if name not in self._partition_names)
+        placed = rows.select(*own, *derived)
+        return placed if self.arrives_grouped else placed.hint("rebalance", *self._partition_names, *self.cluster_by)
+
     def _rewrite(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame], batch: BatchId | None) -> None:
         if not self._is_new(batch):
             return
@@ -176,7 +185,7 @@ class FolderTable:
         attempt = uuid.uuid4().hex
         change = str(batch) if batch else attempt
         stage = f"{self.path}/_staged/{change}.{mode}.{attempt}"
-        self._save(self._arrange(rows), stage, "error")
+        self._save(self.arranged(rows), stage, "error")
         self._files.touch(f"{stage}/{_READY}")
         self._publish(stage, mode, change)
         self._files.remove(stage)
@@ -187,10 +196,12 @@ class FolderTable:
         self._own_receipts[writer] = self._receipt(change)
 
     def _publish(self, stage: str, mode: str, change: str) -> None:
-        if mode == _APPEND:
-            self._move_in(stage, self.path)
-        else:
-            self._overwrite(self._load(stage, [stage]))
+        if mode == _REPLACE:
+            earlier = f"{self.path}/_replaced/{change}"
+            for name in filter(lambda it: self._files.exists(f"{self.path}/{it}"), self._files.names(stage)):
+                self._files.make_folder(earlier)
+                self._files.move(f"{self.path}/{name}", f"{earlier}/{name}")
+        self._move_in(stage, self.path)
         self._files.touch(self._receipt(change))
 
     def _move_in(self, source: str, target: str) -> None:
@@ -200,13 +211,6 @@ class FolderTable:
             elif "=" in name:
                 self._move_in(f"{source}/{name}", f"{target}/{name}")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows together. A rebalance splits a hot folder over as many tasks as it needs."""
-        derived = (partition.value.alias(partition.name) for partition in self.partitions)
-        own = (self._checked(name) for name in self.schema if name not in self._partition_names)
-        placed = rows.select(*own, *derived)
-        return placed if self.arrives_grouped else placed.hint("rebalance", *self._partition_names, *self.cluster_by)
-
     def _checked(self, name: str) -> Column:
         refusal = F.raise_error(f"{name} must not be null")
         return F.coalesce(name, refusal).alias(name) if self.not_null else F.col(name)
@@ -217,18 +221,16 @@ class FolderTable:
         with unless_set(rows.sparkSession, SMALL_TASKS):
             writer.save(path, name, mode, self._partition_names, partitionOverwriteMode="dynamic", **options)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._save(rows, self.path, "overwrite")
-
-    def _load(self, root: str, paths: list[str]) -> DataFrame:
+    def _load(self, paths: list[str]) -> DataFrame:
         # Spark would otherwise start one task for each folder that it lists.
         tasks = self.spark.sparkContext.defaultParallelism
         with unless_set(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return self._configure(self.spark.read, root).load(paths)
+            return self._configure(self.spark.read).load(paths)
 
-    def _configure(self, reader: _Reader, root: str) -> _Reader:
+    def _configure(self, reader: _Reader) -> _Reader:
         name, options, read_options = self.file_format
-        return reader.format(name).options(**options, **read_options, basePath=root).schema(ddl(self._stored_schema()))
+        declared = reader.format(name).schema(ddl(self._stored_schema()))
+        return declared.options(**options, **read_options, basePath=self.path)
 
     def _stored_schema(self) -> Schema:
         return {**self.schema, **{partition.name: partition.kind for partition in self.partitions}}

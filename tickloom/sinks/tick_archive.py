@@ -4,21 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom.files import Files
 from tickloom.functions.parsing import parse_second
 from tickloom.functions.times import day_key, second_text
 from tickloom.schemas import TICK, TICK_FILE
 from tickloom.sinks.layout import by_column, by_symbol_key, delimited_text
-from tickloom.sinks.table import BatchId, FileFormat, FolderTable
+from tickloom.sinks.table import FileFormat, FolderTable
 
 FORMATS = {"csv": delimited_text(",", header=True), "json": FileFormat("json", {"ignoreNullFields": "false"})}
 
 _FILE_NAMES = dict(zip(TICK, TICK_FILE, strict=True))
 _TIMES = ("trade_time", "sys_time")
+_ANY_FILE = "path string, modificationTime timestamp, length long, content binary, trade_date string, symbol_key string"
 
 
 class TickArchive:
-    """The archive at `path`. Files hold the eight tick fields, in order of arrival.
+    """The archive at `path`. Files hold the eight tick fields.
 
     With `item_numbers` a ninth keeps the `item_no` that orders the ticks from a folder topic.
     """
@@ -33,13 +36,38 @@ class TickArchive:
             file_format=FORMATS[file_format],
         )
 
-    def append(self, ticks: DataFrame, batch: BatchId | None = None) -> None:
-        dated = ticks.withColumn("trade_date", day_key("trade_time"))
-        as_text = dated.withColumns({name: second_text(name) for name in _TIMES})
-        self._table.append(as_text.withColumnsRenamed(_FILE_NAMES), batch)
+    def append(self, ticks: DataFrame) -> None:
+        """Add ticks in one batch. An archive is written either this way or by one stream."""
+        if self.is_streamed():
+            raise ValueError(f"{self._table.path} belongs to a stream, whose readers wouldn't see other files")
+        self._table.append(_as_stored(ticks))
 
-    def read(self, day: date | None = None) -> DataFrame:
-        """The typed ticks of one trade day or of all, with their folder's `trade_date` and `symbol_key`."""
-        stored = self._table.read([f"{day:%Y%m%d}"] if day else None)
-        named = stored.withColumnsRenamed({in_file: name for name, in_file in _FILE_NAMES.items()})
+    def stream_writer(self, ticks: DataFrame) -> DataStreamWriter:
+        """Spark's file sink for a stream of ticks. Tasks write files in place, and one log entry commits a batch."""
+        table = self._table
+        if not (self.is_streamed() or table.is_empty()):
+            raise ValueError(f"{table.path} holds files that a stream's log would hide")
+        writer = table.arranged(_as_stored(ticks)).writeStream.partitionBy(*(it.name for it in table.partitions))
+        return writer.format(table.file_format.name).options(**table.file_format.options, path=table.path)
+
+    def is_streamed(self) -> bool:
+        return Files(self._table.spark, self._table.path).exists(f"{self._table.path}/_spark_metadata")
+
+    def read(self, *days: date) -> DataFrame:
+        """The typed ticks of these trade days or of all, with their folder's `trade_date` and `symbol_key`."""
+        keys = [f"{day:%Y%m%d}" for day in days]
+        # Only a read from the root honours a stream's log, which leaves out the files of failed tasks.
+        stored = self._table.read(keys if keys and not self.is_streamed() else None)
+        chosen = stored.where(F.col("trade_date").isin(keys)) if keys else stored
+        named = chosen.withColumnsRenamed({in_file: name for name, in_file in _FILE_NAMES.items()})
         return named.withColumns({name: parse_second(F.col(name)) for name in _TIMES})
+
+    def changed_days(self) -> DataFrame:
+        """A stream with the trade `day` of each file that is added. The files themselves aren't opened."""
+        files = self._table.spark.readStream.format("binaryFile").schema(_ANY_FILE).load(self._table.path)
+        return files.select(F.to_date("trade_date", "yyyyMMdd").alias("day"))
+
+
+def _as_stored(ticks: DataFrame) -> DataFrame:
+    dated = ticks.withColumn("trade_date", day_key("trade_time"))
+    return dated.withColumns({name: second_text(name) for name in _TIMES}).withColumnsRenamed(_FILE_NAMES)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.files import Files
 
 TABLES = {
     "trade_frames": schemas.TRADE_FRAME,
@@ -21,15 +20,10 @@ TABLES = {
     "events": {"event_id": "bigint"},
 }
 
-# Tables of raw text. It compresses so well that a single file split can be seconds of parsing.
-_COSTLY_TO_PARSE = {"trade_frames", "tick_topic", "visa_responses", "visa_topic", "documents"}
-_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = True) -> DataFrame:
-    """A landed table with its declared schema. `to_parse` is false where a raw table's payloads won't be parsed."""
-    rows = spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
-    return _use_all_cores(rows, data_dir, name) if to_parse else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table with its declared schema."""
+    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
@@ -42,14 +36,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return _use_all_cores(reader.parquet(f"{data_dir}/{{{name}}}.parquet"), data_dir, name)
-
-
-def _use_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out a raw table that is too small to give each core a split. Larger ones aren't shuffled."""
-    if name not in _COSTLY_TO_PARSE:
-        return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Files(spark, data_dir).size(f"{data_dir}/{name}.parquet")
-    return rows.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else rows
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -5,6 +5,7 @@ say which frame or response a message came from, and its place there. Both give
 `msg_partition`, `msg_offset`, `broker_time` and `payload`.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,11 @@ class FolderTopic:
     """A topic kept as Parquet files in `root/name`. Each message is published exactly once.
 
     There is no broker to number the messages. So a record's offset is its `origin_id`, and it keeps its
-    `item_no`, which orders the records of one origin.
+    `item_no`, which orders the records of one origin. `batch_bytes` limits the size of a consumer's micro-batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, batch_bytes: int | None = None):
+        self._batch_bytes = batch_bytes
         path, schema = f"{root}/{_checked_name(name)}", {**TOPIC_RECORD, "item_no": "int"}
         self._table = FolderTable(spark, path, schema, [by_day("day", "broker_time")], arrives_grouped=True)
 
@@ -48,23 +50,9 @@ class FolderTopic:
         return self._table.rows()
 
     def stream(self, checkpoint: str, start: str = "earliest", started_at: datetime | None = None) -> DataFrame:
-        """The records as a stream for the consumer with this checkpoint.
-
-        "latest" skips each partition up to its last record from before `started_at`, by default now. The
-        start is saved with the checkpoint, so the arguments only count the first time.
-        """
-        _check_start(start)
-        spark = self._table.spark
-        skips = Generations(spark, f"{checkpoint}/start", {"msg_partition": "bigint", "skipped_through": "bigint"})
-        has_started = skips.latest() or Files(spark, checkpoint).exists(f"{checkpoint}/metadata")
-        if start == "latest" and not has_started:
-            waiting = self.read().where(F.col("broker_time") < (started_at or datetime.now(UTC)))
-            skips.write(waiting.groupBy("msg_partition").agg(F.max("msg_offset").alias("skipped_through")))
-        records = self._table.stream()
-        if skips.latest():
-            unseen = F.coalesce(F.col("msg_offset") > F.col("skipped_through"), F.lit(True))
-            records = records.join(skips.read(), "msg_partition", "left").where(unseen)
-        return records.select(*self._table.schema)
+        """The records as a stream for the consumer with this checkpoint; see `from_position`."""
+        records = self._table.stream(self._batch_bytes).select(*self._table.schema)
+        return from_position(records, self.read, checkpoint, start, started_at)
 
 
 class KafkaTopic:
@@ -100,6 +88,27 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def from_position(
+    records: DataFrame, snapshot: Callable[[], DataFrame], checkpoint: str, start: str, started_at: datetime | None
+) -> DataFrame:
+    """A stream of stored topic records from a start position. `snapshot` reads the same records as a batch.
+
+    "latest" skips each partition up to its last record from before `started_at`, by default now. The
+    start is saved with the checkpoint, so the arguments only count the first time.
+    """
+    _check_start(start)
+    spark = records.sparkSession
+    skips = Generations(spark, f"{checkpoint}/start", {"msg_partition": "bigint", "skipped_through": "bigint"})
+    has_started = skips.latest() or set(Files(spark, checkpoint).names(checkpoint)) - {"start"}
+    if start == "latest" and not has_started:
+        waiting = snapshot().where(F.col("broker_time") < (started_at or datetime.now(UTC)))
+        skips.write(waiting.groupBy("msg_partition").agg(F.max("msg_offset").alias("skipped_through")))
+    if not skips.latest():
+        return records
+    unseen = F.coalesce(F.col("msg_offset") > F.col("skipped_through"), F.lit(True))
+    return records.join(skips.read(), "msg_partition", "left").where(unseen).select(*records.columns)
+
+
 def kafka_records(rows: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as topic records."""
     return rows.select(

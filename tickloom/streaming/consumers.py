@@ -1,4 +1,4 @@
-"""A consumer that accounts for what it reads from a topic."""
+"""Consumers that show, or account for, what they read from a topic."""
 
 from datetime import datetime
 
@@ -6,11 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.operators.monitoring import record_dump
 from tickloom.sinks.layout import by_bucket
-from tickloom.sinks.table import FolderTable
+from tickloom.sinks.table import BatchId, FolderTable
 from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import Run
 
+_LINE_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_LINE_FIELDS = "msg_partition long, msg_offset long, broker_time timestamp, payload_bytes long, payload_text string"
+
+
+def follow_topic(records: DataFrame, run: Run, output: str | None = None) -> StreamingQuery:
+    """Show each record as it comes, uncut, as one line of JSON: in the folder `output`, or else on the console."""
+    lines = record_dump(records).select(F.to_json(F.struct("*"), _LINE_FORMAT))
+    if output:
+        return run.start(lines.writeStream.format("text").option("path", output))
+
+    def show(batch_lines: DataFrame, _: BatchId) -> None:
+        for (line,) in batch_lines.toLocalIterator():
+            print(line)
+
+    return run.each_batch(lines, show)
+
+
+def read_followed(spark: SparkSession, output: str) -> DataFrame:
+    """The records that `follow_topic` has written to a folder."""
+    return spark.read.schema(_LINE_FIELDS).options(**_LINE_FORMAT).json(output)
+
 
 class ConsumerLedger:
     """The offsets, deliveries and bytes that one consumer has read from each partition of a topic."""

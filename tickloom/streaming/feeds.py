@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.rows import accepted
+from tickloom.files import Files
+from tickloom.operators.rows import accepted, rejected
 from tickloom.operators.trade_feed import accepted_ticks, decode_ticks, flatten_frames, tick_messages
 from tickloom.operators.visa_feed import decode_visa_records, parse_responses, visa_messages
 from tickloom.schemas import VISA_RECORD
@@ -14,7 +15,7 @@ from tickloom.sinks.quarantine import EmptyResponses, RejectedRecords
 from tickloom.sinks.table import BatchId, FolderTable
 from tickloom.sinks.tick_archive import TickArchive
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import Run
+from tickloom.streaming.runner import QueryGroup, Run
 
 
 def publish_ticks(frames: DataFrame, topic: Topic, run: Run, symbols: Sequence[str] = ()) -> StreamingQuery:
@@ -22,13 +23,16 @@ def publish_ticks(frames: DataFrame, topic: Topic, run: Run, symbols: Sequence[s
     return run.each_batch(tick_messages(flatten_frames(frames, symbols)), topic.publish)
 
 
-def archive_ticks(records: DataFrame, archive: TickArchive, rejects: RejectedRecords, run: Run) -> StreamingQuery:
+def archive_ticks(records: DataFrame, archive: TickArchive, rejects: RejectedRecords, run: Run) -> QueryGroup:
     """Append the valid records of the tick topic to the archive, and set the others aside."""
-
-    def store(decoded: DataFrame, batch: BatchId) -> None:
-        archive.append(accepted_ticks(decoded), batch)
-
-    return run.each_checked_batch(decode_ticks(records), store, rejects)
+    archiving, decoded = run.stage("ticks"), decode_ticks(records)
+    # Spark's file sink skips batch numbers that it has seen, even those of another checkpoint.
+    if archive.is_streamed() and not Files(records.sparkSession, run.checkpoint).exists(archiving.checkpoint):
+        raise ValueError("an archive can only be continued from the checkpoint that began it")
+    return QueryGroup(
+        archiving.start(archive.stream_writer(accepted_ticks(decoded))),
+        run.stage("rejects").each_batch(rejected(decoded), rejects.keep),
+    )
 
 
 def publish_visa_records(responses: DataFrame, topic: Topic, empties: EmptyResponses, run: Run) -> StreamingQuery:

@@ -1,12 +1,11 @@
 """Live views of the market, each a table that a stream keeps current.
 
 A tick counts however late it comes, so no watermark could ever clear Spark's state store. These views
-use their own table as the state instead: a batch is aggregated on its own and merged into the folders
-it touches. `period` is the span of one folder in seconds, and so bounds what a batch rewrites.
+use their own table as the state instead, and aggregate each batch on its own. Bars and quotes are merged
+into the folders that the batch touches, so that the files hold one row per key; `period` is the span of
+one folder in seconds. The other views only append their partial aggregates, and fold them when read.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +16,7 @@ from tickloom.operators.bars import merge_bars, mergeable_bars
 from tickloom.operators.rows import accepted
 from tickloom.operators.trade_feed import accepted_ticks, decode_ticks
 from tickloom.schemas import BAR
-from tickloom.sinks.layout import by_bucket, by_period
+from tickloom.sinks.layout import by_bucket, by_day, by_period
 from tickloom.sinks.quarantine import RejectedRecords
 from tickloom.sinks.table import BatchId, FolderTable
 from tickloom.streaming.runner import Run
@@ -59,36 +58,36 @@ class DistinctTrades:
 
 
 class QuoteBoard:
-    """Each symbol's latest price and the figures of its day. One row per symbol and day fits Spark's state store."""
+    """Each symbol's latest price and the figures of that day. This one row is all the state that a symbol has."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 4):
         self._table = FolderTable(spark, path, live.QUOTE, [by_bucket("symbol", buckets)])
 
     def start(self, ticks: DataFrame, run: Run) -> StreamingQuery:
-        def store(changed: DataFrame, batch: BatchId) -> None:
-            self._table.merge(live.newest_quotes(changed), live.newest_quotes, batch)
+        def store(quotes: DataFrame, batch: BatchId) -> None:
+            self._table.merge(live.merge_quotes(quotes), live.merge_quotes, batch)
 
-        return run.each_stateful_batch(live.daily_quotes(ticks), store, "update")
+        return run.each_batch(live.tick_quotes(ticks), store)
 
     def read(self) -> DataFrame:
-        return self._table.rows()
+        return self._table.rows().drop("msg_offset")
 
 
 class SlidingVwap:
     """The volume-weighted average price over the last `minutes`, for every minute."""
 
-    def __init__(self, spark: SparkSession, path: str, minutes: int = 5, period: int = HOUR):
+    def __init__(self, spark: SparkSession, path: str, minutes: int = 5):
         self._minutes = minutes
-        self._table = FolderTable(spark, path, live.VWAP_WINDOW, [by_period("window_end", period)])
+        self._table = FolderTable(spark, path, live.VWAP_WINDOW, [by_day("day", "window_end")])
 
     def start(self, ticks: DataFrame, run: Run) -> StreamingQuery:
         def store(rows: DataFrame, batch: BatchId) -> None:
-            self._table.merge(live.sliding_vwap(rows, self._minutes), live.merge_vwap, batch)
+            self._table.append(live.sliding_vwap(rows, self._minutes), batch)
 
         return run.each_batch(ticks.select("symbol", "trade_time", "last_px", "volume"), store)
 
     def read(self) -> DataFrame:
-        return self._table.rows()
+        return live.merge_vwap(self._table.rows())
 
 
 class TradingBursts:
@@ -96,32 +95,31 @@ class TradingBursts:
 
     def __init__(self, spark: SparkSession, path: str, gap: int = 30, period: int = HOUR):
         self._spans = {"gap": gap, "period": period}
-        self._table = FolderTable(spark, path, live.BURST, [by_period("first_trade", period)])
+        self._table = FolderTable(spark, path, live.BURST, [by_day("day", "first_trade")])
 
     def start(self, ticks: DataFrame, run: Run) -> StreamingQuery:
         def store(rows: DataFrame, batch: BatchId) -> None:
-            merge = partial(live.merge_period_bursts, **self._spans)
-            self._table.merge(live.period_bursts(rows, **self._spans), merge, batch)
+            self._table.append(live.period_bursts(rows, **self._spans), batch)
 
         return run.each_batch(ticks.select("symbol", "trade_time", "last_px", "volume"), store)
 
     def read(self) -> DataFrame:
-        return live.whole_bursts(self._table.rows(), **self._spans)
+        return live.whole_bursts(live.merge_period_bursts(self._table.rows(), **self._spans), **self._spans)
 
 
 class FilingsWithTrades:
     """Both feeds side by side: a company's visa records and the trading in its share, per window."""
 
-    def __init__(self, spark: SparkSession, path: str, minutes: int = 15, period: int = HOUR):
+    def __init__(self, spark: SparkSession, path: str, minutes: int = 15):
         self._minutes = minutes
-        self._table = FolderTable(spark, path, live.COMPANY_WINDOW, [by_period("window_end", period)])
+        self._table = FolderTable(spark, path, live.COMPANY_WINDOW, [by_day("day", "window_end")])
 
     def start(self, applications: DataFrame, ticks: DataFrame, run: Run) -> StreamingQuery:
         def store(parts: DataFrame, batch: BatchId) -> None:
-            self._table.merge(live.merge_company_windows(parts), live.merge_company_windows, batch)
+            self._table.append(live.merge_company_windows(parts), batch)
 
         return run.each_batch(live.company_windows(applications, ticks, self._minutes), store)
 
     def read(self) -> DataFrame:
         """The windows with visa records. Those with trades only are stored too, as a record may still come."""
-        return self._table.rows().where(F.col("records") > 0).drop("wages", "volume")
+        return live.merge_company_windows(self._table.rows()).where(F.col("records") > 0).drop("wages", "volume")

@@ -5,9 +5,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.session import unless_set
 from tickloom.sinks.quarantine import EmptyResponses, RejectedRecords
 from tickloom.sinks.table import BatchId
 from tickloom.workspace import cached, scratch_copy
@@ -15,6 +14,29 @@ from tickloom.workspace import cached, scratch_copy
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
 
+class QueryGroup:
+    """Streaming queries that make up one job. If one fails, the others are stopped."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self._queries = queries
+
+    def awaitTermination(self) -> None:
+        waiting = self._queries
+        try:
+            while waiting:
+                waiting = [query for query in waiting if not query.awaitTermination(1)]
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        for query in self._queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self._queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a job saves its position, and how long it runs.
@@ -30,6 +52,10 @@ class Run:
         """The run of one of several jobs that share a checkpoint folder."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
+
     def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Start calling `handle` for each micro-batch. After a failure the last batch comes again, with the same id."""
 
@@ -39,9 +65,7 @@ class Run:
             session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
             handle(rows, BatchId(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(identify).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(identify))
 
     def each_stateful_batch(self, stream: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
         """Like `each_batch`, for a stream that aggregates in Spark's state store.
@@ -55,10 +79,7 @@ class Run:
                 if not settled.isEmpty():
                     handle(settled, batch)
 
-        # The state keeps its first number of partitions for good, so fit that to the cluster.
-        spark = stream.sparkSession
-        with unless_set(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
-            return self.each_batch(stream, settle, mode)
+        return self.each_batch(stream, settle, mode)
 
     def each_checked_batch(
         self, checked: DataFrame, handle: BatchHandler, rejects: RejectedRecords | EmptyResponses

@@ -1,53 +1,84 @@
-"""The speed layer: the average lower wage bound per job title over 60-second windows, in three flavours."""
+"""The speed layer: the average lower wage bound per job title over 60-second windows."""
 
-import logging
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.times import MINUTE, period_end
 from tickloom.operators.rows import accepted
 from tickloom.operators.visa_feed import decode_visa_records
 from tickloom.operators.wages import WAGE_KEY, merge_wage_windows, wage_windows
-from tickloom.schemas import TOPIC_RECORD, VISA_RECORD
+from tickloom.schemas import TOPIC_RECORD, VISA_RECORD, WAGE_WINDOW
 from tickloom.sinks.jdbc import JdbcTable
+from tickloom.sinks.layout import by_bucket
 from tickloom.sinks.quarantine import RejectedRecords
 from tickloom.sinks.table import BatchId, FolderTable
 from tickloom.streaming.runner import Run
+from tickloom.workspace import cached
 
-log = logging.getLogger(__name__)
+_NEEDED = (*TOPIC_RECORD, "reason", "arrived_at", "job_title", "wage_range_from")
 
 
 def average_wages(records: DataFrame, table: FolderTable, rejects: RejectedRecords, run: Run) -> StreamingQuery:
     """Keep the wage table current from the visa topic, timed by the broker. A record counts however late it is.
 
-    No window ever closes, so the table itself is the state, and each batch is merged into it.
+    No window ever closes, so the table itself is the state, and each batch is merged into it. The schemas
+    of the source and of the result are printed at the start.
     """
-    typed = decode_visa_records(records)
-    log.info("Source schema:\n%s", typed.select(*VISA_RECORD).schema.treeString())
-    log.info("Result schema:\n%s", wage_windows(typed).schema.treeString())
+    return _keep_current(decode_visa_records(records), table, rejects, run)
 
-    def store(decoded: DataFrame, batch: BatchId) -> None:
-        table.merge(wage_windows(accepted(decoded)), merge_wage_windows, batch)
 
-    needed = typed.select(*TOPIC_RECORD, "reason", "arrived_at", "job_title", "wage_range_from")
-    return run.each_checked_batch(needed, store, rejects)
+def average_wages_by_clock(
+    records: DataFrame, table: FolderTable, rejects: RejectedRecords, run: Run
+) -> StreamingQuery:
+    """Like `average_wages`, with windows of the time at which records are processed.
+
+    Spark saves a batch's time with its position, so a replayed batch falls into the same window.
+    """
+    timed = decode_visa_records(records).withColumn("arrived_at", F.current_timestamp())
+    return _keep_current(timed, table, rejects, run)
 
 
 def append_closed_windows(
     applications: DataFrame, table: FolderTable | JdbcTable, run: Run, allowed_delay: str = "0 seconds"
 ) -> StreamingQuery:
-    """Append each window once, when a record shows that `allowed_delay` has passed since its end."""
+    """From records in time order, append each window once, when `allowed_delay` has passed since its end."""
     windows = wage_windows(applications.withWatermark("arrived_at", allowed_delay))
     return run.each_stateful_batch(windows, lambda closed, _: table.append_missing(closed, WAGE_KEY), "append")
 
 
-def average_wages_by_clock(records: DataFrame, table: FolderTable, run: Run) -> StreamingQuery:
-    """Keep the wage table current with windows of the time at which records are processed.
+def export_closed_windows(
+    records: DataFrame, table: FolderTable | JdbcTable, rejects: RejectedRecords, run: Run, delay_minutes: int = 1
+) -> StreamingQuery:
+    """Like `append_closed_windows`, for the raw topic, where nothing guarantees order.
 
-    Windows are written as they change, not when they close: a watermark only moves with new records, so
-    a quiet topic would hold its last window back. The watermark just clears old windows from the state.
+    A watermark drops late records without a trace. So this job holds its open windows in a table beside
+    the checkpoint, and a record whose window has closed is set aside with the reason `late`.
     """
-    timed = accepted(decode_visa_records(records)).withColumn("processed_at", F.current_timestamp())
-    windows = wage_windows(timed.withWatermark("processed_at", "1 minute"), "processed_at")
-    return run.each_stateful_batch(windows, lambda changed, batch: table.upsert(changed, WAGE_KEY, batch), "update")
+    recent = FolderTable(records.sparkSession, f"{run.checkpoint}/windows", WAGE_WINDOW, [by_bucket("job_title", 1)])
+
+    def closed_through() -> Column:
+        newest_end = recent.rows().agg(F.max(F.unix_seconds("window_end"))).first()[0]
+        return F.timestamp_seconds(F.lit(newest_end) - (delay_minutes + 1) * MINUTE)
+
+    def advance(decoded: DataFrame, batch: BatchId) -> None:
+        recent.prepare()
+        closed, end = closed_through(), F.col("window_end")
+        late = F.when(period_end("arrived_at", MINUTE) <= closed, "late")
+        checked = decoded.withColumn("reason", F.coalesce("reason", late))
+        with cached(checked):
+            rejects.keep(checked, batch)
+            recent.merge(wage_windows(accepted(checked)), lambda it: merge_wage_windows(it.where(end > closed)), batch)
+        table.append_missing(recent.rows().where(end <= closed_through()), WAGE_KEY)
+
+    return run.each_batch(decode_visa_records(records).select(*_NEEDED), advance)
+
+
+def _keep_current(typed: DataFrame, table: FolderTable, rejects: RejectedRecords, run: Run) -> StreamingQuery:
+    typed.select(*VISA_RECORD).printSchema()
+    wage_windows(typed).printSchema()
+
+    def store(decoded: DataFrame, batch: BatchId) -> None:
+        table.merge(wage_windows(accepted(decoded)), merge_wage_windows, batch)
+
+    return run.each_checked_batch(typed.select(*_NEEDED), store, rejects)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.alerts import ALERT, ANCHOR, advance_anchors, provisional_alerts, settle
+from tickloom.operators.alerts import ALERT, ANCHOR, advance_anchors, out_of_order, provisional_alerts, settle
 from tickloom.operators.lateness import SYMBOL_MARK, arrival_times, mark_late_ticks, watermark_steps
-from tickloom.schemas import TICK
+from tickloom.schemas import BAR, TICK
 from tickloom.sinks.layout import by_bucket, by_day
 from tickloom.sinks.table import BatchId, FolderTable, Partition
 from tickloom.streaming.runner import Run
@@ -57,9 +57,11 @@ class PriceMoveAlerts:
         self._limits = {"rise": rise, "fall": fall}
         self._anchors = FolderTable(spark, f"{path}/anchors", ANCHOR, [by_bucket("symbol", buckets)])
         self._alerts = FolderTable(spark, f"{path}/alerts", ALERT, [by_day("trade_date", "ts")])
+        skipped = {**BAR, "newest_ts": "timestamp"}
+        self._skipped = FolderTable(spark, f"{path}/out_of_order", skipped, [by_day("trade_date", "ts")])
 
     def start(self, bars: DataFrame, run: Run) -> StreamingQuery:
-        return run.each_batch(bars.select("symbol", "ts", "volume", "close_px"), self._advance)
+        return run.each_batch(bars.select(*BAR), self._advance)
 
     def final(self) -> DataFrame:
         """The appended alerts, which never change."""
@@ -69,8 +71,13 @@ class PriceMoveAlerts:
         """The final alerts, and those of the stream's newest minute as it stands."""
         return self.final().unionByName(provisional_alerts(self._anchors.rows(), **self._limits))
 
+    def out_of_order(self) -> DataFrame:
+        """The bars that were set aside, each with the `newest_ts` that its symbol had reached."""
+        return self._skipped.rows()
+
     def _advance(self, bars: DataFrame, batch: BatchId) -> None:
         self._anchors.prepare()
+        self._skipped.append(out_of_order(bars, self._anchors.rows()), batch)
         with scratch_copy(advance_anchors(bars, self._anchors.rows(), **self._limits)) as walked:
             alerts, anchors = settle(walked, **self._limits)
             self._alerts.append(alerts, batch)

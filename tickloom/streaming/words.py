@@ -1,6 +1,7 @@
 """Running word counts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.totals import count_words
@@ -10,17 +11,15 @@ from tickloom.streaming.runner import Run
 
 
 class RunningWordCounts:
-    """A table with each word's count so far. Spark's state store counts, and each batch delivers what changed."""
+    """Each word's count so far. Spark's state store counts, and each batch appends the counts that it changed."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
         schema = {"word": "string", "occurrences": "bigint"}
-        self._table = FolderTable(spark, path, schema, [by_bucket("word", buckets)])
+        self._updates = FolderTable(spark, path, schema, [by_bucket("word", buckets)])
 
     def start(self, texts: DataFrame, column: str, run: Run) -> StreamingQuery:
-        def store(changed: DataFrame, batch: BatchId) -> None:
-            self._table.upsert(changed, ["word"], batch)
-
-        return run.each_stateful_batch(count_words(texts, column), store, "update")
+        return run.each_stateful_batch(count_words(texts, column), self._updates.append, "update")
 
     def read(self) -> DataFrame:
-        return self._table.rows()
+        """Each word's latest count, which is its greatest."""
+        return self._updates.rows().groupBy("word").agg(F.max("occurrences").alias("occurrences"))
