@@ -33,7 +33,8 @@ def test_no_other_boundaries_pad_less(histogram, n_buckets):
 def test_counting_by_distinct_words_equals_encoding_the_whole_text(spark):
     draw = random.Random(1)
     parts = [" ", " ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "'s", "the", "é", "12", "!", "東"]
-    rows = ODD_TEXTS + [(n, "".join(draw.choices(parts, k=30))) for n in range(500)] + [(0, "<|endoftext|>")]
+    rows = ODD_TEXTS + [(n, "".join(draw.choices(parts, k=30))) for n in range(500)]
+    rows += [(0, "<|endoftext|>"), (0, " " * 2_000_000 + "x"), (0, "x" + " " * 4097 + "x"), (0, "x" * 2_000_000)]
     tokenizer, docs = Tokenizer(), texts(spark, rows)
     counts = rows_of(docs.select(tokenizer.token_count("text"), F.size(tokenizer.token_ids("text"))))
     assert all(fast == whole for fast, whole in counts)

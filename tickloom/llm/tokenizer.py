@@ -13,8 +13,9 @@ from tickloom.llm.words import bounds_of, byte_set, bytes_of, encode_pieces, map
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE vocabularies of this family cut a text into the pieces that merges stay inside.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of this family cut a text into the pieces that merges stay inside. A very
+# long run of white space becomes several pieces here, since one would overflow the matcher's stack.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,4096}(?!\S)|\s+"""
 # The first bytes of all control and white-space characters in UTF-8.
 _MAY_BE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
