@@ -21,6 +21,10 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if not name.startswith(("_", ".")))
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, for libraries that don't know Spark's default file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """The number of parts in the absolute path."""
         return self._system.makeQualified(self._path(path)).depth()
