@@ -161,6 +161,11 @@ class FolderTable:
             rows, lambda stored: without_keys_of(stored, rows, keys).unionByName(rows.select(*self.schema)), batch
         )
 
+    def compact(self, combine: Callable[[DataFrame], DataFrame], folders: Iterable[str] | None = None) -> None:
+        """Fold appended partial aggregates into one row per key, in these folders or in all; see `merge`."""
+        self.prepare()
+        self._commit(combine(self.read(folders).select(*self.schema)), _REPLACE, None)
+
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition columns, each folder's together. A hot folder is split over several tasks."""
         derived = (partition.value.alias(partition.name) for partition in self.partitions)

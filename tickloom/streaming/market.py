@@ -6,6 +6,10 @@ into the folders that the batch touches, so that the files hold one row per key;
 one folder in seconds. The other views only append their partial aggregates, and fold them when read.
 """
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +19,7 @@ from tickloom.operators import live
 from tickloom.operators.bars import merge_bars, mergeable_bars
 from tickloom.operators.rows import accepted
 from tickloom.operators.trade_feed import accepted_ticks, decode_ticks
-from tickloom.schemas import BAR
+from tickloom.schemas import BAR, Schema
 from tickloom.sinks.layout import by_bucket, by_day, by_period
 from tickloom.sinks.quarantine import RejectedRecords
 from tickloom.sinks.table import BatchId, FolderTable
@@ -73,12 +77,26 @@ class QuoteBoard:
         return self._table.rows().drop("msg_offset")
 
 
-class SlidingVwap:
+class _AppendedView:
+    """A view whose table holds the partial aggregates of every batch, in one folder per day."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, time: str, fold: Callable):
+        self._table, self._fold = FolderTable(spark, path, schema, [by_day("day", time)]), fold
+
+    def compact(self, day: date) -> None:
+        """Store a day's rows folded, which makes reading cheaper. The stream must be stopped meanwhile."""
+        self._table.compact(self._fold, [day.isoformat()])
+
+    def read(self) -> DataFrame:
+        return self._fold(self._table.rows())
+
+
+class SlidingVwap(_AppendedView):
     """The volume-weighted average price over the last `minutes`, for every minute."""
 
     def __init__(self, spark: SparkSession, path: str, minutes: int = 5):
         self._minutes = minutes
-        self._table = FolderTable(spark, path, live.VWAP_WINDOW, [by_day("day", "window_end")])
+        super().__init__(spark, path, live.VWAP_WINDOW, "window_end", live.merge_vwap)
 
     def start(self, ticks: DataFrame, run: Run) -> StreamingQuery:
         def store(rows: DataFrame, batch: BatchId) -> None:
@@ -86,16 +104,13 @@ class SlidingVwap:
 
         return run.each_batch(ticks.select("symbol", "trade_time", "last_px", "volume"), store)
 
-    def read(self) -> DataFrame:
-        return live.merge_vwap(self._table.rows())
-
 
-class TradingBursts:
+class TradingBursts(_AppendedView):
     """Each symbol's runs of ticks that are at most `gap` seconds apart. A late tick can join two of them."""
 
     def __init__(self, spark: SparkSession, path: str, gap: int = 30, period: int = HOUR):
         self._spans = {"gap": gap, "period": period}
-        self._table = FolderTable(spark, path, live.BURST, [by_day("day", "first_trade")])
+        super().__init__(spark, path, live.BURST, "first_trade", partial(live.merge_period_bursts, **self._spans))
 
     def start(self, ticks: DataFrame, run: Run) -> StreamingQuery:
         def store(rows: DataFrame, batch: BatchId) -> None:
@@ -104,15 +119,15 @@ class TradingBursts:
         return run.each_batch(ticks.select("symbol", "trade_time", "last_px", "volume"), store)
 
     def read(self) -> DataFrame:
-        return live.whole_bursts(live.merge_period_bursts(self._table.rows(), **self._spans), **self._spans)
+        return live.whole_bursts(super().read(), **self._spans)
 
 
-class FilingsWithTrades:
+class FilingsWithTrades(_AppendedView):
     """Both feeds side by side: a company's visa records and the trading in its share, per window."""
 
     def __init__(self, spark: SparkSession, path: str, minutes: int = 15):
         self._minutes = minutes
-        self._table = FolderTable(spark, path, live.COMPANY_WINDOW, [by_day("day", "window_end")])
+        super().__init__(spark, path, live.COMPANY_WINDOW, "window_end", live.merge_company_windows)
 
     def start(self, applications: DataFrame, ticks: DataFrame, run: Run) -> StreamingQuery:
         def store(parts: DataFrame, batch: BatchId) -> None:
@@ -122,4 +137,4 @@ class FilingsWithTrades:
 
     def read(self) -> DataFrame:
         """The windows with visa records. Those with trades only are stored too, as a record may still come."""
-        return live.merge_company_windows(self._table.rows()).where(F.col("records") > 0).drop("wages", "volume")
+        return super().read().where(F.col("records") > 0).drop("wages", "volume")

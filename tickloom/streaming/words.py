@@ -21,5 +21,12 @@ class RunningWordCounts:
         return run.each_stateful_batch(count_words(texts, column), self._updates.append, "update")
 
     def read(self) -> DataFrame:
-        """Each word's latest count, which is its greatest."""
-        return self._updates.rows().groupBy("word").agg(F.max("occurrences").alias("occurrences"))
+        return _latest_counts(self._updates.rows())
+
+    def compact(self) -> None:
+        """Store only the latest counts, which makes reading cheaper. The stream must be stopped meanwhile."""
+        self._updates.compact(_latest_counts)
+
+
+def _latest_counts(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("word").agg(F.max("occurrences").alias("occurrences"))
