@@ -82,11 +82,14 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
-def test_files_roll_and_are_read_in_parallel(spark, tmp_path):
+def test_files_roll_and_only_committed_ones_are_read_in_parallel(spark, tmp_path):
     number = F.col("id").cast("string")
     records = spark.range(200, numPartitions=1).select(F.create_map(F.lit("N"), number), number.cast("binary"))
     write_warc(records.toDF("headers", "block"), tmp_path.as_uri(), gzip_level=0, file_bytes=1000)
-    assert len(list(tmp_path.iterdir())) == len(list(tmp_path.glob("*.warc"))) > 5
+    first, *others = tmp_path.glob("*.warc")
+    assert len(others) > 4
+    # What an attempt on a lost executor might leave behind.
+    first.with_stem(f"{first.stem}-lost").write_bytes(first.read_bytes()[:-9])
     stored = read_warc(spark, str(tmp_path)).select("payload", F.spark_partition_id()).collect()
     assert sorted(int(payload) for payload, _ in stored) == list(range(200))
     assert len({partition for _, partition in stored}) >= min(spark.sparkContext.defaultParallelism, 2)
@@ -101,7 +104,7 @@ def test_pages_survive_the_round_trip_and_equal_payloads_are_stored_once(spark,
     records = resolve_revisits(read_responses(spark, str(tmp_path)), read_revisits(spark, str(tmp_path)))
     revisits = records.where("record_type = 'revisit'").select("page_id", "refers_to")
     assert_rows(revisits, [(1, 7), (3, 7), (None, 7), (10, 11)])
-    stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir())
+    stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
     assert stored.count(page.encode()) == 2
     assert stored.count(b"sha1:" + base64.b32encode(hashlib.sha1(page.encode()).digest())) == 5
     assert stored.count(b"WARC-Date: 2024-02-28T03:04:05Z\r\n") == len(pages)

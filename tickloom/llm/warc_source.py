@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.files import Files
 from tickloom.llm.batches import batches_of, rows_of
 from tickloom.llm.warc_format import encode_record, gzip_member, payload_of, scan_records
 
@@ -56,6 +57,8 @@ _COMPARISONS = {
 }
 
 _FILE_BYTES = 128 << 20
+# How the names of the writer's archives and manifests begin.
+_ATTEMPT, _MANIFEST = "task-attempt-", "_committed-"
 
 
 def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS)) -> DataFrame:
@@ -66,8 +69,9 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COL
     Python source, so call this once for each side of a self-join or union.
     """
     _register(spark)
+    location = Files(spark, path).qualified(path)
     reader = spark.read.format("warc").schema(_ddl(dict.fromkeys(["file", *columns])))
-    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
+    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(location)
     # Without any filter to push, Spark would reuse the reader of the query before, with that query's filters.
     return records.where(F.col("file").isNotNull()).select(*columns)
 
@@ -76,7 +80,8 @@ def write_warc(records: DataFrame, folder: str, gzip_level: int = 1, file_bytes:
     """Add records, given as a map `headers` and a binary `block`, to a folder. Level 0 writes plain files."""
     _register(records.sparkSession)
     writer = records.select("headers", "block").write.format("warc").mode("append")
-    writer.options(gzipLevel=gzip_level, fileBytes=file_bytes).save(folder)
+    location = Files(records.sparkSession, folder).qualified(folder)
+    writer.options(gzipLevel=gzip_level, fileBytes=file_bytes).save(location)
 
 
 class WarcSource(datasource.DataSource):
@@ -133,9 +138,14 @@ class WarcReader(datasource.DataSourceReader):
     def _archives(self) -> list[fs.FileInfo]:
         if (info := self._files.get_file_info(self._path)).is_file:
             return [info]
-        found = self._files.get_file_info(fs.FileSelector(self._path, recursive=True))
-        archives = (it for it in found if it.is_file and it.path.endswith((".warc", ".warc.gz")))
-        return sorted(archives, key=lambda archive: archive.path)
+        found = [it for it in self._files.get_file_info(fs.FileSelector(self._path, recursive=True)) if it.is_file]
+        committed = set()
+        for manifest in (it for it in found if it.base_name.startswith(_MANIFEST)):
+            with self._files.open_input_stream(manifest.path) as file:
+                committed.update(file.read().decode().split())
+        archives = (it for it in found if it.path.endswith((".warc", ".warc.gz")))
+        valid = (it for it in archives if it.base_name in committed or not it.base_name.startswith(_ATTEMPT))
+        return sorted(valid, key=lambda archive: archive.path)
 
     def _rows(self, path: str) -> Iterator[list]:
         names = self._schema.names
@@ -151,11 +161,14 @@ class WarcReader(datasource.DataSourceReader):
 
 @dataclass
 class _Written(datasource.WriterCommitMessage):
-    paths: list[str]
+    names: list[str]
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Tasks write files that end in `.open`. Only those of the attempts that Spark accepts get their real name."""
+    """Tasks write their files in place. One manifest then commits those of the attempts that Spark accepted.
+
+    No archive is renamed, which on an object store would copy it. The reader skips uncommitted ones.
+    """
 
     def __init__(self, location: str, gzip_level: int, file_bytes: int):
         self._files, self._folder = _file_system(location)
@@ -165,22 +178,23 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         records = (encode_record(headers or (), block or b"") for headers, block in rows_of(iterator))
         members = (gzip_member(record, self._gzip_level) for record in records) if self._gzip_level else records
-        paths = []
+        names = []
         for first in members:
-            paths.append(f"{self._folder}/{uuid.uuid4().hex}.warc{'.gz' if self._gzip_level else ''}")
-            with self._files.open_output_stream(f"{paths[-1]}.open", compression=None, buffer_size=1 << 20) as file:
+            names.append(f"{_ATTEMPT}{uuid.uuid4().hex}.warc{'.gz' if self._gzip_level else ''}")
+            with self._create(names[-1]) as file:
                 written = file.write(first)
                 while written < self._file_bytes and (member := next(members, None)):
                     written += file.write(member)
-        return _Written(paths)
+        return _Written(names)
 
     def commit(self, messages: list[_Written]) -> None:
-        for path in chain.from_iterable(message.paths for message in messages):
-            self._files.move(f"{path}.open", path)
+        manifest = f"{_MANIFEST}{uuid.uuid4().hex}"
+        with self._create(f".{manifest}") as file:
+            file.write("".join(f"{name}\n" for message in messages for name in message.names).encode())
+        self._files.move(f"{self._folder}/.{manifest}", f"{self._folder}/{manifest}")
 
-    def abort(self, messages: list[_Written | None]) -> None:
-        for path in chain.from_iterable(message.paths for message in messages if message):
-            self._files.delete_file(f"{path}.open")
+    def _create(self, name: str) -> pa.NativeFile:
+        return self._files.open_output_stream(f"{self._folder}/{name}", compression=None, buffer_size=1 << 20)
 
 
 def _register(spark: SparkSession) -> None:
@@ -195,7 +209,7 @@ def _ddl(columns: Iterable[str]) -> str:
 def _file_system(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:") or ":/" not in location:
         return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
 def _header_value(column: str, path: str, headers: dict[str, str]) -> object:
