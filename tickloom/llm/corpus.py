@@ -42,6 +42,6 @@ def unwrapped(rows: DataFrame, /, **results: Column) -> DataFrame:
 
 
 def one_row_per_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One row for each `key` that the single column of `wanted` lists. A hash of the whole row settles ties."""
-    found = wrapped(rows, key=key).join(wanted.toDF("key"), "key", "left_semi")
-    return unwrapped(top_per_key(found, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1))
+    """One row for each `key` of the distinct ones in `wanted`. A hash of the whole row settles ties."""
+    distinct = top_per_key(wrapped(rows, key=key), ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
+    return unwrapped(distinct.join(wanted.toDF("key"), "key"))

@@ -34,7 +34,7 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each group, that with the smallest id. Of rows with the same id and text, one stays."""
     keepers = _grouped(docs, similarity).where(F.col("document") == F.col("keeper")).select("keeper")
-    return one_row_per_key(docs, identity(), materialize(keepers))
+    return one_row_per_key(docs, identity(), materialize(keepers.distinct()))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
