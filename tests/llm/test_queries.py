@@ -12,6 +12,7 @@ import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_matches_sql, assert_rows, data_dir, frame
 from tickloom.llm import queries
+from tickloom.llm.__main__ import main
 from tickloom.llm.corpus import TABLES, read_corpus
 from tickloom.plans.statements import load_statements
 from tickloom.workspace import materialize
@@ -35,16 +36,17 @@ def test_a_query_matches_its_statement(spark, name):
 def test_a_classifier_finds_both_classes_among_held_out_documents(spark, query, label):
     folder = data_dir("sf0.1")
     scored = materialize(query(spark, folder))
-    assert scored.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert dict(scored.dtypes[:4]) == {"doc_id": "bigint", "held_out": "boolean", "score": "double", "predicted": "int"}
     assert scored.where(F.col("score").between(0, 1)).count() == read_corpus(spark, folder, "documents").count()
     tested = scored.where("held_out").join(read_corpus(spark, folder, "labels"), "doc_id")
     recalls = dict(tested.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect())
     assert recalls[0] > 0.97 and recalls[1] > 0.9
 
 
-def test_the_rules_keep_good_documents_that_pass_the_base_rules(spark):
-    folder = data_dir("sf0.01")
-    verdicts = queries.rule_verdicts(spark, folder).join(read_corpus(spark, folder, "labels"), "doc_id").collect()
+def test_the_rules_keep_good_documents_that_pass_the_base_rules(spark, tmp_path):
+    folder, output = data_dir("sf0.01"), str(tmp_path / "verdicts")
+    main(["rule_verdicts", "--data", folder, "--output", output])
+    verdicts = spark.read.parquet(output).join(read_corpus(spark, folder, "labels"), "doc_id").collect()
     assert all(row.base_failed == (row.n_words < 20 or 10 * row.n_repeat_words > 3 * row.n_words) for row in verdicts)
     assert not any(row.kept and row.base_failed for row in verdicts)
     agreements = [row.kept == row.quality for row in verdicts if not row.base_failed]
