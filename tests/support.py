@@ -55,6 +55,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             conf.setConfString(name, value)
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run a query, and return the plan that adaptive execution settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each landed table in the folder."""
     connection = duckdb.connect()

@@ -7,10 +7,9 @@ from datetime import date
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, data_files, rows_of, settings
+from tests.support import assert_rows, data_dir, data_files, final_plan, rows_of, settings
 from tickloom.functions.times import on_day
 from tickloom.operators import alerts
 from tickloom.operators.rows import join_summary
@@ -34,11 +33,6 @@ def data() -> str:
     return data_dir("sf0.01")
 
 
-def final_plan(result: DataFrame) -> str:
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 def test_minute_bars_take_one_shuffle_of_partial_bars(spark, data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(named_queries()["ohlcv_minute_bars"](spark, data))
