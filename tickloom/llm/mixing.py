@@ -66,12 +66,14 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
 
     def in_blocks(sized: DataFrame) -> DataFrame:
         n_blocks = F.ceil(F.col("source_tokens") / recipe.block_tokens)
-        return sized.join(sources, "source").withColumn("block", F.pmod("lot", n_blocks))
+        # With the source inside one key, Spark can't keep the rows partitioned by a hot source alone.
+        block = F.struct("source", F.pmod("lot", n_blocks).alias("number"))
+        return sized.join(sources, "source").withColumn("block", block)
 
-    so_far = Window.partitionBy("source", "block").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("block").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
     drawn = (
         in_blocks(rows)
-        .join(_block_visits(in_blocks(sizes), recipe.seed), ["source", "block"])
+        .join(_block_visits(in_blocks(sizes), recipe.seed), "block")
         .withColumn("end_in_block", F.sum("tokens").over(so_far))
         .select("*", F.inline("visits"))
         .withColumn("end", F.col("tokens_before") + F.col("end_in_block"))
@@ -146,14 +148,14 @@ def _block_visits(sizes: DataFrame, seed: int) -> DataFrame:
     last_epoch = F.ceil(F.col("budget") / F.col("source_tokens")).cast("int") - 1
     visits = (
         sizes.where(F.col("budget") > 0)
-        .groupBy("source", "block", "budget", "source_tokens")
+        .groupBy("block", "budget", "source_tokens")
         .agg(F.sum("tokens").alias("tokens"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("turn", F.xxhash64("source", "block", "epoch", F.lit(seed)))
+        .withColumns({"source": F.col("block.source"), "turn": F.xxhash64("block", "epoch", F.lit(seed))})
     )
     return (
         with_prefix_sums(visits, ["epoch", "turn", "block"], ["tokens"], keys=["source"])
         .where(F.col("tokens_before") <= F.col("budget"))
-        .groupBy("source", "block")
+        .groupBy("block")
         .agg(F.collect_list(F.struct("epoch", "tokens_before")).alias("visits"))
     )
