@@ -27,6 +27,7 @@ TOXIC = [
     "You are not clever but an idiot",
     "He said hello; «you imbecile»",
     f"{prose(30_000, seed=1)} I will shoot you.",
+    f"{prose(30_000, seed=2)} Idiots. {prose(36, seed=3)} Morons. {prose(36, seed=4)} Scum.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -39,6 +40,7 @@ HARMLESS = [
     "Thank you. Take out the trash",
     "Thank you\nidiot",
     "The Idiot is a novel",
+    f"The Idiot is a novel. {prose(1200, seed=5)} " * 10,
     "An idiotypic antibody in Scunthorpe",
 ]
 
@@ -94,8 +96,8 @@ def test_the_lexicon_learns_words_and_stems_but_not_the_words_of_copies(spark):
     labels = [(n, int(not 40 <= n < 400)) for n in range(701)] + [(None, 1), (5, None)]
     lexicon = learn_lexicon(with_clashes(texts(spark, rows)), frame(spark, LABEL, labels))
     assert {term[:4] for term in lexicon.keys() - ABUSE.keys()} == {"grob", "snar"}
-    unseen = texts(spark, [(1, "you snarfzz"), (2, "you harmlessly")])
-    assert_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(2,)])
+    unseen = texts(spark, [(1, "you snarfzz"), (2, "you harmlessly"), (3, "you grobnik"), (4, "you grobe")])
+    assert_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(2,), (4,)])
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)]])

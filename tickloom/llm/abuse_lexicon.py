@@ -101,25 +101,31 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
 def _count_terms(labelled: DataFrame) -> DataFrame:
     """The `toxic_uses` and `clean_uses` of each `term` that several toxic documents have.
 
-    A document uses a term once for each different word that the term stands for.
+    A document uses a term once for each different word that the term stands for. A stem gets no credit for
+    its most telling word, so "pathetic" alone can't put "path" under suspicion.
     """
-
-    def add_up(uses: DataFrame, key: str) -> DataFrame:
-        counts = (F.sum(name).alias(name) for name in ("toxic_uses", "clean_uses"))
-        return uses.groupBy(key).agg(*counts, F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
-
-    label, word = F.col("label"), F.col("word")
+    label, word, toxic = F.col("label"), F.col("word"), F.col("toxic_uses")
     toxic_id = F.when(label == 1, F.col("doc_id"))
-    uses = labelled.select(
-        label.alias("toxic_uses"),
-        (1 - label).alias("clean_uses"),
-        toxic_id.alias("first_id"),
-        toxic_id.alias("last_id"),
-        F.explode(map_texts("text", _distinct_words, "array<string>")).alias("word"),
-    )
     stems = (F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*"))) for length in _STEM_LENGTHS)
-    terms = add_up(uses, "word").withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
-    return add_up(terms, "term").where(F.col("first_id") < F.col("last_id"))
+    uncredited = F.when(F.col("term").endswith("*"), F.max(toxic)).otherwise(0)
+    return (
+        labelled.withColumn("word", F.explode(map_texts("text", _distinct_words, "array<string>")))
+        .groupBy("word")
+        .agg(
+            F.sum(label).alias("toxic_uses"),
+            F.sum(1 - label).alias("clean_uses"),
+            F.min(toxic_id).alias("first_id"),
+            F.max(toxic_id).alias("last_id"),
+        )
+        .withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
+        .groupBy("term")
+        .agg(
+            (F.sum(toxic) - uncredited).alias("toxic_uses"),
+            F.sum("clean_uses").alias("clean_uses"),
+            (F.min("first_id") < F.max("last_id")).alias("in_several"),
+        )
+        .where(F.col("in_several") & (toxic > 0))
+    )
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:

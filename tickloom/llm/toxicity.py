@@ -18,14 +18,17 @@ THRESHOLD = 0.7
 
 _CLAUSE_ENDS = b".!?;\n"
 _CUE_SYMBOLS = {word: int(symbol) for symbol, words in CUES.items() for word in words.split()}
-# In a text of this many words, the clauses other than the worst count half.
+# In a text of this many words, a clause gains half the weight of the others.
 _DILUTION_WORDS = 100
+# However long the text, it gains at least this share of the weight within this many words.
+_NEARBY_SHARE, _NEARBY_WORDS = 0.15, 150
 
 
 class _Clauses(NamedTuple):
-    """Matched clauses, in the order of their texts: their bytes, their gravest pattern and their weight."""
+    """Matched clauses, in the order of their texts: first matched word, bytes, gravest pattern and weight."""
 
     text_of: np.ndarray
+    places: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     patterns: np.ndarray
@@ -35,10 +38,10 @@ class _Clauses(NamedTuple):
 def score_toxicity(docs: DataFrame, lexicon: Mapping[str, float] = ABUSE) -> DataFrame:
     """For each row: `doc_id`, `score` from 0 to 1, and `n_clauses`, the number of matched clauses.
 
-    The worst clause counts in full, wherever it stands in however long a text. The others count by how
-    dense they are. One aimed insult or threat passes `THRESHOLD`, and so does repeated name-calling; one
-    stray word, or a negated or reported insult, does not. Null and empty texts score 0. Repeated rows and
-    null ids each keep their row, other columns are ignored, and no rows give none.
+    A text scores as its worst clause, which gains from the clauses around it, so no amount of harmless
+    text hides an abusive passage. One aimed insult or threat passes `THRESHOLD`, and so does repeated
+    name-calling; one stray word, or a negated or reported insult, does not. Null and empty texts score 0.
+    Repeated rows and null ids each keep their row, other columns are ignored, and no rows give none.
     """
     return docs.select("doc_id", _toxicity(lexicon).alias("toxicity")).select("doc_id", "toxicity.*")
 
@@ -63,10 +66,17 @@ def _toxicity(lexicon: Mapping[str, float]) -> Column:
 def _score(texts: pa.Array, grammar: Transducer, lexicon: Mapping[str, float]) -> pa.Array:
     words = split_terms(texts)
     clauses = _match(words, grammar, lexicon)
-    worst = np.zeros(len(texts))
-    np.maximum.at(worst, clauses.text_of, clauses.weights)
-    others = np.bincount(clauses.text_of, clauses.weights, len(texts)) - worst
-    evidence = worst + others / (1 + np.diff(words.bounds) / _DILUTION_WORDS)
+    first, last = words.bounds[clauses.text_of], words.bounds[clauses.text_of + 1]
+    weight_before = np.concatenate([[0], np.cumsum(clauses.weights)])
+
+    def others(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        before_start, before_end = weight_before[np.searchsorted(clauses.places, [start, end])]
+        return before_end - before_start - clauses.weights
+
+    in_text = others(first, last) / (1 + (last - first) / _DILUTION_WORDS)
+    nearby = others(np.maximum(clauses.places - _NEARBY_WORDS, first), np.minimum(clauses.places + _NEARBY_WORDS, last))
+    evidence = np.zeros(len(texts))
+    np.maximum.at(evidence, clauses.text_of, (clauses.weights + np.maximum(in_text, _NEARBY_SHARE * nearby)).round(9))
     n_clauses = np.bincount(clauses.text_of, minlength=len(texts))
     return pa.StructArray.from_arrays([1 - np.exp(-evidence), n_clauses], ["score", "n_clauses"])
 
@@ -74,7 +84,7 @@ def _score(texts: pa.Array, grammar: Transducer, lexicon: Mapping[str, float]) -
 def _quote(texts: pa.Array, grammar: Transducer, lexicon: Mapping[str, float]) -> pa.Array:
     words = split_terms(texts)
     quotes = [[] for _ in range(len(texts))]
-    for text, start, end, pattern, weight in zip(*_match(words, grammar, lexicon), strict=True):
+    for text, _, start, end, pattern, weight in zip(*_match(words, grammar, lexicon), strict=True):
         quotes[text].append((words.data[start:end].tobytes().decode().strip(), Symbol(pattern).name.lower(), weight))
     fields = {"clause": pa.string(), "pattern": pa.string(), "weight": pa.float64()}
     return pa.array(quotes, pa.list_(pa.struct(fields)))
@@ -102,6 +112,7 @@ def _match(words: Words, grammar: Transducer, lexicon: Mapping[str, float]) -> _
     clauses, firsts = np.unique(clause_of[matched], return_index=True)
     return _Clauses(
         words.text_of[matched[firsts]],
+        matched[firsts],
         byte_bounds[clauses],
         byte_bounds[clauses + 1],
         np.maximum.reduceat(outputs[is_match], firsts),
