@@ -59,7 +59,7 @@ PARQUET = FileFormat("parquet")
 
 @dataclass
 class FolderTable:
-    """A table at `path`. Rows with equal `cluster_by` values go to the same files, sorted by `sort_by`.
+    """A table at `path`, whose files are sorted by `sort_by`.
 
     `arrives_grouped` says that each task's rows fall into few folders anyway, as they do when a stream
     is stored by its time of arrival. Such rows are written without a shuffle.
@@ -69,7 +69,6 @@ class FolderTable:
     path: str
     schema: Schema
     partitions: Sequence[Partition]
-    cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     arrives_grouped: bool = False
     not_null: bool = False
@@ -171,7 +170,7 @@ class FolderTable:
         derived = (partition.value.alias(partition.name) for partition in self.partitions)
         own = (self._checked(name) for name in self.schema if name not in self._partition_names)
         placed = rows.select(*own, *derived)
-        return placed if self.arrives_grouped else placed.hint("rebalance", *self._partition_names, *self.cluster_by)
+        return placed if self.arrives_grouped else placed.hint("rebalance", *self._partition_names)
 
     def _rewrite(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame], batch: BatchId | None) -> None:
         if not self._is_new(batch):

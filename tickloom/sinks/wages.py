@@ -13,7 +13,7 @@ SERVED_WAGE_COLUMNS = ("job_title", "window_end", "average_lower_bound")
 
 def wage_table(spark: SparkSession, path: str, period: int = HOUR) -> FolderTable:
     """The table as Parquet, one folder per `period` seconds. It keeps the counts that merging needs."""
-    return FolderTable(spark, path, WAGE_WINDOW, [by_period("window_end", period)], cluster_by=["job_title"])
+    return FolderTable(spark, path, WAGE_WINDOW, [by_period("window_end", period)])
 
 
 def jdbc_wage_table(spark: SparkSession, url: str, name: str, **options: str) -> JdbcTable:
