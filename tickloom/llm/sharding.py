@@ -23,7 +23,7 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, order: Sequence[
 
     Nulls sort first, and a size that is null or below 1 counts as 1. Rows that tie on `order`, as repeated
     rows do, take consecutive places, the smaller first. No rows give none. All given columns are kept,
-    but for those named like the added ones.
+    but for those named like the added ones. They are sorted and stored on the way, so give only those needed.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
