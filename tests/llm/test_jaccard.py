@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, prose, texts, with_clashes, words_of
 from tests.support import assert_rows
+from tickloom.llm import jaccard
 from tickloom.llm.block_product import least_linked, similar_rows
-from tickloom.llm.incidence import Similarity, matrix_rows, neighbourhoods, shingle_documents
+from tickloom.llm.incidence import Similarity
 from tickloom.llm.jaccard import drop_near_copies, group_near_copies, similar_pairs
 
 
@@ -105,16 +107,22 @@ def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
     assert_rows(survivors.select("doc_id", "text"), kept)
 
 
-def test_work_grows_with_the_rows_of_hot_groups_and_not_with_their_pairs(spark):
-    base, passage, similarity = prose(150, seed=1).split(), prose(100, seed=2), Similarity(3, 90)
-    near = [(n, " ".join([*base[: n % 150], f"own{n}", *base[n % 150 + 1 :]])) for n in range(1500)]
-    templated = [(n, f"{passage} " + " ".join(f"own{n}.{k}" for k in range(8))) for n in range(1500, 3000)]
-    docs = texts(spark, near + templated)
-    members = neighbourhoods(matrix_rows(shingle_documents(docs, similarity)), similarity)
-    assert members.select("row").distinct().count() == len(near)
-    assert members.count() <= 3 * len(near)
-    groups = group_near_copies(docs, similarity).select("doc_id", "component_id")
-    assert_rows(groups, [(n, 0 if n < 1500 else n) for n in range(3000)])
+def test_work_grows_with_the_rows_of_hot_groups_and_not_with_their_pairs(spark, monkeypatch):
+    base, passage = [f"word{n}" for n in range(154)], prose(100, seed=2)
+
+    def copy(number, *places):
+        return number, " ".join(f"own{number}" if place in places else word for place, word in enumerate(base))
+
+    near = [copy(n, n % 150) for n in range(1000)]
+    # These have lost nine shingles. They link only with the shortened text, and only if they keep all of it.
+    fringe = [copy(n, 5 + n % 40, 50 + n % 41, 100 + n % 43) for n in range(1000, 2000)]
+    shortened = [(2000, " ".join(base[:-9])), copy(2001, *range(145, 154))]
+    templated = [(n, f"{passage} " + " ".join(f"own{n}.{k}" for k in range(8))) for n in range(2002, 3000)]
+    tiled = Mock(wraps=jaccard._with_sets)
+    monkeypatch.setattr(jaccard, "_with_sets", tiled)
+    groups = group_near_copies(texts(spark, near + fringe + shortened + templated), Similarity(3, 90))
+    assert_rows(groups.drop("n_shingles"), [(n, 0 if n < 1000 or n in (2000, 2001) else n) for n in range(3000)])
+    assert sum(call.args[0].count() for call in tiled.call_args_list) < 2 * 3000
 
 
 def test_an_empty_table(spark):

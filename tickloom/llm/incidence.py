@@ -66,31 +66,36 @@ def matrix_rows(sets: DataFrame) -> DataFrame:
 
 
 def neighbourhoods(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Groups of rows (`hub`, `row`, `size`) such that every similar pair lies together in at least one.
+    """Groups of rows (`hub`, `row`, `size`, `reach`) such that every similar pair meets within reach in at least one.
 
     Each rare column sends its rows to the group of its most typical row, the hub. Near copies share many
-    rare columns but few hubs, so each is sent only a few times.
+    rare columns but few hubs, so each is sent only a few times. `reach` is the size of the largest partner
+    that the row can have there.
     """
     cells, keys = _rare_cells(rows, similarity.percent), ["shingle", "size_class"]
     columns = (
         cells.groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-            F.max(F.struct("typicality", "row"))["row"].alias("hub"),
-        )
+        .agg(F.count("*").alias("n_rows"), F.max(F.struct("typicality", "row"))["row"].alias("hub"), *size_limits())
         .where(F.col("n_rows") > 1)
     )
-    has_partner = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-    return materialize(join_summary(cells, columns, keys).where(has_partner).select("hub", "row", "size").distinct())
+    hopeful = join_summary(cells, columns, keys).where(within_limits())
+    return materialize(hopeful.groupBy("hub", "row", "size").agg(F.max("reach").alias("reach")))
+
+
+def size_limits() -> tuple[Column, Column]:
+    """The aggregates over a group of rows that `within_limits` needs."""
+    return F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+
+
+def within_limits() -> Column:
+    """Whether sizes allow a row to be similar to any row of a group."""
+    return (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
 
 
-def block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each `hub`, its `n_rows` and the number of `blocks` that they need."""
-    n_rows = F.count("*")
-    blocks = F.ceil(F.greatest(n_rows / similarity.block_rows, F.sum("size") / similarity.block_cells))
-    return members.groupBy("hub").agg(n_rows.alias("n_rows"), F.least(blocks, n_rows).cast("int").alias("blocks"))
+def n_blocks(similarity: Similarity) -> Column:
+    """An aggregate: the number of blocks that a group of rows needs."""
+    blocks = F.ceil(F.greatest(F.count("*") / similarity.block_rows, F.sum("size") / similarity.block_cells))
+    return F.least(blocks, F.count("*")).cast("int")
 
 
 def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:

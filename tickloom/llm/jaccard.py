@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.block_product import least_linked, similar_rows
 from tickloom.llm.corpus import one_row_per_key
-from tickloom.llm.incidence import Similarity, block_counts, identity, matrix_rows, neighbourhoods, shingle_documents
+from tickloom.llm.incidence import (
+    Similarity,
+    identity,
+    matrix_rows,
+    n_blocks,
+    neighbourhoods,
+    shingle_documents,
+    size_limits,
+    within_limits,
+)
 from tickloom.operators.components import connected_components
 from tickloom.operators.rows import join_summary
 from tickloom.workspace import materialize
@@ -46,7 +55,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     sets = shingle_documents(docs, similarity)
     rows = matrix_rows(sets)
-    members = _in_blocks(neighbourhoods(rows, similarity), similarity).withColumn("node", F.col("row"))
+    members = neighbourhoods(rows, similarity).withColumn("node", F.col("row"))
     pairs = _with_sets(_tiles_across(members, members, similarity), rows).applyInArrow(
         lambda tile: _pairs(tile, similarity.percent),
         "left_row bigint, right_row bigint, left_id bigint, right_id bigint, overlap bigint, jaccard double",
@@ -90,8 +99,10 @@ def _spanning_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
     own_blocks = F.when(is_hub, _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
-    diagonal = members.withColumn("down", F.explode(own_blocks)).withColumns(
-        {"across": F.col("down"), "node": F.col("row"), "on_left": F.lit(True), "on_right": F.lit(True)}
+    diagonal = (
+        members.withColumn("down", F.explode(own_blocks))
+        .withColumns({"band": F.lit(0), "across": F.col("down"), "node": F.col("row")})
+        .withColumns({"on_left": F.lit(True), "on_right": F.lit(True)})
     )
     near_links = materialize(multiply(diagonal))
     tied = near_links.where(F.col("root") == F.col("hub")).select("hub", F.col("node").alias("row"), "root")
@@ -106,20 +117,30 @@ def _spanning_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Add the number of `blocks` of each member's neighbourhood. One with a single row holds no pair, and goes."""
-    counts = block_counts(members, similarity).where(F.col("n_rows") > 1).drop("n_rows")
-    return materialize(join_summary(members, counts, ["hub"]))
+    counts = members.groupBy("hub").agg(F.count("*").alias("n_rows"), n_blocks(similarity).alias("blocks"))
+    return materialize(join_summary(members, counts.where(F.col("n_rows") > 1).drop("n_rows"), ["hub"]))
 
 
 def _tiles_across(chosen: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The tiles that multiply each block of the chosen members by each block of their neighbourhood."""
-    heights = materialize(block_counts(chosen, similarity).select("hub", F.col("blocks").alias("height")))
+    """The tiles that multiply the chosen members by those members of their neighbourhood that sizes allow.
+
+    The chosen are banded by how much smaller than themselves a partner must be. A row on the fringe of a
+    large group can only match the group's few smallest rows, so its band never meets the bulk.
+    """
+    shortfall = F.greatest(F.col("size") - F.col("reach"), F.lit(0))
+    banded, band = chosen.withColumn("band", F.length(F.bin(2 * shortfall))), ["hub", "band"]
+    bands = materialize(banded.groupBy(*band).agg(n_blocks(similarity).alias("height"), *size_limits()))
+    # Without the rebalance, Spark would keep a hot neighbourhood in one task to save the next shuffle.
+    partners = members.join(bands, "hub").where(within_limits()).hint("rebalance")
+    grids = materialize(partners.groupBy(*bands.columns).agg(n_blocks(similarity).alias("width")))
 
     def side(rows: DataFrame, down: Column, across: Column, on_left: bool) -> DataFrame:
-        placed = rows.join(heights, "hub").select("hub", "row", "node", down.alias("down"), across.alias("across"))
+        placed = rows.select(*band, "row", "node", down.alias("down"), across.alias("across"))
         return placed.withColumns({"on_left": F.lit(on_left), "on_right": F.lit(not on_left)})
 
-    left = side(chosen, _own_block("height"), F.explode(_all_blocks("blocks")), on_left=True)
-    return left.unionByName(side(members, F.explode(_all_blocks("height")), _own_block("blocks"), on_left=False))
+    left = side(banded.join(grids, band), _own_block("height"), F.explode(_all_blocks("width")), on_left=True)
+    right = members.join(grids, "hub").where(within_limits())
+    return left.unionByName(side(right, F.explode(_all_blocks("height")), _own_block("width"), on_left=False))
 
 
 def _own_block(count: str) -> Column:
@@ -132,9 +153,9 @@ def _all_blocks(count: str) -> Column:
 
 def _with_sets(tiles: DataFrame, rows: DataFrame) -> GroupedData:
     """The tiles, each a group of rows with their shingles. `node` is what a row is already known to be tied to."""
-    placed = tiles.select("hub", "down", "across", "row", "node", "on_left", "on_right")
+    placed = tiles.select("hub", "band", "down", "across", "row", "node", "on_left", "on_right")
     sets = rows.select("row", F.col("document.doc_id").cast("bigint").alias("doc_id"), "size", "shingles")
-    return placed.join(sets, "row").groupBy("hub", "down", "across")
+    return placed.join(sets, "row").groupBy("hub", "band", "down", "across")
 
 
 def _product(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
