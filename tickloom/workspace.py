@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Nothing reads the shuffles behind a stored result again. Spark would keep their files until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The folders that the innermost running `materialize_result` has to remove.
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -39,7 +43,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage, so it survives lost executors and later changes to its inputs. Spark
     also knows its true size, and broadcasts it in a join only if it is under the session's limit.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+    return _write_and_read(rows, _step_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and then remove all that it materialized on the way, also if it fails.
+
+    So a job of many steps holds only the scratch tables that it still needs. Calls can be nested.
+    """
+    path, steps = _step_folder(spark), []
+    outer = _steps.set(steps)
+    try:
+        return _write_and_read(build(), path)
+    finally:
+        _steps.reset(outer)
+        for step in steps:
+            Files(spark, step).remove(step)
 
 
 @contextmanager
@@ -62,6 +81,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _step_folder(spark: SparkSession) -> str:
+    path = new_folder(spark, "rows")
+    _steps.get([]).append(path)
+    return path
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     with unless_set(rows.sparkSession, {**SMALL_TASKS, **_FREE_SHUFFLES}):
         rows.write.parquet(path)
