@@ -65,6 +65,19 @@ def test_batches_are_full_within_budget_and_hold_every_token(spark):
     assert_rows(plan.select("doc_id", "token_start", "n_tokens", "batch_id", "slot"), places)
 
 
+@pytest.mark.usefixtures("many_blocks")
+def test_repeats_of_a_document_go_to_different_batches(spark):
+    # Batches of these lengths have 17, 8, 5 and 3 seats, and only the third bucket fills its last one.
+    rows = [(100 * length + n, length) for length in (10, 20, 34, 50) for n in range(25)] * 4
+    plan = plan_batches(spark.createDataFrame(rows, "doc_id bigint, length int"), F.col("length"), SMALL)
+    batches = defaultdict(dict)
+    for batch_id, doc_id, slot in rows_of(plan.select("batch_id", "doc_id", "slot")):
+        batches[batch_id][doc_id] = slot
+    distinct_documents = [len(batches[batch_id]) for batch_id in range(len(batches))]
+    assert distinct_documents == [17] * 5 + [15] + [8] * 12 + [4] + [5] * 20 + [3] * 33 + [1]
+    assert all(sorted(batch.values()) == list(range(len(batch))) for batch in batches.values())
+
+
 def test_odd_rows_and_empty_tables(spark):
     plan = plan_batches(with_clashes(texts(spark, ODD_TEXTS)), word_count("text")).collect()
     assert sum(piece.n_tokens for piece in plan) == sum(max(len(words_of(text)), 1) for _, text in ODD_TEXTS)

@@ -35,7 +35,8 @@ def plan_batches(docs: DataFrame, token_count: Column, batching: Batching = Batc
     A document is cut into pieces of `max_length` tokens and a remainder, so no token is lost. A piece has
     `doc_id`, `piece`, `token_start` and `n_tokens`. It is padded to the `padded_length` of its `bucket`,
     and takes a `slot` in the batch `batch_id`; all three count from 0 without gaps. Inside a bucket the
-    order is a seeded shuffle, and every batch but the last is full.
+    order is a seeded shuffle, and every batch but the last is full. A mix repeats documents: the repeats of
+    a piece go to different batches, as long as its bucket has that many full ones.
 
     A token count that is null or below 1 counts as 1. Repeated rows and null ids each get their own slots.
     Other columns are ignored, and no rows give none.
@@ -110,16 +111,28 @@ def _place(pieces: DataFrame, batching: Batching) -> DataFrame:
     drawn = pieces.join(F.broadcast(buckets), "n_tokens").withColumns(
         {"lot": F.xxhash64("doc_id", "piece", "n_tokens", F.lit(batching.seed)), "sequences": F.lit(1)}
     )
-    rank, seats = F.col("sequences_before"), F.col("seats")
+    batch, slot = _deal(F.col("sequences_before"), F.col("sequences_total"), F.col("seats"))
     return with_prefix_sums(drawn, ["lot"], ["sequences"], keys=["bucket"]).select(
         *pieces.columns,
         "bucket",
         "padded_length",
-        (F.col("first_batch") + F.call_function("div", rank, seats)).alias("batch_id"),
-        (rank % seats).cast("int").alias("slot"),
+        (F.col("first_batch") + batch).alias("batch_id"),
+        slot.cast("int").alias("slot"),
     )
 
 
+def _deal(rank: Column, n_sequences: Column, seats: Column) -> tuple[Column, Column]:
+    """The batch and slot of a bucket's sequence. Repeats have neighbouring ranks, so ranks are dealt out like cards.
+
+    The last batch takes part in the first turns only, until it has the sequences that full batches leave over.
+    """
+    n_full, left_over = F.call_function("div", n_sequences, seats), n_sequences % seats
+    is_early = rank < left_over * (n_full + 1)
+    card = F.when(is_early, rank).otherwise(rank - left_over)
+    hands = F.when(is_early, n_full + 1).otherwise(n_full)
+    return card % hands, F.call_function("div", card, hands)
+
+
 def _bucket_table(histogram: dict[int, int], batching: Batching) -> list[tuple[int, int, int, int, int]]:
     """For each length: its bucket, that bucket's length, its sequences per batch, and its first batch."""
     table, first_batch, shorter = [], 0, 0
