@@ -57,6 +57,15 @@ def test_disguised_and_odd_urls(spark):
         ("http://notbad.test/bad.test", day(3), True, None),
         ("http://bad.test@good.test/", day(3), True, None),
         ("http://bad.test\\@good.test/", day(3), False, "site"),
+        ("http:\\\\bad.test\\x", day(3), False, "site"),
+        ("HTTP:/bad.test", day(3), False, "site"),
+        ("https:///bad.test", day(3), False, "site"),
+        ("\n ht\ttp://b\nad.test \x00", day(3), False, "site"),
+        ("http://%42ad%2Etest/", day(3), False, "site"),
+        ("ftp://www．bad。test/", day(3), False, "site"),
+        ("file:///bad.test", day(3), True, None),
+        ("http://host.test/%7Ea+b/%61ds/%FF/100%", day(3), False, "ads"),
+        ("http://bad.test/" + " " * 200_000 + "x", day(3), False, "site"),
         ("http://bad.test/help/more#top", day(3), True, "help"),
         ("http://bad.test/helpless", day(3), False, "site"),
         ("http://bad.test/helpless", day(3), False, "site"),

@@ -16,6 +16,13 @@ from tickloom.workspace import materialize
 # Microseconds beyond every timestamp, which stand for "ever since" and "for good".
 _NEVER = 2**62
 
+# What browsers drop from a URL: controls and spaces at its ends, and tabs and line breaks anywhere.
+_IGNORED = r"\A[\x00- ]++|(?<![\x00- ])[\x00- ]++\z|[\t\n\r]"
+# After a web scheme, they take any number of slashes for two.
+_SCHEME = r"^(?i:https?:/*+|([a-z][a-z0-9+.-]*+:)?//)"
+# The ideographic, full-width and half-width full stops, which also separate the labels of a host.
+_WIDE_DOTS = "。．｡"
+
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """The stretches in which each canonical `pattern` had an `action` and `category`: [`valid_from`, `valid_to`).
@@ -52,7 +59,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Add `kept` to captures with `url` and `fetched_at`, and the columns of the interval that decided, if any.
 
     Of the entries valid at the fetch time, that with the longest host decides, and then that with the longest
-    path. Scheme, user, port, query, the host's case, percent escapes and dot segments make no difference.
+    path. Scheme, user, port, query, the host's case, percent escapes, backslashes, line breaks and dot segments
+    make no difference. An international host and its `xn--` form are different hosts, so list both.
 
     A capture without a host, or with a null URL, matches nothing and is kept. One without a time is judged by
     the entries that never end. URLs of any length are matched in full. Repeated rows each keep their row,
@@ -94,12 +102,14 @@ def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _with_address(rows: DataFrame) -> DataFrame:
     """Add the `labels` of the `url`'s host and the `segments` of its path. Rows without a host go."""
-    rest = F.translate(F.regexp_replace(F.trim("url"), r"^([A-Za-z][A-Za-z0-9+.-]*:)?//", ""), "\\", "/")
+    rest = F.regexp_replace(F.translate(F.regexp_replace("url", _IGNORED, ""), "\\", "/"), _SCHEME, "")
     host = F.regexp_replace(F.substring_index(F.regexp_extract(rest, "^[^/?#]*", 0), "@", -1), r":\d*$", "")
     path = F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
-    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    steps = F.filter(F.split(decoded, "/"), lambda step: ~step.isin("", "."))
-    parts = evaluate_once(rows, labels=F.array_remove(F.split(F.lower(host), r"\."), ""), steps=steps)
+    parts = evaluate_once(
+        evaluate_once(rows, host=host, path=path),
+        labels=F.array_remove(F.split(F.lower(_unescaped("host")), f"[.{_WIDE_DOTS}]"), ""),
+        steps=F.filter(F.split(_unescaped("path"), "/"), lambda step: ~step.isin("", ".")),
+    )
 
     def walk(above: Column, step: Column) -> Column:
         parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
@@ -110,6 +120,12 @@ def _with_address(rows: DataFrame) -> DataFrame:
     return evaluate_once(parts.where(F.size("labels") > 0), segments=segments)
 
 
+def _unescaped(text: str) -> Column:
+    """The text with its percent escapes decoded. A percent sign that starts none stays, and hides no other."""
+    guarded = F.replace(F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return F.when(F.contains(text, F.lit("%")), F.url_decode(guarded)).otherwise(F.col(text))
+
+
 def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
