@@ -9,9 +9,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, prose, texts, with_clashes
-from tests.support import assert_rows
-from tickloom.llm.exact_dedup import TRIE_BYTES, drop_exact_copies, mark_exact_copies
+from tests.support import assert_rows, settings
+from tickloom.llm.exact_dedup import N_OWNERS, TRIE_BYTES, drop_exact_copies, mark_exact_copies
 from tickloom.llm.trie import OwnerTrie
+from tickloom.workspace import SHARED_FOLDER_SETTING
 
 ENTRIES = st.lists(st.tuples(st.text("ab", max_size=6).map(str.encode), st.none() | st.integers(-9, 9), st.just(1)))
 
@@ -57,11 +58,16 @@ def test_a_deep_trie_needs_no_recursion():
     assert len(list(trie.spill(100_000))) + len(list(trie.entries())) == 1500
 
 
-@pytest.mark.parametrize("trie_bytes", [TRIE_BYTES, 30_000])
-def test_groups_are_the_same_with_and_without_spills(spark, trie_bytes):
+@pytest.mark.parametrize(
+    ("trie_bytes", "n_owners", "spills"), [(TRIE_BYTES, N_OWNERS, False), (30_000, N_OWNERS, False), (30_000, 2, True)]
+)
+def test_groups_are_the_same_and_only_an_overfull_owner_spills(spark, tmp_path, trie_bytes, n_owners, spills):
     hot = [(n, "the same\ttext") for n in range(1000, 1500)]
     rows = hot + [(n, prose(30, seed=n % 400).replace(" ", "\n " if n % 3 else " ")) for n in range(999, 99, -1)]
-    assert_rows(mark_exact_copies(texts(spark, rows), trie_bytes), marks_by_hand(rows))
+    with settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
+        assert_rows(mark_exact_copies(texts(spark, rows), trie_bytes, n_owners), marks_by_hand(rows))
+    n_passes = len(list(tmp_path.glob("rows-*")))
+    assert (n_passes > 1) == spills
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -1,14 +1,17 @@
 """Exact deduplication with Patricia tries.
 
 Each scan task first merges its own copies in a trie, so a text that fills a third of the corpus is sent
-once per trie and not once per row. Texts then go to the partition that owns their length and content
-hash, whose trie compares them in full. An owner that runs out of memory spills whole subtrees to the
-shared folder, and a further pass deals these out to new owners.
+once per trie and not once per row. Texts then go to the owner of their length and content hash, whose
+trie compares them in full. A task serves its owners one after the other, so its memory doesn't depend on
+the size of its partition. An owner that is too large by itself spills whole subtrees to the shared
+folder, and a further pass deals these out to new owners.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,8 @@ from tickloom.llm.trie import Entry, OwnerTrie
 from tickloom.workspace import materialize
 
 TRIE_BYTES = 64 << 20
+# An owner's share of 100 TB is 6 MB.
+N_OWNERS = 1 << 24
 
 _ENTRY = pa.schema({"content": pa.binary(), "keep_id": pa.int64(), "group_size": pa.int64()})
 # A settled text has a digest in place of its content. A spilled one still has its content, and no digest.
@@ -32,7 +37,7 @@ def normalised(text: Column | str) -> Column:
     return F.regexp_replace(or_empty(text), r"[ \t-\r]{2,}|[\t-\r]", " ").cast("binary")
 
 
-def mark_exact_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+def mark_exact_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES, n_owners: int = N_OWNERS) -> DataFrame:
     """For each row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Rows with the same `normalised` text, whatever its length, form a group, of which the smallest id is
@@ -41,18 +46,19 @@ def mark_exact_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFram
     """
     rows = docs.select("doc_id", F.sha2(normalised("text"), 256).alias("text_sha256"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return rows.join(find_owners(docs, trie_bytes), "text_sha256").select(
+    return rows.join(find_owners(docs, trie_bytes, n_owners), "text_sha256").select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"
     )
 
 
-def drop_exact_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES, n_owners: int = N_OWNERS) -> DataFrame:
     """Exactly one unchanged row of each group of `mark_exact_copies`, even where the kept row is repeated."""
     identity = F.struct(F.col("doc_id").alias("keep_id"), F.sha2(normalised("text"), 256).alias("text_sha256"))
-    return one_row_per_key(docs, identity, find_owners(docs, trie_bytes).select(F.struct("keep_id", "text_sha256")))
+    keepers = find_owners(docs, trie_bytes, n_owners).select(F.struct("keep_id", "text_sha256"))
+    return one_row_per_key(docs, identity, keepers)
 
 
-def find_owners(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+def find_owners(docs: DataFrame, trie_bytes: int = TRIE_BYTES, n_owners: int = N_OWNERS) -> DataFrame:
     """For each distinct text: `keep_id`, `group_size` and `text_sha256`. A trie holds about `trie_bytes` at most."""
     entries = docs.select(
         normalised("text").alias("content"),
@@ -60,7 +66,7 @@ def find_owners(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
         F.lit(1).cast("bigint").alias("group_size"),
     )
     merged = entries.mapInArrow(partial(_merge_copies, trie_bytes=trie_bytes), from_arrow_schema(_ENTRY))
-    dealt, settled = merged.repartition(*_owner_key(0)), []
+    dealt, settled = _deal(merged, n_owners, attempt=0), []
     while True:
         outcomes = materialize(dealt.mapInArrow(partial(_settle, trie_bytes=trie_bytes), from_arrow_schema(_OUTCOME)))
         settled.append(outcomes.where(F.col("text_sha256").isNotNull()).drop("content"))
@@ -68,11 +74,13 @@ def find_owners(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
         n_texts, n_bytes = spilled.agg(F.count("*"), F.sum(F.length("content"))).first()
         if not n_texts:
             return reduce(DataFrame.unionByName, settled)
-        dealt = spilled.repartition(min(n_texts, 2 + 4 * n_bytes // trie_bytes), *_owner_key(len(settled)))
+        dealt = _deal(spilled, max(n_owners, 2 + 4 * n_bytes // trie_bytes), attempt=len(settled))
 
 
-def _owner_key(attempt: int) -> tuple[Column, Column]:
-    return F.length("content"), F.xxhash64(F.lit(attempt), "content")
+def _deal(entries: DataFrame, n_owners: int, attempt: int) -> DataFrame:
+    """The entries after their `owner`, with each owner's entries next to each other."""
+    owner = F.pmod(F.xxhash64(F.lit(attempt), F.length("content"), "content"), F.lit(n_owners))
+    return entries.select(owner.alias("owner"), "*").repartition("owner").sortWithinPartitions("owner")
 
 
 def _merge_copies(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -91,16 +99,25 @@ def _merge_copies(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterato
 def _settle(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
     def outcomes() -> Iterator[tuple]:
         trie = OwnerTrie()
-        for entry in rows_of(batches):
-            if not trie.insert(*entry):
-                yield *entry, None
-            elif trie.n_bytes > trie_bytes:
-                yield from ((*spilled, None) for spilled in trie.spill(trie_bytes * 3 // 4))
-        for content, keep_id, group_size in trie.entries():
-            yield None, keep_id, group_size, hashlib.sha256(content).hexdigest()
+        for _, owned in groupby(rows_of(batches), itemgetter(0)):
+            for _, *entry in owned:
+                if not trie.insert(*entry):
+                    yield *entry, None
+                elif trie.n_bytes > trie_bytes:
+                    yield from ((*spilled, None) for spilled in trie.spill(trie_bytes * 3 // 4))
+            # Between two owners, no text in the trie can have a copy still to come.
+            if trie.n_bytes > trie_bytes // 2:
+                yield from _digests(trie)
+                trie = OwnerTrie()
+        yield from _digests(trie)
 
     return batches_of(outcomes(), _OUTCOME, _content_size)
 
 
+def _digests(trie: OwnerTrie) -> Iterator[tuple]:
+    for content, keep_id, group_size in trie.entries():
+        yield None, keep_id, group_size, hashlib.sha256(content).hexdigest()
+
+
 def _content_size(row: tuple) -> int:
     return len(row[0] or b"")
