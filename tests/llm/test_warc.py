@@ -95,6 +95,23 @@ def test_files_roll_and_only_committed_ones_are_read_in_parallel(spark, tmp_path
     assert len({partition for _, partition in stored}) >= min(spark.sparkContext.defaultParallelism, 2)
 
 
+def test_files_that_the_filters_rule_out_are_never_opened(spark, tmp_path):
+    kinds = ["response", "revisit", None, " request ", "revisit"]
+    schema = {"headers": "map<string, string>", "block": "binary"}
+    write_warc(frame(spark, schema, [([("WARC-Type", kind)], b"") for kind in kinds]).coalesce(1), str(tmp_path), 0)
+    records = read_warc(spark, str(tmp_path))
+    assert [records.where(it).count() for it in ("true", "record_type IS NULL", "record_type = 'request'")] == [5, 1, 1]
+    others, revisits = sorted(tmp_path.glob("*.warc"), key=lambda file: b"revisit" in file.read_bytes())
+    # This file is spoilt on purpose, so opening it would raise.
+    others.write_bytes(b"junk")
+    assert records.where("record_type = 'revisit'").count() == 2
+    assert records.where("record_type NOT IN ('request', 'response')").count() == 2
+    assert records.where(F.col("file").endswith(revisits.name)).count() == 2
+    assert records.where("record_type = 'warcinfo'").count() == 0
+    with pytest.raises(PySparkException, match="is damaged"):
+        records.count()
+
+
 def test_pages_survive_the_round_trip_and_equal_payloads_are_stored_once(spark, tmp_path):
     page, tricky = "<p>née 東京</p>", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"
     pages = [(n, f"http://a.test/{n}?q=é", page) for n in (1, 7, 7, 3, None)]

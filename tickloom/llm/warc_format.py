@@ -29,11 +29,16 @@ _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
 def encode_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     """A whole record. Headers without a value are left out, and control characters are percent-encoded."""
     lines = [f"{name}: {value}" for name, value in headers if value is not None and name.lower() != "content-length"]
-    safe = (_CONTROL.sub(lambda found: f"%{ord(found[0]):02X}", line) for line in lines)
-    head = "\r\n".join(["WARC/1.1", *safe, f"Content-Length: {len(block)}", "", ""])
+    head = "\r\n".join(["WARC/1.1", *map(_escaped, lines), f"Content-Length: {len(block)}", "", ""])
     return b"".join([head.encode(), block, b"\r\n\r\n"])
 
 
+def record_type(headers: Iterable[tuple[str, str | None]]) -> str | None:
+    """The type that a reader finds in the record that `encode_record` makes of these headers."""
+    values = [value for name, value in headers if value is not None and name.lower() == "warc-type"]
+    return _escaped(values[-1]).strip(" ") if values else None
+
+
 def gzip_member(record: bytes, level: int) -> bytes:
     """A record as a gzip member that states its own length."""
     packed = zlib.compress(record, level, wbits=-zlib.MAX_WBITS)
@@ -68,6 +73,10 @@ def payload_of(headers: dict[str, str], block: bytes) -> bytes:
     return body
 
 
+def _escaped(text: str) -> str:
+    return _CONTROL.sub(lambda found: f"%{ord(found[0]):02X}", text)
+
+
 def _open_member(member: bytes) -> Record:
     inflater = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
     start = inflater.decompress(member, 512)

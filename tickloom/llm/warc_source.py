@@ -1,15 +1,18 @@
 """The Spark data source `warc`, which reads and writes web archives on any file system that Arrow can open.
 
-Reading parses a record's headers first, and tests the pushed filters on them. A payload is inflated and
-decoded only if the record passes and the schema has the column `payload`.
+Planning leaves out the files that the pushed filters rule out, by their path or by the record types that a
+manifest lists for them. Reading parses a record's headers first, and tests the filters on them. A payload
+is inflated and decoded only if the record passes and the schema has the column `payload`.
 """
 
 import io
+import json
 import operator
 import os
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
@@ -23,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.files import Files
 from tickloom.llm.batches import batches_of, rows_of
-from tickloom.llm.warc_format import encode_record, gzip_member, payload_of, scan_records
+from tickloom.llm.warc_format import encode_record, gzip_member, payload_of, record_type, scan_records
 
 # The columns that hold one header as it stands.
 _TEXT_HEADERS = {
@@ -60,6 +63,9 @@ _FILE_BYTES = 128 << 20
 # How the names of the writer's archives and manifests begin.
 _ATTEMPT, _MANIFEST = "task-attempt-", "_committed-"
 
+# A manifest gives each archive's name with the types of its records.
+_Manifest = dict[str, Collection[str | None]]
+
 
 def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS)) -> DataFrame:
     """The `COLUMNS` of each record in a file, or in all `*.warc` and `*.warc.gz` files below a folder.
@@ -139,13 +145,20 @@ class WarcReader(datasource.DataSourceReader):
         if (info := self._files.get_file_info(self._path)).is_file:
             return [info]
         found = [it for it in self._files.get_file_info(fs.FileSelector(self._path, recursive=True)) if it.is_file]
-        committed = set()
+        committed: _Manifest = {}
         for manifest in (it for it in found if it.base_name.startswith(_MANIFEST)):
             with self._files.open_input_stream(manifest.path) as file:
-                committed.update(file.read().decode().split())
+                committed.update(json.loads(file.read()))
         archives = (it for it in found if it.path.endswith((".warc", ".warc.gz")))
         valid = (it for it in archives if it.base_name in committed or not it.base_name.startswith(_ATTEMPT))
-        return sorted(valid, key=lambda archive: archive.path)
+        named = (it for it in valid if self._allows("file", [it.path]))
+        wanted = (it for it in named if self._allows("record_type", committed.get(it.base_name)))
+        return sorted(wanted, key=lambda archive: archive.path)
+
+    def _allows(self, column: str, values: Iterable[object] | None) -> bool:
+        """Whether the filters on a column pass any of these values. None stands for unknown values."""
+        tests = [passes for name, passes in self._tests if name == column]
+        return values is None or any(all(passes(value) for passes in tests) for value in values)
 
     def _rows(self, path: str) -> Iterator[list]:
         names = self._schema.names
@@ -161,13 +174,14 @@ class WarcReader(datasource.DataSourceReader):
 
 @dataclass
 class _Written(datasource.WriterCommitMessage):
-    names: list[str]
+    archives: _Manifest
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
     """Tasks write their files in place. One manifest then commits those of the attempts that Spark accepted.
 
-    No archive is renamed, which on an object store would copy it. The reader skips uncommitted ones.
+    No archive is renamed, which on an object store would copy it. The reader skips uncommitted ones. Revisits
+    get files of their own, so listing them doesn't read through the payloads that they refer to.
     """
 
     def __init__(self, location: str, gzip_level: int, file_bytes: int):
@@ -176,21 +190,27 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self._files.create_dir(self._folder)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        records = (encode_record(headers or (), block or b"") for headers, block in rows_of(iterator))
-        members = (gzip_member(record, self._gzip_level) for record in records) if self._gzip_level else records
-        names = []
-        for first in members:
-            names.append(f"{_ATTEMPT}{uuid.uuid4().hex}.warc{'.gz' if self._gzip_level else ''}")
-            with self._create(names[-1]) as file:
-                written = file.write(first)
-                while written < self._file_bytes and (member := next(members, None)):
-                    written += file.write(member)
-        return _Written(names)
+        archives, unfinished = {}, {}
+        with ExitStack() as opened:
+            for headers, block in rows_of(iterator):
+                record, kind = encode_record(headers or (), block or b""), record_type(headers or ())
+                is_revisit = kind == "revisit"
+                if is_revisit not in unfinished:
+                    name = f"{_ATTEMPT}{uuid.uuid4().hex}.warc{'.gz' if self._gzip_level else ''}"
+                    unfinished[is_revisit] = name, opened.enter_context(self._create(name))
+                name, file = unfinished[is_revisit]
+                file.write(gzip_member(record, self._gzip_level) if self._gzip_level else record)
+                archives.setdefault(name, set()).add(kind)
+                if file.tell() >= self._file_bytes:
+                    file.close()
+                    del unfinished[is_revisit]
+        return _Written(archives)
 
     def commit(self, messages: list[_Written]) -> None:
         manifest = f"{_MANIFEST}{uuid.uuid4().hex}"
+        archives = {name: list(kinds) for message in messages for name, kinds in message.archives.items()}
         with self._create(f".{manifest}") as file:
-            file.write("".join(f"{name}\n" for message in messages for name in message.names).encode())
+            file.write(json.dumps(archives).encode())
         self._files.move(f"{self._folder}/.{manifest}", f"{self._folder}/{manifest}")
 
     def _create(self, name: str) -> pa.NativeFile:
