@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.shingles import leading_shingles, shingle_set
 from tickloom.operators.rows import join_summary
-from tickloom.workspace import materialize
+from tickloom.workspace import materialize, materialize_result
 
 # How far the share of columns that is counted first exceeds the share that a linked row may have to itself.
 _LEADING_MARGIN = 0.15
@@ -72,14 +72,7 @@ def neighbourhoods(rows: DataFrame, similarity: Similarity) -> DataFrame:
     rare columns but few hubs, so each is sent only a few times. `reach` is the size of the largest partner
     that the row can have there.
     """
-    cells, keys = _rare_cells(rows, similarity.percent), ["shingle", "size_class"]
-    columns = (
-        cells.groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"), F.max(F.struct("typicality", "row"))["row"].alias("hub"), *size_limits())
-        .where(F.col("n_rows") > 1)
-    )
-    hopeful = join_summary(cells, columns, keys).where(within_limits())
-    return materialize(hopeful.groupBy("hub", "row", "size").agg(F.max("reach").alias("reach")))
+    return materialize_result(rows.sparkSession, lambda: _by_hub(_rare_cells(rows, similarity.percent)))
 
 
 def size_limits() -> tuple[Column, Column]:
@@ -141,3 +134,14 @@ def _rare_cells(rows: DataFrame, percent: int) -> DataFrame:
             (F.col("company") / size).alias("typicality"),
         )
     )
+
+
+def _by_hub(cells: DataFrame) -> DataFrame:
+    keys = ["shingle", "size_class"]
+    columns = (
+        cells.groupBy(*keys)
+        .agg(F.count("*").alias("n_rows"), F.max(F.struct("typicality", "row"))["row"].alias("hub"), *size_limits())
+        .where(F.col("n_rows") > 1)
+    )
+    hopeful = join_summary(cells, columns, keys).where(within_limits())
+    return hopeful.groupBy("hub", "row", "size").agg(F.max("reach").alias("reach"))

@@ -27,7 +27,7 @@ from tickloom.llm.incidence import (
 )
 from tickloom.operators.components import connected_components
 from tickloom.operators.rows import join_summary
-from tickloom.workspace import materialize
+from tickloom.workspace import materialize, materialize_result
 
 
 def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -35,15 +35,18 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     `component_id` is null only if no document of the group has an id.
     """
-    return _grouped(docs, similarity).select(
+    return materialize_result(docs.sparkSession, lambda: _grouped(docs, similarity)).select(
         "document.doc_id", F.col("size").alias("n_shingles"), F.col("keeper.doc_id").alias("component_id")
     )
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each group, that with the smallest id. Of rows with the same id and text, one stays."""
-    keepers = _grouped(docs, similarity).where(F.col("document") == F.col("keeper")).select("keeper")
-    return one_row_per_key(docs, identity(), materialize(keepers.distinct()))
+
+    def keepers() -> DataFrame:
+        return _grouped(docs, similarity).where(F.col("document") == F.col("keeper")).select("keeper").distinct()
+
+    return one_row_per_key(docs, identity(), materialize_result(docs.sparkSession, keepers))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
