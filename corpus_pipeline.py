@@ -15,7 +15,7 @@ from tickloom.llm.packing import plan_batches
 from tickloom.llm.queries import corpus_lexicon
 from tickloom.llm.tokenizer import Tokenizer
 from tickloom.llm.toxicity import drop_toxic
-from tickloom.workspace import materialize
+from tickloom.workspace import materialize_result
 
 NEAR_COPIES = Similarity(width=5, percent=80)
 
@@ -55,11 +55,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet, and read again."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet, and read again.
+
+    A stage's scratch tables and its predecessor's result are removed as soon as its own result is stored.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_corpus(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _documents(rows: DataFrame) -> DataFrame:
