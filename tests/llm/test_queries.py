@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_matches_sql, assert_rows, data_dir, frame
+from tests.support import assert_matches_sql, assert_rows, data_dir, frame, settings
 from tickloom.llm import queries
 from tickloom.llm.__main__ import main
 from tickloom.llm.corpus import TABLES, read_corpus
 from tickloom.plans.statements import load_statements
-from tickloom.workspace import materialize
+from tickloom.workspace import SHARED_FOLDER_SETTING, materialize
 
 STATEMENTS = load_statements(queries.SQL_FOLDER)
 
@@ -95,5 +95,7 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert packed == mixed
 
 
-def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents(spark, []))).isEmpty()
+def test_the_pipeline_runs_on_an_empty_corpus_and_leaves_only_its_result(spark, tmp_path):
+    with settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path / "shared")}):
+        assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents(spark, []))).isEmpty()
+    assert len(list((tmp_path / "shared").iterdir())) == 1
