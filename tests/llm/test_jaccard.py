@@ -2,7 +2,6 @@
 
 import random
 from itertools import combinations
-from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -118,11 +117,16 @@ def test_work_grows_with_the_rows_of_hot_groups_and_not_with_their_pairs(spark,
     fringe = [copy(n, 5 + n % 40, 50 + n % 41, 100 + n % 43) for n in range(1000, 2000)]
     shortened = [(2000, " ".join(base[:-9])), copy(2001, *range(145, 154))]
     templated = [(n, f"{passage} " + " ".join(f"own{n}.{k}" for k in range(8))) for n in range(2002, 3000)]
-    tiled = Mock(wraps=jaccard._with_sets)
-    monkeypatch.setattr(jaccard, "_with_sets", tiled)
+    tiled_rows, with_sets = [], jaccard._with_sets
+
+    def count_tiles(tiles, rows):
+        tiled_rows.append(tiles.count())
+        return with_sets(tiles, rows)
+
+    monkeypatch.setattr(jaccard, "_with_sets", count_tiles)
     groups = group_near_copies(texts(spark, near + fringe + shortened + templated), Similarity(3, 90))
     assert_rows(groups.drop("n_shingles"), [(n, 0 if n < 1000 or n in (2000, 2001) else n) for n in range(3000)])
-    assert sum(call.args[0].count() for call in tiled.call_args_list) < 2 * 3000
+    assert 0 < sum(tiled_rows) < 2 * 3000
 
 
 def test_an_empty_table(spark):
