@@ -53,8 +53,8 @@ def tick_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tick_archive_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export all ticks as JSON lines by trade day and symbol key, and summarise each folder."""
-    archive = TickArchive(spark, new_folder(spark, "json-archive"), "json")
+    """Export all ticks as gzipped JSON lines by trade day and symbol key, and summarise each folder."""
+    archive = TickArchive(spark, new_folder(spark, "json-archive"), "json.gz")
     archive.append(read_table(spark, sf_dir, "ticks"))
     return monitoring.archive_inventory(archive.read())
 

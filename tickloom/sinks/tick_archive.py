@@ -13,7 +13,15 @@ from tickloom.schemas import TICK, TICK_FILE
 from tickloom.sinks.layout import by_column, by_symbol_key, delimited_text
 from tickloom.sinks.table import FileFormat, FolderTable
 
-FORMATS = {"csv": delimited_text(",", header=True), "json": FileFormat("json", {"ignoreNullFields": "false"})}
+_ALL_FIELDS = {"ignoreNullFields": "false"}
+# Every JSON line repeats the field names and most of both times, so even the fastest level saves most bytes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+FORMATS = {
+    "csv": delimited_text(",", header=True),
+    "json": FileFormat("json", _ALL_FIELDS),
+    "json.gz": FileFormat("json", {**_ALL_FIELDS, **_GZIP}),
+}
 
 _FILE_NAMES = dict(zip(TICK, TICK_FILE, strict=True))
 _TIMES = ("trade_time", "sys_time")
@@ -24,6 +32,7 @@ class TickArchive:
     """The archive at `path`. Files hold the eight tick fields.
 
     With `item_numbers` a ninth keeps the `item_no` that orders the ticks from a folder topic.
+    Use `json.gz` for large JSON archives. Its files are unsplittable, but none is larger than one task.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "csv", item_numbers: bool = False):
