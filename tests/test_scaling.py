@@ -4,17 +4,21 @@ import re
 import subprocess
 import sys
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, data_files, final_plan, rows_of, settings
+from tests.support import assert_rows, at, data_dir, data_files, final_plan, frame, rows_of, settings
 from tickloom.functions.times import on_day
+from tickloom.jobs.archive import compact_archive
 from tickloom.operators import alerts
 from tickloom.operators.rows import join_summary
 from tickloom.operators.trade_feed import accepted_ticks, decode_ticks
 from tickloom.plans.catalog import named_queries
+from tickloom.schemas import TICK
+from tickloom.sinks.generations import Generations
 from tickloom.sinks.layout import by_column
 from tickloom.sinks.served import ServedBars
 from tickloom.sinks.table import FolderTable
@@ -97,6 +101,22 @@ def test_a_hot_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark,
     assert len(data_files(tmp_path / "key=2")) == 1
 
 
+def test_compaction_removes_repeats_only_after_its_one_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Generations, "write", write := Mock())
+    compact_archive(frame(spark, TICK, [{"symbol": "X:AAA", "trade_time": at("03:04")}] * 2), str(tmp_path))
+    plan = final_plan(*write.call_args.args)
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_compaction_splits_one_busy_second_and_still_finds_every_repeat(spark, tmp_path):
+    ticks = [("X:AAA", float(price), at("03:04"), None, None, None, at("03:05"), 7) for price in range(10_000)]
+    repeats = [*ticks, *[("X:AAA", -0.0, *ticks[0][2:])] * 2000]
+    stored = compact_archive(frame(spark, TICK, ticks + repeats), str(tmp_path), rows_per_task=500).read()
+    assert_rows(stored.select(*TICK), ticks)
+    assert max(rows for _, rows in rows_of(stored.groupBy(F.input_file_name()).count())) <= 500
+
+
 @pytest.mark.parametrize("name", ["order_flow", "volume_at_price"])
 def test_blocks_come_out_the_same_when_lost_shuffle_output_is_recomputed(spark, many_blocks, data, name):
     result = named_queries()[name](spark, data)

@@ -1,5 +1,7 @@
 """Upkeep of the tick archive: moving the old CSV files to Parquet, and removing repeated rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,16 @@ from tickloom.functions.times import utc_date
 from tickloom.operators.file_lines import repair_tick_lines
 from tickloom.operators.rows import accepted
 from tickloom.schemas import FILE_LINE, LINE_KEY, TICK
+from tickloom.session import unless_set
 from tickloom.sinks.generations import Generations
 from tickloom.sinks.layout import by_day
 from tickloom.sinks.quarantine import RejectedLines
 from tickloom.sinks.table import FolderTable
 from tickloom.workspace import cached
 
+# A shuffle into many ranges buffers each scan task's rows, at about 15 times their size in Parquet.
+_SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def migrate_csv_archive(lines: DataFrame, path: str, rejects: RejectedLines) -> FolderTable:
     """Write the old archive's lines as typed ticks by trade day, each with the file and line it came from."""
@@ -27,19 +33,24 @@ def migrate_csv_archive(lines: DataFrame, path: str, rejects: RejectedLines) ->
     return table
 
 
-def compact_archive(ticks: DataFrame, path: str) -> Generations:
+def compact_archive(ticks: DataFrame, path: str, rows_per_task: int = 500_000) -> Generations:
     """Write the distinct ticks as the next generation at `path`. Until it is finished, readers get the one before.
 
     There is one folder per trade day, and its files are clustered by symbol key. So readers skip to a
     symbol by Parquet's statistics, and a symbol that hardly trades needs no file of its own.
+
+    The ticks are counted and sampled first, and then cut into ranges of about `rows_per_task` rows. So a
+    task's memory depends neither on the size of the archive nor on its busiest symbol.
     """
+    spark = ticks.sparkSession
     schema = {**TICK, "symbol_key": "string", "trade_date": "date"}
-    archive = Generations(ticks.sparkSession, path, schema, partition_by=["trade_date"])
-    archive.write(
-        _with_location(ticks.select(*TICK).distinct())
-        .hint("rebalance", "trade_date", "symbol_key")
-        .sortWithinPartitions("trade_date", "symbol_key", "trade_time")
-    )
+    archive = Generations(spark, path, schema, partition_by=["trade_date"])
+    order = ["trade_date", "symbol_key", "trade_time"]
+    tasks = max(math.ceil(ticks.count() / rows_per_task), spark.sparkContext.defaultParallelism)
+    ranges = _with_location(ticks.select(*TICK)).repartitionByRange(tasks, *dict.fromkeys([*order, *TICK]))
+    with unless_set(spark, _SMALL_SCANS):
+        # Equal rows share a range, so repeats are removed without a second shuffle.
+        archive.write(ranges.distinct().sortWithinPartitions(*order))
     return archive
 
 
