@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, prose, texts, with_clashes, words_of
 from tests.support import assert_rows
-from tickloom.llm import jaccard
+from tickloom.llm import incidence, jaccard
 from tickloom.llm.block_product import least_linked, similar_rows
 from tickloom.llm.incidence import Similarity
 from tickloom.llm.jaccard import drop_near_copies, group_near_copies, similar_pairs
@@ -129,5 +129,34 @@ def test_work_grows_with_the_rows_of_hot_groups_and_not_with_their_pairs(spark,
     assert 0 < sum(tiled_rows) < 2 * 3000
 
 
+def test_the_cells_of_copies_and_couples_are_not_weighed(spark, monkeypatch):
+    copies, couple, trio = (" ".join(f"{word}{n}" for n in range(300)) for word in "abc")
+    rows = list(enumerate([copies, copies, copies.upper(), couple, f"{couple} x", trio, f"{trio} y", f"{trio} z"]))
+    weighed, rare_cells = [], incidence._rare_cells
+
+    def note_rows(rows, percent):
+        weighed.extend(rows.select("document.doc_id").collect())
+        return rare_cells(rows, percent)
+
+    monkeypatch.setattr(incidence, "_rare_cells", note_rows)
+    groups = group_near_copies(texts(spark, rows), Similarity(3, 90))
+    assert_rows(groups.drop("n_shingles"), enumerate([0, 0, 0, 3, 3, 5, 5, 5]))
+    assert_rows(weighed, [(5,), (6,), (7,)])
+
+
+def test_copies_and_couples_with_null_and_repeated_ids(spark):
+    rows, similarity = [(None, None), (1, None), (1, ""), (2, "")], Similarity(3, 90)
+    namings = [([1], [2]), ([None], [1]), ([1], [1]), ([2, 2], [1]), ([None, None], [1, 2])]
+    for family, (ids, cut_ids) in enumerate(namings):
+        # Of 200 shingles, 180 are exactly enough and 179 are not.
+        for n_cut in (20, 21):
+            words, first_id = [f"word{family}.{n_cut}.{n}" for n in range(202)], 1000 * family + 10 * n_cut
+            rows += [(it and first_id + it, " ".join(words)) for it in ids]
+            rows += [(it and first_id + it, " ".join(words[n_cut:])) for it in cut_ids]
+    expected = groups_by_hand(rows, similarity)
+    assert [group for *_, group in expected[4:8]] == [201, 201, 211, 212]
+    assert_rows(group_near_copies(texts(spark, rows), similarity), expected)
+
+
 def test_an_empty_table(spark):
     assert group_near_copies(texts(spark, [])).isEmpty()

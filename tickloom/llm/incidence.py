Shuffle fewer shingle sets in near_copy_groups

Symptom: near_copy_groups (op10), the n-gram Jaccard join, shuffled about five times what it read.
Evidence: On 0.51 GB it wrote and read 2,623 MB of shuffle: 906 MB to weigh all shingles of every set that shared enough with any other, even with its own copies, 242 MB to merge equal sets, and 175 MB to look up the sets of 357 tile rows.
Fix: Decide on narrow rows which sets are needed before moving any. The count of leading shingles now also settles exact copies and texts whose only possible partners it names, texts are shingled again only if they can link, and the last tiles are stored before their sets are looked up. Groups and links are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 603 -> 487 s, shuffle 2.13 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.21 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3832 -> 2317 s, shuffle 33.16 -> 18.56 GB, spill 4.16 -> 0.00 GB, read 25.45 -> 22.91 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 0.6 GB of input CPU 425 -> 411 s, shuffle 0.83 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.78 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 138 -> 145 MB.

@@ -9,13 +9,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.aggregates import sum_where
 from tickloom.llm.shingles import leading_shingles, shingle_set
 from tickloom.operators.rows import join_summary
+from tickloom.session import unless_set
 from tickloom.workspace import materialize, materialize_result
 
 # How far the share of columns that is counted first exceeds the share that a linked row may have to itself.
 _LEADING_MARGIN = 0.15
 
+# Stored shingles are denser than text, so a task that took several files would hold that many more cells.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1g"}
+# Lets Spark split a much repeated row over several tasks, even though its repeats must then meet once more.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -41,38 +48,73 @@ def identity() -> Column:
 
 
 def shingle_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row: its `document` identity, and the `size`, `digest` and `shingles` of its set.
+    """For each row: a `row` number, its `document` identity, and its set's `size`, `digest` and `leading` shingles."""
+    share = 1 - similarity.percent / 100 + _LEADING_MARGIN
+    sets = docs.select(identity().alias("document"), leading_shingles("text", similarity.width, share).alias("set"))
+    return materialize(sets.select(F.monotonically_increasing_id().alias("row"), "document", "set.*"))
 
-    `shingles` is null if the document can't link: its set is empty, or too much of it occurs nowhere else.
-    """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    sets = texts.join(_private_counts(texts, similarity), ["doc_id", "text_hash"], "left").select(
-        identity().alias("document"), "n_private", shingle_set("text", similarity.width).alias("set")
-    )
-    size = F.size("set.shingles").cast("bigint")
-    can_link = (size > 0) & (100 * (size - F.coalesce("n_private", F.lit(0))) >= similarity.percent * size)
-    shingles = F.when(can_link, F.col("set.shingles"))
-    return materialize(sets.select("document", size.alias("size"), "set.digest", shingles.alias("shingles")))
 
+def screen_sets(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """What the leading columns tell about the distinct sets, and about the couples that have columns to themselves.
 
-def matrix_rows(sets: DataFrame) -> DataFrame:
-    """One numbered `row` for each distinct set that can link, with the least `document` that has it."""
+    Listed are the non-empty sets that have copies or `can_link` with another set, each with its least `row`
+    and `document`. Only `n_open` of a set's cells can be shared with sets other than its partners. The couples
+    are `row`, `partner`, and the number of columns that just these two have, `n_columns`.
+    """
+    counts, size, n_rows = _private_counts(sets), F.col("size"), F.col("n_rows")
     distinct = (
-        sets.where(F.col("shingles").isNotNull())
+        sets.where(size > 0)
         .groupBy("digest", "size")
-        .agg(F.min("document").alias("document"), F.first("shingles").alias("shingles"))
+        .agg(F.min("row").alias("row"), F.min("document").alias("document"), F.count("*").alias("n_copies"))
+    )
+    per_row = counts.select(F.explode(F.array("row", "partner")).alias("row"), "n_rows", "n_columns")
+    # All copies of a set have its columns, so a column with just that many rows occurs in no other set.
+    is_private = n_rows == F.col("n_copies")
+    screened = (
+        distinct.join(per_row, "row", "left")
+        .groupBy(*distinct.columns)
+        .agg(
+            (100 * (size - sum_where(is_private, "n_columns")) >= similarity.percent * size).alias("can_link"),
+            (size - sum_where(is_private | (n_rows == 2), "n_columns")).alias("n_open"),
+        )
+        .where(F.col("can_link") | (F.col("n_copies") > 1))
+    )
+    return materialize(screened), counts.where(n_rows == 2).drop("n_rows")
+
+
+def matrix_rows(docs: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `row`, `document`, `size`, `n_open` and all `shingles` of each screened set that can link."""
+    wanted = screened.where("can_link").select("row", "document", "size", "n_open")
+    # The wanted rows grow with the corpus, so they are never broadcast.
+    texts = (
+        docs.select(identity().alias("identity"), "text")
+        .join(wanted.hint("merge"), F.col("identity") == F.col("document"))
+        .dropDuplicates(["document"])
     )
-    return materialize(distinct.withColumn("row", F.monotonically_increasing_id()))
+    shingles = shingle_set("text", similarity.width)["shingles"]
+    with unless_set(docs.sparkSession, _SPLIT_HOT_KEYS):
+        return materialize(texts.select(*wanted.columns, shingles.alias("shingles")))
 
 
-def neighbourhoods(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def neighbourhoods(rows: DataFrame, couples: DataFrame, similarity: Similarity) -> DataFrame:
     """Groups of rows (`hub`, `row`, `size`, `reach`) such that every similar pair meets within reach in at least one.
 
     Each rare column sends its rows to the group of its most typical row, the hub. Near copies share many
     rare columns but few hubs, so each is sent only a few times. `reach` is the size of the largest partner
-    that the row can have there.
+    that the row can have there. A row with few open cells can only be similar to its partners in `couples`,
+    so its cells needn't be weighed.
     """
-    return materialize_result(rows.sparkSession, lambda: _by_hub(_rare_cells(rows, similarity.percent)))
+
+    def groups() -> DataFrame:
+        open_rows = rows.where(100 * F.col("n_open") >= similarity.percent * F.col("size"))
+        return (
+            _by_hub(_rare_cells(open_rows, similarity.percent))
+            .unionByName(_by_couple(rows, couples, similarity.percent))
+            .groupBy("hub", "row", "size")
+            .agg(F.max("reach").alias("reach"))
+        )
+
+    return materialize_result(rows.sparkSession, groups)
 
 
 def size_limits() -> tuple[Column, Column]:
@@ -91,21 +133,34 @@ def n_blocks(similarity: Similarity) -> Column:
     return F.least(blocks, F.count("*")).cast("int")
 
 
-def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each document, how many of the matrix's leading columns no other document has.
+def _private_counts(sets: DataFrame) -> DataFrame:
+    """The matrix's leading columns, counted by their first `row`, their `n_rows` and, if two, the other, `partner`.
 
-    This is a lower bound on the shingles that it can't share. It rules most documents out, and their
-    cells in the other columns are then never shuffled.
+    This gives lower bounds on the shingles that a set can't share, or only with one partner. They settle
+    most sets, whose cells in the other columns are then never shuffled.
     """
-    share = 1 - similarity.percent / 100 + _LEADING_MARGIN
-    shingle = F.explode(leading_shingles("text", similarity.width, share))
-    return materialize(
-        texts.select("doc_id", "text_hash", shingle.alias("shingle"))
+    counts = (
+        sets.select("row", F.explode("leading").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"))
-        .where(F.col("n_rows") == 1)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.count("*").alias("n_private"))
+        .agg(F.min("row").alias("row"), F.count("*").alias("n_rows"), F.max("row").alias("last_row"))
+        .groupBy("row", "n_rows", F.when(F.col("n_rows") == 2, F.col("last_row")).alias("partner"))
+        .agg(F.count("*").alias("n_columns"))
+    )
+    with unless_set(sets.sparkSession, _ONE_FILE_PER_TASK):
+        return materialize(counts)
+
+
+def _by_couple(rows: DataFrame, couples: DataFrame, percent: int) -> DataFrame:
+    """Both rows of each couple that its own columns and its open cells could make similar. The first is the hub."""
+    sizes = rows.select("row", "size", "n_open")
+    most_overlap = F.col("n_columns") + F.least("n_open", "partner_open")
+    first = F.struct("row", "size", F.col("partner_size").alias("reach"))
+    second = F.struct(F.col("partner").alias("row"), F.col("partner_size").alias("size"), F.col("size").alias("reach"))
+    return (
+        couples.join(sizes, "row")
+        .join(sizes.toDF("partner", "partner_size", "partner_open"), "partner")
+        .where((100 + percent) * most_overlap >= percent * (F.col("size") + F.col("partner_size")))
+        .select(F.col("row").alias("hub"), F.inline(F.array(first, second)))
     )
 
 
@@ -143,5 +198,4 @@ def _by_hub(cells: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.max(F.struct("typicality", "row"))["row"].alias("hub"), *size_limits())
         .where(F.col("n_rows") > 1)
     )
-    hopeful = join_summary(cells, columns, keys).where(within_limits())
-    return hopeful.groupBy("hub", "row", "size").agg(F.max("reach").alias("reach"))
+    return join_summary(cells, columns, keys).where(within_limits()).select("hub", "row", "size", "reach")

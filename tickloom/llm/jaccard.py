@@ -21,6 +21,7 @@ from tickloom.llm.incidence import (
     matrix_rows,
     n_blocks,
     neighbourhoods,
+    screen_sets,
     shingle_documents,
     size_limits,
     within_limits,
@@ -57,15 +58,16 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     proportion to the square of their number, so use `group_near_copies` where the groups are enough.
     """
     sets = shingle_documents(docs, similarity)
-    rows = matrix_rows(sets)
-    members = neighbourhoods(rows, similarity).withColumn("node", F.col("row"))
+    screened, couples = screen_sets(sets, similarity)
+    rows = matrix_rows(docs, screened, similarity)
+    members = neighbourhoods(rows, couples, similarity).withColumn("node", F.col("row"))
     pairs = _with_sets(_tiles_across(members, members, similarity), rows).applyInArrow(
         lambda tile: _pairs(tile, similarity.percent),
         "left_row bigint, right_row bigint, left_id bigint, right_id bigint, overlap bigint, jaccard double",
     )
     ids = F.sort_array(F.array("left_id", "right_id"))
     links = pairs.distinct().select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "jaccard")
-    membership = _with_keepers(sets, rows.select("digest", F.col("document").alias("keeper"))).select(
+    membership = _with_keepers(sets, screened.select("digest", F.col("document").alias("keeper"))).select(
         "document.doc_id", F.col("size").alias("n_shingles"), F.col("keeper.doc_id").alias("set_id")
     )
     return links, membership
@@ -74,9 +76,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row: its `document`, its set's `size`, and the `keeper`, the least document of its group."""
     sets = shingle_documents(docs, similarity)
-    rows = matrix_rows(sets)
-    roots = connected_components(_spanning_links(rows, similarity)).withColumnRenamed("node", "row")
-    rooted = rows.join(roots, "row", "left").select("digest", "document", F.coalesce("root", "row").alias("root"))
+    screened, couples = screen_sets(sets, similarity)
+    rows = matrix_rows(docs, screened, similarity)
+    roots = connected_components(_spanning_links(rows, couples, similarity)).withColumnRenamed("node", "row")
+    rooted = screened.join(roots, "row", "left").select("digest", "document", F.coalesce("root", "row").alias("root"))
     keepers = join_summary(rooted, rooted.groupBy("root").agg(F.min("document").alias("keeper")), ["root"])
     return _with_keepers(sets, keepers.select("digest", "keeper"))
 
@@ -86,14 +89,14 @@ def _with_keepers(sets: DataFrame, keepers: DataFrame) -> DataFrame:
     return sets.join(keepers, "digest", "left").select("document", "size", keeper)
 
 
-def _spanning_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _spanning_links(rows: DataFrame, couples: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between rows that connect exactly what all links would connect.
 
     First each block is multiplied by itself, with the hub added. That finishes the neighbourhoods of one
     block, and ties nearly every row of a large group of near copies to its hub. Two tied rows needn't be
     compared, so only the rows that are still loose are multiplied by the other blocks.
     """
-    members = _in_blocks(neighbourhoods(rows, similarity), similarity)
+    members = _in_blocks(neighbourhoods(rows, couples, similarity), similarity)
     is_hub = F.col("row") == F.col("hub")
 
     def multiply(tiles: DataFrame) -> DataFrame:
@@ -114,8 +117,9 @@ def _spanning_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
         .join(tied, ["hub", "row"], "left")
         .select(*members.columns, F.coalesce("root", "row").alias("node"))
     )
-    far_links = multiply(_tiles_across(crowded.where(F.col("node") != F.col("hub")), crowded, similarity))
-    return near_links.unionByName(far_links).select("node", "root")
+    # Few rows stay loose as a rule. Unless Spark knows that beforehand, it shuffles all sets to look theirs up.
+    far_tiles = materialize(_tiles_across(crowded.where(F.col("node") != F.col("hub")), crowded, similarity))
+    return near_links.unionByName(multiply(far_tiles)).select("node", "root")
 
 
 def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:

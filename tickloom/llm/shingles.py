@@ -25,8 +25,12 @@ def shingle_set(text: Column | str, width: int) -> Column:
 
 
 def leading_shingles(text: Column | str, width: int, share: float) -> Column:
-    """Those of the whole text's shingles whose hashes lie in the first `share` of all possible hashes."""
-    return map_texts(text, partial(_leading, width=width, share=share), "array<bigint>")
+    """A struct of the `size` and `digest` of the whole text's set, and its `leading` shingles.
+
+    These are the ones whose hashes lie in the first `share` of all possible hashes.
+    """
+    kind = "size bigint, digest binary, leading array<bigint>"
+    return map_texts(text, partial(_leading, width=width, share=share), kind)
 
 
 def minhash_bands(text: Column | str, width: int, n_bands: int, band_size: int) -> Column:
@@ -36,14 +40,14 @@ def minhash_bands(text: Column | str, width: int, n_bands: int, band_size: int)
 
 def _sets(texts: pa.Array, width: int) -> pa.Array:
     hashes, bounds = _distinct_shingles(texts, width)
-    digests = pa.array([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(bounds)], pa.binary())
-    return pa.StructArray.from_arrays([_lists(hashes, bounds), digests], ["shingles", "digest"])
+    return pa.StructArray.from_arrays([_lists(hashes, bounds), _digests(hashes, bounds)], ["shingles", "digest"])
 
 
 def _leading(texts: pa.Array, width: int, share: float) -> pa.Array:
     hashes, bounds = _distinct_shingles(texts, width)
     leading = (hashes >> np.uint64(32)) < share * 2**32
-    return _lists(hashes[leading], bounds_of(leading)[bounds])
+    fields = [np.diff(bounds), _digests(hashes, bounds), _lists(hashes[leading], bounds_of(leading)[bounds])]
+    return pa.StructArray.from_arrays(fields, ["size", "digest", "leading"])
 
 
 def _bands(texts: pa.Array, width: int, n_bands: int, band_size: int) -> pa.Array:
@@ -80,5 +84,9 @@ def _scrambled(hashes: np.ndarray) -> np.ndarray:
     return product ^ (product >> np.uint64(29))
 
 
+def _digests(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(bounds)], pa.binary())
+
+
 def _lists(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))
