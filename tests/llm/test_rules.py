@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, prose, texts, with_clashes, words_of
-from tests.support import assert_rows
+from tests.llm.support import ODD_TEXTS, TEXT, prose, texts, with_clashes, words_of
+from tests.support import assert_rows, frame
+from tickloom.llm import measurements
 from tickloom.llm.measurements import measure_documents
 from tickloom.llm.rules import (
     BASE_POLICY,
@@ -75,6 +77,27 @@ def test_overlapping_windows_count_and_other_texts_do_not(spark):
     assert_rows(measured, [(1, 0), (2, 9), (3, 0), (4, 16)])
 
 
+def test_only_windows_whose_halves_repeat_are_coded(monkeypatch):
+    text = " ".join(f"word{n}" for n in [*range(5000), *range(10)])
+    n_coded, pair_codes = [], measurements._pair_codes
+
+    def count_pairs(first, second):
+        n_coded.append(len(first))
+        return pair_codes(first, second)
+
+    monkeypatch.setattr(measurements, "_pair_codes", count_pairs)
+    assert measurements._measure(pa.array([text])).field("n_repeat_words").to_pylist() == [20]
+    assert sum(n_coded) < 100
+
+
+@pytest.mark.parametrize(
+    "batch", [[None], ["", " \n"], ["a"], [None, "a a a", "", "a a a", "a b", "a b a", "b", None], ["a b " * 4] * 3]
+)
+def test_empty_and_equal_neighbours_do_not_change_the_counts(spark, batch):
+    rows = frame(spark, TEXT, [(None, text) for text in batch]).coalesce(1)
+    assert_rows(measure_documents(rows).select(*count_by_hand("")), [count_by_hand(text).values() for text in batch])
+
+
 def test_the_ledger_has_a_bit_for_each_failed_rule(ledger):
     assert_rows(ledger.select("doc_id", "failed_bits"), enumerate(map(mask_of, SAMPLES.values())))
 

Code only the word windows that can repeat in rule_verdicts

Symptom: rule_verdicts (op6), the quality rules, took 232 CPU seconds a GB, 213 of them in Python.
Evidence: A line profile of the text measurements put about two thirds of their time in one call, which hashed every word and every window of 2, 4 and 8 words again, although few of them repeat.
Fix: A window can only repeat if both of its halves do, so only those windows get a code. Single words take theirs from the vocabulary that is already there. All eighteen measurements are unchanged, also for the quality classifier.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 263 -> 165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1802 -> 651 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 46 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 163 -> 131 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,7 @@
 """Exact counts over a whole text, which the quality rules and the quality classifier both build on."""
 
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -104,35 +105,54 @@ def _word_counts(words: Words) -> dict[str, np.ndarray]:
 
 
 def _repeat_counts(words: Words) -> dict[str, np.ndarray]:
-    # A window's code comes from the codes of its two halves, so equal codes mean equal words in the same text.
-    windows = {1: _pair_codes(words.text_of, words.codes)}
-    for half in (1, 2, 4):
-        windows[2 * half] = _pair_codes(windows[half], np.roll(windows[half], -half))
-    words_left = words.words_left()
+    codes = _codes_within_texts(words)
+    repeated = _repeated_windows(codes, words.words_left())
 
     def in_repeated_windows(width: int) -> np.ndarray:
-        starts = np.flatnonzero(words_left >= width)
-        codes = windows[width][starts]
-        repeated = starts[np.bincount(codes)[codes] > 1]
-        covered = np.zeros(len(words_left), bool)
+        starts, covered = np.flatnonzero(repeated[width]), np.zeros(len(codes), bool)
         for step in range(width):
-            covered[repeated + step] = True
+            covered[starts + step] = True
         return words.count(covered)
 
-    occurrences = np.bincount(windows[1])
-    text_of_code = np.zeros(len(occurrences), np.int64)
-    text_of_code[windows[1]] = words.text_of
+    occurrences = np.bincount(codes, minlength=len(codes))
+    has_words = np.diff(words.bounds) > 0
     n_top_word = np.zeros(words.n_texts, np.int64)
-    np.maximum.at(n_top_word, text_of_code, occurrences)
+    n_top_word[has_words] = np.maximum.reduceat(occurrences, words.bounds[:-1][has_words])
     return {
-        "n_distinct_words": np.bincount(text_of_code, minlength=words.n_texts),
+        "n_distinct_words": words.count(occurrences > 0),
         "n_top_word": n_top_word,
-        "n_doubled_words": words.count(np.diff(windows[1], prepend=-1) == 0),
+        "n_doubled_words": words.count(np.diff(codes, prepend=-1) == 0),
         "n_repeat_pair_words": in_repeated_windows(2),
         "n_repeat_words": in_repeated_windows(8),
     }
 
 
+def _codes_within_texts(words: Words) -> np.ndarray:
+    """A code that equal words of the same text share, and no others: the place of one of them."""
+    codes, place_of = np.arange(len(words.codes)), np.empty(len(words.vocabulary), np.int64)
+    for start, end in pairwise(words.bounds.tolist()):
+        own = words.codes[start:end]
+        place_of[own] = codes[start:end]
+        codes[start:end] = place_of[own]
+    return codes
+
+
+def _repeated_windows(codes: np.ndarray, words_left: np.ndarray) -> dict[int, np.ndarray]:
+    """For widths of 1, 2, 4 and 8 words, whether the window that starts at each word occurs twice or more in its text.
+
+    A window's code comes from the codes of its two halves. It can only repeat if both of them do, so all
+    other windows need no code.
+    """
+    repeated = {1: np.bincount(codes)[codes] > 1}
+    for half in (1, 2, 4):
+        starts = np.flatnonzero(repeated[half] & np.roll(repeated[half], -half) & (words_left >= 2 * half))
+        pairs = _pair_codes(codes[starts], codes[starts + half])
+        codes, repeated[2 * half] = np.zeros_like(codes), np.zeros(len(codes), bool)
+        codes[starts] = pairs
+        repeated[2 * half][starts] = np.bincount(pairs)[pairs] > 1
+    return repeated
+
+
 def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Number the distinct pairs of two arrays of 31-bit codes from 0."""
     return pa.array(first << 32 | second).dictionary_encode().indices.to_numpy().astype(np.int64)
