@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, data_dir, data_files, final_plan, frame, rows_of, settings
 from tickloom.functions.times import on_day
 from tickloom.jobs.archive import compact_archive
-from tickloom.operators import alerts
+from tickloom.operators import alerts, lateness
 from tickloom.operators.rows import join_summary
 from tickloom.operators.trade_feed import accepted_ticks, decode_ticks
 from tickloom.plans.catalog import named_queries
@@ -64,6 +64,16 @@ def test_branches_of_a_plan_share_one_scan(spark, data, name):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def test_only_slow_ticks_are_joined_with_their_watermarks(spark):
+    delay = F.when(F.col("id") % 100 == 99, 300).otherwise(1)
+    times = F.timestamp_seconds("id"), F.timestamp_seconds(F.col("id") - delay)
+    ticks = spark.range(300).select("id", F.lit("A"), *times).toDF("id", "symbol", "sys_time", "trade_time")
+    steps = lateness.watermark_steps(lateness.arrival_times(ticks, frame(spark, lateness.SYMBOL_MARK, [])), 60)
+    doubtful, punctual = lateness._split_by_delay(ticks, steps, 60)
+    assert_rows(doubtful.select("id"), [(99,), (199,), (299,)])
+    assert punctual.count() == 297
+
+
 def test_title_sketches_are_built_by_every_scan_task(spark, data):
     plan = final_plan(named_queries()["approx_frequent_titles"](spark, data))
     assert "Coalesce" not in plan and "partial_approx_top_k_accumulate" in plan

Route ticks from one read of the source in late_tick_stream

Symptom: late_tick_stream read every tick from its source twice, and then shuffled and sorted all of them to divert about one in a hundred.
Evidence: For 6.05 million ticks it read 12.3 million rows, because each use of a micro-batch reads and decodes all of it again. The second read fed 195 of its 337 MB of shuffle and its largest task.
Fix: Keep the batch on the executors' disks while it is routed, and write ticks that are provably punctual straight from that copy, without a shuffle or sort. Only ticks slow enough to be late are joined with the watermarks; the bound is a broadcast of at most 1,024 rows. Both outputs and the saved state hold the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 784 -> 676 s, shuffle 3.81 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 8.06 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 3693 -> 2521 s, shuffle 22.62 -> 10.66 GB, spill 5.85 -> 0.00 GB, read 24.88 -> 47.32 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 686 -> 623 s, shuffle 1.63 -> 1.63 GB, spill 1.59 -> 0.00 GB, read 3.95 -> 7.73 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 889 -> 336 MB.

@@ -10,6 +10,9 @@ from tickloom.operators.ordered import running
 # Both are needed because more ticks with the same arrival time may follow in the next batch.
 SYMBOL_MARK = {"symbol": "string", "sys_time": "timestamp", "newest_trade": "timestamp", "newest_after": "timestamp"}
 
+# Symbols share this many bounds on their watermarks, so that one wrong clock loosens only one of them.
+_SYMBOL_GROUPS = 1024
+
 
 def arrival_times(ticks: DataFrame, marks: DataFrame) -> DataFrame:
     """The `newest` and `oldest` trade per symbol and arrival time. The marks stand in for all earlier ticks."""
@@ -40,13 +43,31 @@ def watermark_steps(arrivals: DataFrame, allowed_seconds: int) -> DataFrame:
 
 def mark_late_ticks(ticks: DataFrame, steps: DataFrame, allowed_seconds: int) -> DataFrame:
     """Add `late`, and for late ticks the `newest_trade` that arrived before them and their `seconds_behind` it."""
+    doubtful, punctual = _split_by_delay(ticks, steps, allowed_seconds)
     return (
-        ticks.join(steps.select("symbol", "sys_time", "newest_trade"), ["symbol", "sys_time"], "left")
+        doubtful.join(steps.select("symbol", "sys_time", "newest_trade"), ["symbol", "sys_time"], "left")
+        .unionByName(punctual, allowMissingColumns=True)
         .withColumn("newest_trade", F.when(_is_late("trade_time", allowed_seconds), F.col("newest_trade")))
         .withColumn("seconds_behind", seconds_between("trade_time", "newest_trade"))
         .withColumn("late", F.col("newest_trade").isNotNull())
     )
 
 
+def _split_by_delay(ticks: DataFrame, steps: DataFrame, allowed_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The ticks that took long enough to arrive that they may be late, and all others, which need no shuffle.
+
+    No watermark is further ahead of its arrival time than the greatest such lead in its group of symbols.
+    """
+    group, arrival = F.pmod(F.hash("symbol"), F.lit(_SYMBOL_GROUPS)).alias("_group"), F.unix_micros("sys_time")
+    leads = steps.groupBy(group).agg(F.max(F.unix_micros("newest_trade") - arrival).alias("_lead"))
+    bounded = (
+        ticks.select("*", group)
+        .join(F.broadcast(leads), "_group", "left")
+        .withColumn("newest_trade", F.timestamp_micros(arrival + F.col("_lead")))
+    )
+    may_be_late = F.coalesce(_is_late("trade_time", allowed_seconds), F.lit(False))
+    return bounded.where(may_be_late).select(*ticks.columns), bounded.where(~may_be_late).select(*ticks.columns)
+
+
 def _is_late(trade_time: str, allowed_seconds: int) -> Column:
     return F.col("newest_trade") > add_seconds(trade_time, allowed_seconds)

@@ -25,6 +25,9 @@ from tickloom.workspace import cached
 _APPEND, _REPLACE = "append", "replace"
 _READY = "_READY"
 
+# A task that meets more folders than this sorts the rest of its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+
 _Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
 
 
@@ -241,3 +244,12 @@ class FolderTable:
 
     def _receipt(self, change: str) -> str:
         return f"{self.path}/_applied/{change}"
+
+
+class UnsortedTable(FolderTable):
+    """A table whose tasks keep a file open for each of their few folders, and so needn't hold and sort their rows."""
+
+    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
+        name, options, _ = self.file_format
+        with unless_set(rows.sparkSession, {**SMALL_TASKS, **_OPEN_FILES}):
+            rows.write.save(path, name, mode, self._partition_names, partitionOverwriteMode="dynamic", **options)

@@ -12,9 +12,9 @@ from tickloom.operators.alerts import ALERT, ANCHOR, advance_anchors, out_of_ord
 from tickloom.operators.lateness import SYMBOL_MARK, arrival_times, mark_late_ticks, watermark_steps
 from tickloom.schemas import BAR, TICK
 from tickloom.sinks.layout import by_bucket, by_day
-from tickloom.sinks.table import BatchId, FolderTable, Partition
+from tickloom.sinks.table import BatchId, FolderTable, Partition, UnsortedTable
 from tickloom.streaming.runner import Run
-from tickloom.workspace import cached, scratch_copy
+from tickloom.workspace import cached, cached_on_disk, scratch_copy
 
 
 class LateTickRouter:
@@ -29,7 +29,7 @@ class LateTickRouter:
         output = Partition("output", "string", F.when(F.col("late"), "late").otherwise("punctual"))
         schema = {**TICK, "newest_trade": "timestamp", "seconds_behind": "bigint"}
         partitions = [output, by_day("arrival_date", "sys_time")]
-        self._routed = FolderTable(spark, f"{path}/ticks", schema, partitions, arrives_grouped=True)
+        self._routed = UnsortedTable(spark, f"{path}/ticks", schema, partitions, arrives_grouped=True)
 
     def start(self, ticks: DataFrame, run: Run) -> StreamingQuery:
         return run.each_batch(ticks, self._route)
@@ -42,7 +42,9 @@ class LateTickRouter:
 
     def _route(self, ticks: DataFrame, batch: BatchId) -> None:
         self._marks.prepare()
+        # Both the watermarks and the routing need the batch, and each use would read and decode all of it again.
         with (
+            cached_on_disk(ticks),
             cached(arrival_times(ticks, self._marks.rows())) as arrivals,
             scratch_copy(watermark_steps(arrivals, self._allowed_seconds)) as steps,
         ):
